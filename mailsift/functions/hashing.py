@@ -32,7 +32,7 @@ _N = np.uint32(0xE6546B64)
 _F1 = np.uint32(0x85EBCA6B)
 _F2 = np.uint32(0xC2B2AE35)
 
-COUNTS_TYPE = "struct<indices:array<int>,counts:array<bigint>>"
+COUNTS_TYPE = "struct<indices:array<int>,counts:array<bigint>,values:array<double>>"
 
 
 def _rotl(x: np.ndarray, r: int) -> np.ndarray:
@@ -115,8 +115,9 @@ def _string_buffers(strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return data, starts, lengths
 
 
-def count_buckets(terms: pa.Array, num_features: int) -> pa.Array:
-    """Per-row sparse bucket counts of a list<string> Arrow array."""
+def count_buckets(terms: pa.Array, num_features: int, normalize: bool = True) -> pa.Array:
+    """Per-row sparse bucket counts of a list<string> Arrow array, with the
+    feature values: counts over the row's total (L1), or the counts."""
     n_rows = len(terms)
     if isinstance(terms, pa.ChunkedArray):
         terms = terms.combine_chunks()
@@ -133,18 +134,24 @@ def count_buckets(terms: pa.Array, num_features: int) -> pa.Array:
     offsets_arr = pa.array(offsets, type=pa.int32())
     indices = pa.ListArray.from_arrays(offsets_arr, pa.array((keys % num_features).astype(np.int32)))
     count_list = pa.ListArray.from_arrays(offsets_arr, pa.array(counts.astype(np.int64)))
-    return pa.StructArray.from_arrays([indices, count_list], names=["indices", "counts"])
+    values = counts.astype(np.float64)
+    if normalize:
+        row_totals = np.bincount(rows, weights=values, minlength=n_rows)
+        values = values / row_totals[rows] if len(values) else values
+    value_list = pa.ListArray.from_arrays(offsets_arr, pa.array(values))
+    return pa.StructArray.from_arrays([indices, count_list, value_list], names=["indices", "counts", "values"])
 
 
-def bucket_counts(terms: Column, num_features: int = 4096) -> Column:
-    """Column of ``struct<indices, counts>``: each row's hashed term counts.
+def bucket_counts(terms: Column, num_features: int = 4096, normalize: bool = True) -> Column:
+    """Column of ``struct<indices, counts, values>``: each row's hashed term
+    counts and feature values (L1 fractions when ``normalize``).
 
-    Indices are ascending; a row without terms (or a null array) gives two
-    empty arrays.
+    Indices are ascending; a row without terms (or a null array) gives empty
+    arrays.
     """
 
     @F.arrow_udf(COUNTS_TYPE)
     def _bucket_counts(arr: pa.Array) -> pa.Array:
-        return count_buckets(arr, num_features)
+        return count_buckets(arr, num_features, normalize)
 
     return _bucket_counts(terms)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.hashing import bucket_counts
 from mailsift.functions.text import message_terms
-from mailsift.functions.vectors import l1_normalize
 
 NUM_FEATURES = 4096
 
@@ -35,13 +34,11 @@ class Featurizer:
         ``values array<double>`` (L1 fractions, or the counts as doubles when
         ``normalize`` is off)."""
         terms = message_terms(F.col(text_col), self.first_stop_words, self.second_stop_words)
-        hashed = df.withColumn("_hashed", bucket_counts(terms, self.num_features))
-        counts = F.col("_hashed.counts")
-        values = l1_normalize(counts) if self.normalize else F.transform(counts, lambda c: c.cast("double"))
+        hashed = df.withColumn("_hashed", bucket_counts(terms, self.num_features, self.normalize))
         return (
             hashed.withColumn("indices", F.col("_hashed.indices"))
-            .withColumn("counts", counts)
-            .withColumn("values", values)
+            .withColumn("counts", F.col("_hashed.counts"))
+            .withColumn("values", F.col("_hashed.values"))
             .drop("_hashed")
         )
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
@@ -54,3 +55,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table of literal rows, planned inside the JVM (no Python-side
+    scan). ``schema`` is a DDL string such as ``"pos int, label string"``."""
+    parts = [p.strip().split(None, 1) for p in schema.split(",")]
+    names = [p[0] for p in parts]
+    types = [p[1] for p in parts]
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in zip(names, types)])
+    structs = [
+        F.struct(*[F.lit(v).cast(t).alias(n) for v, n, t in zip(row, names, types)]) for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
