@@ -69,3 +69,15 @@ def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFra
         F.struct(*[F.lit(v).cast(t).alias(n) for v, n, t in zip(row, names, types)]) for row in rows
     ]
     return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+LITERAL_ROWS_LIMIT = 32
+
+
+def local_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Rows built in the Spark driver (model-sized data only): inlined as
+    literals when there are few, otherwise sent as a small parallelised
+    collection."""
+    if len(rows) <= LITERAL_ROWS_LIMIT:
+        return literal_rows(spark, rows, schema)
+    return spark.createDataFrame(rows, schema)

@@ -152,8 +152,8 @@ class ModelStore:
     def save(self, *, model_name: str, kind: str, version: int, classes: list[str] | None,
              num_features: int, alpha: float | None, intercept: float | None, rows_seen: int,
              last_batch_id: int, terms: DataFrame | None = None, class_rows: DataFrame | None = None,
-             arrays: DataFrame | None = None) -> int:
-        """Append one complete copy; returns its ``version_id``.
+             arrays: DataFrame | None = None) -> Row:
+        """Append one complete copy; returns its ``model_versions`` row.
 
         ``terms`` has ``label, feature, value``; ``class_rows`` has ``label,
         n_rows``; ``arrays`` has ``name, row, values``. They are written
@@ -177,7 +177,8 @@ class ModelStore:
                 dt.datetime.now(dt.timezone.utc), True)]
         self.spark.createDataFrame(row, VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.versions_path)
-        return version_id
+        names = [f.strip().split()[0] for f in VERSIONS_SCHEMA.split(",")]
+        return Row(**dict(zip(names, row[0])))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
