@@ -1,0 +1,48 @@
+"""Plain-Python versions of the text rules, used as brute-force references."""
+
+from __future__ import annotations
+
+import string
+from collections import Counter
+
+import regex
+
+PUNCT_TABLE = str.maketrans("", "", string.punctuation)
+
+
+def murmur3_32(data: bytes, seed: int = 0) -> int:
+    c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
+
+    def rotl(x: int, r: int) -> int:
+        return ((x << r) | (x >> (32 - r))) & mask
+
+    h, n = seed, len(data)
+    for i in range(n // 4):
+        k = int.from_bytes(data[4 * i:4 * i + 4], "little")
+        k = rotl((k * c1) & mask, 15) * c2 & mask
+        h = (rotl(h ^ k, 13) * 5 + 0xE6546B64) & mask
+    tail, k = data[(n // 4) * 4:], 0
+    for i, b in enumerate(tail):
+        k |= b << (8 * i)
+    if tail:
+        h ^= rotl((k * c1) & mask, 15) * c2 & mask
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & mask
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & mask
+    h ^= h >> 16
+    return h - (1 << 32) if h >= 1 << 31 else h
+
+
+def clean_tokens(text: str, first: set[str]) -> list[str]:
+    return [w for w in text.translate(PUNCT_TABLE).split() if w.lower() not in first]
+
+
+def terms(text: str, first: set[str], second: set[str]) -> list[str]:
+    joined = " ".join(clean_tokens(text, first))
+    return [t for t in regex.findall(r"[\p{L}\p{Nd}_]{2,}", joined.lower()) if t not in second]
+
+
+def bucket_counts(words: list[str], num_features: int = 4096) -> dict[int, int]:
+    return dict(Counter(abs(murmur3_32(w.encode("utf-8"))) % num_features for w in words))
