@@ -30,6 +30,7 @@ from mailsift.operators import solvers
 from mailsift.operators.models import (SavedModel, centre_distances, kmeans_model_frame, linear_margin,
                                        linear_predict, load_saved, nearest_centre)
 from mailsift.session import literal_rows, local_rows
+from mailsift.sources.store import new_version_id
 
 SHARD_ROWS = 20_000  # rows one task passes over sequentially
 
@@ -115,6 +116,42 @@ class NaiveBayesLearner(Learner):
             "label", model.predict(F.col("_model"), F.col("indices"), F.col("values")).alias("prediction"))
         return accuracy_of(scored)
 
+    def run_many(self, store, model_name: str, prev: Row | None, rows: DataFrame,
+                 plan: list[tuple[int, int, int, int]]) -> tuple[list[Row], dict[int, float | None]]:
+        """Apply a run of batches at once: the model is additive, so the copy
+        after each batch is the previous copy plus running sums.
+
+        ``rows``: ``batch, record_id, label, indices, values, is_holdout``;
+        ``plan``: ``(batch, n_train, n_holdout, version)`` in order. Saves one
+        complete copy per batch (``last_batch_id`` = the batch) and returns
+        the saved rows and each batch's holdout accuracy.
+        """
+        spark = rows.sparkSession
+        ids = [new_version_id() for _ in plan]
+        plan_df = local_rows(spark, [(b, seq, vid) for seq, ((b, _, _, _), vid) in enumerate(zip(plan, ids))],
+                             "batch bigint, seq int, version_id bigint")
+        base_terms = store.version_terms(prev.version_id) if prev is not None else None
+        base_counts = store.version_classes(prev.version_id) if prev is not None else None
+        state = NB.run_state(rows, plan_df, base_terms, base_counts, self.classes, self.num_features).cache()
+        try:
+            terms = state.filter((F.col("feature") >= 0) & (F.col("value") != 0)).select(
+                "version_id", "label", "feature", "value")
+            counts = state.filter(F.col("feature") == NB.DOC_COUNT).select(
+                "version_id", "label", F.col("value").cast("bigint").alias("n_rows"))
+            seen = int(prev.rows_seen) if prev is not None else 0
+            versions = []
+            for (batch, n_train, _, version), vid in zip(plan, ids):
+                seen += int(n_train)
+                versions.append(dict(version_id=vid, model_name=model_name, kind=self.kind, version=int(version),
+                                     classes=self.classes, num_features=self.num_features, alpha=self.alpha,
+                                     intercept=None, rows_seen=seen, last_batch_id=int(batch)))
+            saved = store.save_many(versions, terms, counts)
+            scored = {r.batch: r.accuracy for r in
+                      NB.score_holdouts(rows, state, self.classes, self.num_features, self.alpha).collect()}
+        finally:
+            state.unpersist()
+        return saved, {b: scored.get(b) for b, _, n_holdout, _ in plan}
+
 
 # --- k-means -------------------------------------------------------------------
 
@@ -127,9 +164,7 @@ def assign(feats: DataFrame, model: SavedModel, keep: tuple[str, ...]) -> DataFr
 
 def cluster_sums(assigned: DataFrame) -> DataFrame:
     """``cluster, feature, total`` with feature -1 the number of rows."""
-    count_entry = F.array(F.struct(F.lit(-1).alias("feature"), F.lit(1.0).alias("value")))
-    entries = F.zip_with("indices", "values", lambda i, v: F.struct(i.alias("feature"), v.alias("value")))
-    return assigned.select("cluster", F.inline_outer(F.concat(count_entry, entries))).groupBy(
+    return assigned.select("cluster", F.inline_outer(NB.with_count_entry(F.col("indices"), F.col("values")))).groupBy(
         "cluster", "feature").agg(F.sum("value").alias("total"))
 
 

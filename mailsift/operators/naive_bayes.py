@@ -10,7 +10,7 @@ both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailsift.session import literal_rows
@@ -18,15 +18,19 @@ from mailsift.session import literal_rows
 DOC_COUNT = -1  # pseudo-feature carrying one per example
 
 
+def with_count_entry(indices: Column, values: Column) -> Column:
+    """``array<struct<feature, value>>``: the pseudo-feature ``-1`` with value
+    1, then the vector's entries (``arrays_zip`` keeps this in generated code)."""
+    count_entry = F.array(F.struct(F.lit(DOC_COUNT).alias("feature"), F.lit(1.0).alias("value")))
+    return F.concat(count_entry, F.arrays_zip(indices.alias("feature"), values.cast("array<double>").alias("value")))
+
+
 def class_sums(feats: DataFrame, classes: list[str], label: str = "label", indices: str = "indices",
                values: str = "values") -> DataFrame:
     """``label, feature, total`` over examples whose label is a declared class;
     feature ``-1`` holds the example count (empty vectors included)."""
-    count_entry = F.array(F.struct(F.lit(DOC_COUNT).alias("feature"), F.lit(1.0).alias("value")))
-    entries = F.zip_with(F.col(indices), F.col(values),
-                         lambda i, v: F.struct(i.alias("feature"), v.cast("double").alias("value")))
     exploded = feats.filter(F.col(label).isin(*classes)).select(
-        F.col(label).alias("label"), F.inline_outer(F.concat(count_entry, entries)))
+        F.col(label).alias("label"), F.inline_outer(with_count_entry(F.col(indices), F.col(values))))
     return exploded.groupBy("label", "feature").agg(F.sum("value").alias("total"))
 
 
@@ -81,3 +85,82 @@ def merge_state(old_terms: DataFrame, old_counts: DataFrame, new_terms: DataFram
         .groupBy("label").agg(F.sum("n_rows").cast("bigint").alias("n_rows"))
     )
     return terms, counts
+
+
+def _batch_sums(rows: DataFrame, base_terms: DataFrame | None, base_counts: DataFrame | None,
+                classes: list[str]) -> tuple[DataFrame, list[DataFrame]]:
+    """Per-batch training sums (``batch, label, feature, total``, feature -1
+    the example count) and the previous copy's rows as ``label, feature,
+    base``."""
+    sums = (
+        rows.filter(~F.col("is_holdout") & F.col("label").isin(*classes))
+        .select("batch", "label", F.inline_outer(with_count_entry(F.col("indices"), F.col("values"))))
+        .groupBy("batch", "label", "feature").agg(F.sum("value").alias("total"))
+    )
+    base_parts = []
+    if base_terms is not None:
+        base_parts.append(base_terms.select("label", "feature", F.col("value").alias("base")))
+    if base_counts is not None:
+        base_parts.append(base_counts.select("label", F.lit(DOC_COUNT).alias("feature"),
+                                             F.col("n_rows").cast("double").alias("base")))
+    return sums, base_parts
+
+
+def run_state(rows: DataFrame, plan: DataFrame, base_terms: DataFrame | None, base_counts: DataFrame | None,
+              classes: list[str], num_features: int) -> DataFrame:
+    """The model after each of a run of batches, in one pass.
+
+    ``rows``: ``batch, label, indices, values, is_holdout``; ``plan``:
+    ``batch, seq, version_id`` (one row per batch, ``seq`` the order).
+    Returns ``batch, seq, version_id, label, feature, value`` for every
+    class and feature 0..n-1 plus feature -1 (the example count): the
+    previous copy plus the running sum of the training rows of all batches
+    up to this one. Each window group is one (class, feature) pair and holds
+    one row per batch of the run, so the work grows with batches x model
+    size, exactly the parameters that must be saved anyway.
+    """
+    sums, base_parts = _batch_sums(rows, base_terms, base_counts, classes)
+    grid = plan.select("batch", "seq", "version_id", F.explode(F.array(*[F.lit(c) for c in classes])).alias("label")) \
+        .select("batch", "seq", "version_id", "label",
+                F.explode(F.sequence(F.lit(DOC_COUNT), F.lit(num_features - 1))).alias("feature"))
+    filled = grid.join(sums, ["batch", "label", "feature"], "left")
+    if base_parts:
+        base = base_parts[0]
+        for p in base_parts[1:]:
+            base = base.unionByName(p)
+        base = base.groupBy("label", "feature").agg(F.sum("base").alias("base"))
+        filled = filled.join(base, ["label", "feature"], "left")
+    else:
+        filled = filled.withColumn("base", F.lit(0.0))
+    running = Window.partitionBy("label", "feature").orderBy("seq").rowsBetween(Window.unboundedPreceding,
+                                                                                Window.currentRow)
+    value = F.coalesce(F.col("base"), F.lit(0.0)) + F.sum(F.coalesce(F.col("total"), F.lit(0.0))).over(running)
+    return filled.select("batch", "seq", "version_id", "label", "feature", value.alias("value"))
+
+
+def score_holdouts(rows: DataFrame, state: DataFrame, classes: list[str], num_features: int,
+                   alpha: float) -> DataFrame:
+    """``batch, accuracy`` of each batch's held-out rows under the model
+    after that batch (ties go to the first class; rows without terms score
+    their prior)."""
+    a = float(alpha)
+    params = state.filter(F.col("feature") >= 0)
+    totals = params.groupBy("batch", "label").agg(F.sum("value").alias("s"))
+    log_prob = params.join(totals, ["batch", "label"]).select(
+        "batch", "label", "feature", F.ln((F.col("value") + F.lit(a)) / (F.col("s") + F.lit(num_features * a))).alias("lp"))
+    counts = state.filter(F.col("feature") == DOC_COUNT).select("batch", "label", F.col("value").alias("n"))
+    priors = counts.withColumn("n_all", F.sum("n").over(Window.partitionBy("batch"))).select(
+        "batch", "label", F.ln(F.col("n") / F.col("n_all")).alias("prior"))
+    held = rows.filter(F.col("is_holdout")).select("batch", "record_id", F.col("label").alias("truth"), "indices", "values")
+    terms = held.select("batch", "record_id", F.inline_outer(F.arrays_zip(F.col("indices").alias("feature"),
+                                                                           F.col("values").alias("x")))) \
+        .filter(F.col("feature").isNotNull())
+    dots = terms.join(log_prob, ["batch", "feature"]).groupBy("batch", "record_id", "label").agg(
+        F.sum(F.col("x") * F.col("lp")).alias("dot"))
+    positions = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(c).alias("label")) for i, c in enumerate(classes)])
+    per_class = held.select("batch", "record_id", "truth", F.inline(positions))
+    scores = per_class.join(priors, ["batch", "label"], "left").join(dots, ["batch", "record_id", "label"], "left") \
+        .withColumn("score", F.col("prior") + F.coalesce("dot", F.lit(0.0)))
+    preds = scores.groupBy("batch", "record_id", "truth").agg(
+        F.max_by("label", F.struct(F.col("score"), -F.col("pos"))).alias("prediction"))
+    return preds.groupBy("batch").agg(F.avg((F.col("prediction") == F.col("truth")).cast("double")).alias("accuracy"))

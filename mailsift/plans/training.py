@@ -21,7 +21,7 @@ from mailsift.operators.learners import (KMeansLearner, Learner, LinearSVMLearne
 from mailsift.operators.models import load_saved
 from mailsift.operators.split import holdout_split
 from mailsift.plans.common import featurized_examples
-from mailsift.session import literal_rows, scratch_path
+from mailsift.session import literal_rows, local_rows, scratch_path
 from mailsift.sources.store import ModelStore, read_metrics, write_metrics
 
 DEFAULT_BATCH = 500
@@ -71,6 +71,16 @@ def run_batches(spark: SparkSession, learner: Learner, batches: BatchTable, stor
     prev = store.latest_copy(model_name)
     done = int(prev.last_batch_id) if prev is not None else -1
     out = []
+    pending = [s for s in batches.sizes if s[0] > done]
+    if pending and hasattr(learner, "run_many"):
+        rows = spark.read.parquet(batches.path).withColumnRenamed("batch_id", "batch").filter(
+            F.col("batch") > F.lit(done))
+        plan = [(b, n, h, b + 1) for b, n, h in pending]
+        _, scores = learner.run_many(store, model_name, prev, rows, plan)
+        metric_rows = [(model_label, b, learner.metric, scores[b]) for b, _, _ in pending]
+        write_metrics(local_rows(spark, metric_rows, "model string, batch_id bigint, metric string, value double"),
+                      metrics_path)
+        return TrainingRun(store, model_name, metrics_path, [(b, n, h, scores[b]) for b, n, h in pending])
     for batch_id, n_train, n_holdout in batches.sizes:
         if batch_id <= done:
             continue

@@ -149,6 +149,24 @@ class ModelStore:
     def version_arrays(self, version_id: int) -> DataFrame:
         return self.arrays().filter(F.col("version_id") == F.lit(version_id).cast("bigint"))
 
+    def save_many(self, versions: list[dict], terms: DataFrame | None = None,
+                  class_rows: DataFrame | None = None) -> list[Row]:
+        """Append several complete copies at once. ``versions`` are the
+        ``model_versions`` rows (with their ``version_id``); ``terms`` and
+        ``class_rows`` carry ``version_id`` and are written first."""
+        if terms is not None:
+            terms.select(F.col("version_id").cast("bigint"), F.col("label").cast("string"),
+                         F.col("feature").cast("int"), F.col("value").cast("double")).write.mode("append").parquet(
+                self.terms_path)
+        if class_rows is not None:
+            class_rows.select(F.col("version_id").cast("bigint"), F.col("label").cast("string"),
+                              F.col("n_rows").cast("bigint")).write.mode("append").parquet(self.classes_path)
+        names = [f.strip().split()[0] for f in VERSIONS_SCHEMA.split(",")]
+        now = dt.datetime.now(dt.timezone.utc)
+        rows = [tuple({**v, "saved_at": now, "complete": True}[n] for n in names) for v in versions]
+        self.spark.createDataFrame(rows, VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(self.versions_path)
+        return [Row(**dict(zip(names, r))) for r in rows]
+
     def save(self, *, model_name: str, kind: str, version: int, classes: list[str] | None,
              num_features: int, alpha: float | None, intercept: float | None, rows_seen: int,
              last_batch_id: int, terms: DataFrame | None = None, class_rows: DataFrame | None = None,
@@ -159,7 +177,7 @@ class ModelStore:
         n_rows``; ``arrays`` has ``name, row, values``. They are written
         before the version row that makes the copy visible.
         """
-        version_id = uuid.uuid4().int >> 65
+        version_id = new_version_id()
         vid = F.lit(version_id).cast("bigint").alias("version_id")
         if terms is not None:
             terms.select(vid, F.col("label").cast("string"), F.col("feature").cast("int"),
@@ -181,6 +199,11 @@ class ModelStore:
         return Row(**dict(zip(names, row[0])))
 
 
+def new_version_id() -> int:
+    """A fresh 63-bit id for a saved copy."""
+    return uuid.uuid4().int >> 65
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet data at ``path``, or an empty frame if nothing is there yet."""
     try:

@@ -26,7 +26,7 @@ from mailsift.operators.featurize import Featurizer
 from mailsift.operators.learners import Learner
 from mailsift.operators.models import SavedModel
 from mailsift.operators.split import mark_holdout
-from mailsift.session import literal_rows
+from mailsift.session import literal_rows, local_rows
 from mailsift.sources.envelopes import bind_records, decode_envelopes, ingest_rejects
 from mailsift.sources.records import CLASSES
 from mailsift.sources.store import ModelStore, read_or_empty, write_metrics
@@ -109,6 +109,10 @@ class StreamTraining:
                 F.count(F.when(F.col("is_holdout"), 1)).alias("n_holdout")).orderBy("line_id").collect()
             prev = self.store.latest_copy(self.model_name)
             done = int(prev.last_batch_id) if prev is not None else None
+            pending = [r for r in sizes if done is None or int(r.line_id) > done]
+            if hasattr(self.learner, "run_many"):
+                self._apply_runs(batch.sparkSession, split, prev, pending)
+                return
             applied = 0
             for row in sizes:
                 line = int(row.line_id)
@@ -134,6 +138,31 @@ class StreamTraining:
         finally:
             split.unpersist()
 
+    def _apply_runs(self, spark: SparkSession, split: DataFrame, prev, pending: list) -> None:
+        """Additive learners apply all pending lines of the micro-batch in one
+        run (in runs of ``fail_after_lines`` lines during a restart drill)."""
+        size = self.fail_after_lines or len(pending) or 1
+        for start in range(0, len(pending), size):
+            chunk = pending[start:start + size]
+            first, last = int(chunk[0].line_id), int(chunk[-1].line_id)
+            rows = split.withColumnRenamed("line_id", "batch").filter(
+                (F.col("batch") >= F.lit(first)) & (F.col("batch") <= F.lit(last)))
+            base_version = int(prev.version) if prev is not None else 0
+            plan = [(int(r.line_id), int(r.n_train), int(r.n_holdout), base_version + i + 1)
+                    for i, r in enumerate(chunk)]
+            saved, scores = self.learner.run_many(self.store, self.model_name, prev, rows, plan)
+            prev = saved[-1]
+            out = []
+            for r in chunk:
+                line = int(r.line_id)
+                out += [(self.model_name, line, self.learner.metric, scores[line]),
+                        (self.model_name, line, "n_train", float(r.n_train)),
+                        (self.model_name, line, "n_holdout", float(r.n_holdout))]
+            write_metrics(local_rows(spark, out, "model string, batch_id bigint, metric string, value double"),
+                          self.metrics_path)
+            if self.fail_after_lines is not None:
+                raise RuntimeError(f"stopped after {len(chunk)} lines")
+
     def run(self, lines: DataFrame, checkpoint: str) -> None:
         run_to_end(lines, self.handle, checkpoint)
 
