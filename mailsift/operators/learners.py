@@ -1,39 +1,44 @@
-"""Incremental learners: apply one batch, save the next model version, score.
-
-Each learner turns ``(previous version, batch of training rows)`` into a new
-complete copy in a ``ModelStore`` and scores held-out rows against a saved
-copy. Training and stream jobs call the same two methods, so a stream and a
-table run the same mathematics, and a restart resumes from whatever copy the
-store holds.
-
-* Naive Bayes and k-means keep their state in the store: an update is a
-  Spark aggregation of the batch merged with the previous copy's tables.
-* The linear SVM and the perceptron run seeded sequential passes in
-  ``applyInPandas`` shards (see ``solvers``) from a model broadcast by the
-  Spark driver; shard results are averaged by Spark and only the averaged,
-  model-sized state returns to the driver.
+"""Incremental learners: apply runs of batches, save a version per batch, score.
+
+Every learner exposes ``run_many(store, model_name, prev, rows, plan,
+on_scores)``: it applies the batches of ``plan`` in order to the copy
+``prev`` (None for a new model), saves one complete copy per batch, scores
+each batch's held-out rows against the copy made by that batch, and hands
+the scores to ``on_scores`` before the copies become visible. A crash in the
+middle therefore leaves the store at the last visible copy, and a rerun of
+the same batches rewrites the same metric rows. Table training and stream
+training both call it, so they run the same mathematics.
+
+* Naive Bayes is additive: a whole run is one pass of running sums.
+* The linear SVM, the perceptron and k-means are sequential. Each batch's
+  update is one Spark job whose result (model-sized) comes back to the
+  Spark driver; saving and scoring happen once per chunk of batches, with
+  the chunk's models joined to their held-out rows by batch.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions.vectors import sparse_dot
 from mailsift.operators import naive_bayes as NB
 from mailsift.operators import solvers
-from mailsift.operators.models import (SavedModel, centre_distances, kmeans_model_frame, linear_margin,
-                                       linear_predict, load_saved, nearest_centre)
-from mailsift.session import literal_rows, local_rows
+from mailsift.operators.models import SavedModel, centre_distances, load_saved, nearest_centre
+from mailsift.session import local_rows
 from mailsift.sources.store import new_version_id
 
 SHARD_ROWS = 20_000  # rows one task passes over sequentially
 
+Plan = list[tuple[int, int, int, int]]  # (batch, n_train, n_holdout, version), in order
+ScoreSink = Callable[[list[tuple[int, float | None]]], None]
+
 
 def shard_count(n_rows: int, shard_rows: int = SHARD_ROWS) -> int:
     return max(1, math.ceil(n_rows / shard_rows))
@@ -51,43 +56,43 @@ def accuracy_of(scored: DataFrame) -> float | None:
     return None if row.n == 0 else row.k / row.n
 
 
-@dataclass
-class Step:
-    """What an update hands to the store."""
+def pandas_frame(spark: SparkSession, pdf: pd.DataFrame, schema: str) -> DataFrame:
+    """A DataFrame from model-sized pandas data, sent to the JVM as Arrow."""
+    key = "spark.sql.execution.arrow.pyspark.enabled"
+    old = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        return spark.createDataFrame(pdf, schema)
+    finally:
+        spark.conf.set(key, old)
+
 
-    terms: DataFrame | None = None
-    class_rows: DataFrame | None = None
-    arrays: DataFrame | None = None
-    intercept: float | None = None
-    classes: list[str] | None = None
-    alpha: float | None = None
+def single_batch(train: DataFrame, batch: int) -> DataFrame:
+    return train.withColumn("batch", F.lit(batch).cast("bigint")).withColumn("is_holdout", F.lit(False))
 
 
 class Learner:
     kind: str = ""
     metric: str = "accuracy"
     num_features: int = 4096
+    empty_score: float | None = None  # the metric of a batch with no held-out rows
 
-    def update(self, store, prev: Row | None, train: DataFrame, n_train: int, rows_seen: int) -> Step:
-        raise NotImplementedError
-
-    def evaluate(self, store, model_name: str, version: Row, holdout: DataFrame) -> float | None:
+    def run_many(self, store, model_name: str, prev: Row | None, rows: DataFrame, plan: Plan,
+                 on_scores: ScoreSink | None = None) -> tuple[list[Row], dict[int, float | None]]:
         raise NotImplementedError
 
     def step(self, store, model_name: str, prev: Row | None, train: DataFrame, n_train: int, version: int,
              last_batch_id: int) -> Row:
-        """Apply a batch (possibly empty) and save the next complete copy."""
-        rows_seen = (int(prev.rows_seen) if prev is not None else 0) + int(n_train)
-        st = self.update(store, prev, train, n_train, rows_seen - int(n_train))
-        row = store.save(model_name=model_name, kind=self.kind, version=version, classes=st.classes,
-                         num_features=self.num_features, alpha=st.alpha, intercept=st.intercept,
-                         rows_seen=rows_seen, last_batch_id=last_batch_id, terms=st.terms,
-                         class_rows=st.class_rows, arrays=st.arrays)
-        self.saved(row.version_id, st)
-        return row
+        """Apply one batch of training rows and save the next copy."""
+        saved, _ = self.run_many(store, model_name, prev, single_batch(train, last_batch_id),
+                                 [(last_batch_id, n_train, 0, version)])
+        return saved[-1]
 
-    def saved(self, version_id: int, st: Step) -> None:
-        """Hook for learners that keep the saved state in driver memory."""
+    def version_row(self, model_name: str, version_id: int, version: int, rows_seen: int, batch: int,
+                    classes: list[str] | None, alpha: float | None, intercept: float | None) -> dict:
+        return dict(version_id=version_id, model_name=model_name, kind=self.kind, version=int(version),
+                    classes=classes, num_features=self.num_features, alpha=alpha, intercept=intercept,
+                    rows_seen=int(rows_seen), last_batch_id=int(batch))
 
 
 # --- Naive Bayes ---------------------------------------------------------------
@@ -100,32 +105,15 @@ class NaiveBayesLearner(Learner):
         self.alpha = alpha
         self.num_features = num_features
 
-    def update(self, store, prev, train, n_train, rows_seen) -> Step:
-        new_terms, new_counts = NB.split_sums(NB.class_sums(train, self.classes))
-        if prev is None:
-            terms = new_terms.filter(F.col("value") != 0)
-            counts = new_counts
-        else:
-            terms, counts = NB.merge_state(store.version_terms(prev.version_id),
-                                           store.version_classes(prev.version_id), new_terms, new_counts)
-        return Step(terms=terms, class_rows=counts, classes=self.classes, alpha=self.alpha)
-
     def evaluate(self, store, model_name, version, holdout) -> float | None:
         model = load_saved(store, model_name, version)
         scored = model.attach(holdout).select(
             "label", model.predict(F.col("_model"), F.col("indices"), F.col("values")).alias("prediction"))
         return accuracy_of(scored)
 
-    def run_many(self, store, model_name: str, prev: Row | None, rows: DataFrame,
-                 plan: list[tuple[int, int, int, int]]) -> tuple[list[Row], dict[int, float | None]]:
-        """Apply a run of batches at once: the model is additive, so the copy
-        after each batch is the previous copy plus running sums.
-
-        ``rows``: ``batch, record_id, label, indices, values, is_holdout``;
-        ``plan``: ``(batch, n_train, n_holdout, version)`` in order. Saves one
-        complete copy per batch (``last_batch_id`` = the batch) and returns
-        the saved rows and each batch's holdout accuracy.
-        """
+    def run_many(self, store, model_name, prev, rows, plan, on_scores=None):
+        """The copy after each batch is the previous copy plus running sums,
+        so the whole run is computed at once (see ``naive_bayes.run_state``)."""
         spark = rows.sparkSession
         ids = [new_version_id() for _ in plan]
         plan_df = local_rows(spark, [(b, seq, vid) for seq, ((b, _, _, _), vid) in enumerate(zip(plan, ids))],
@@ -134,23 +122,94 @@ class NaiveBayesLearner(Learner):
         base_counts = store.version_classes(prev.version_id) if prev is not None else None
         state = NB.run_state(rows, plan_df, base_terms, base_counts, self.classes, self.num_features).cache()
         try:
-            terms = state.filter((F.col("feature") >= 0) & (F.col("value") != 0)).select(
-                "version_id", "label", "feature", "value")
-            counts = state.filter(F.col("feature") == NB.DOC_COUNT).select(
-                "version_id", "label", F.col("value").cast("bigint").alias("n_rows"))
-            seen = int(prev.rows_seen) if prev is not None else 0
-            versions = []
-            for (batch, n_train, _, version), vid in zip(plan, ids):
-                seen += int(n_train)
-                versions.append(dict(version_id=vid, model_name=model_name, kind=self.kind, version=int(version),
-                                     classes=self.classes, num_features=self.num_features, alpha=self.alpha,
-                                     intercept=None, rows_seen=seen, last_batch_id=int(batch)))
-            saved = store.save_many(versions, terms, counts)
+            store.write_parameters(
+                terms=state.filter((F.col("feature") >= 0) & (F.col("value") != 0)).select(
+                    "version_id", "label", "feature", "value"),
+                class_rows=state.filter(F.col("feature") == NB.DOC_COUNT).select(
+                    "version_id", "label", F.col("value").cast("bigint").alias("n_rows")))
             scored = {r.batch: r.accuracy for r in
                       NB.score_holdouts(rows, state, self.classes, self.num_features, self.alpha).collect()}
         finally:
             state.unpersist()
-        return saved, {b: scored.get(b) for b, _, n_holdout, _ in plan}
+        scores = {b: scored.get(b) for b, _, _, _ in plan}
+        if on_scores is not None:
+            on_scores([(b, scores[b]) for b, _, _, _ in plan])
+        seen = int(prev.rows_seen) if prev is not None else 0
+        versions = []
+        for (batch, n_train, _, version), vid in zip(plan, ids):
+            seen += int(n_train)
+            versions.append(self.version_row(model_name, vid, version, seen, batch, self.classes, self.alpha, None))
+        return store.commit_versions(versions), scores
+
+
+# --- Sequential learners -----------------------------------------------------------
+
+class SequentialLearner(Learner):
+    """Learners whose batches must be applied one after another.
+
+    Subclasses provide ``load_state`` (a saved copy), ``initial_state``,
+    ``advance`` (one Spark job per batch), ``parameters`` (the tables to save
+    for a chunk of states) and ``score_many`` (one Spark job per chunk).
+    """
+
+    chunk = 32  # batches whose model states are held at once on the Spark driver
+
+    def __init__(self):
+        self._cache: tuple[int, object] | None = None
+
+    def state_of(self, store, prev: Row | None):
+        if prev is None:
+            return None
+        if self._cache is not None and self._cache[0] == prev.version_id:
+            return self._cache[1]
+        return self.load_state(store, prev)
+
+    def run_many(self, store, model_name, prev, rows, plan, on_scores=None):
+        spark = rows.sparkSession
+        state = self.state_of(store, prev)
+        seen = int(prev.rows_seen) if prev is not None else 0
+        saved: list[Row] = []
+        scores: dict[int, float | None] = {}
+        for start in range(0, len(plan), self.chunk):
+            done = []
+            for batch, n_train, n_holdout, version in plan[start:start + self.chunk]:
+                train = rows.filter((F.col("batch") == F.lit(batch).cast("bigint")) & ~F.col("is_holdout"))
+                if state is None:
+                    state = self.initial_state(train, n_train)
+                if n_train > 0:
+                    state = self.advance(state, train, n_train, seen)
+                seen += int(n_train)
+                done.append((batch, n_holdout, version, new_version_id(), state, seen))
+            store.write_parameters(**self.parameters(spark, [(vid, st) for _, _, _, vid, st, _ in done]))
+            held_batches = [(b, st) for b, h, _, _, st, _ in done if h > 0]
+            chunk_scores = {}
+            if held_batches:
+                keys = [b for b, _ in held_batches]
+                held = rows.filter(F.col("batch").isin(*keys) & F.col("is_holdout"))
+                chunk_scores = self.score_many(spark, held_batches, held)
+            results = [(b, chunk_scores.get(b, self.empty_score)) for b, _, _, _, _, _ in done]
+            scores.update(results)
+            if on_scores is not None:
+                on_scores(results)
+            saved += store.commit_versions([
+                self.version_row(model_name, vid, version, s, b, self.saved_classes(), self.saved_alpha(),
+                                 self.intercept_of(st)) for b, _, version, vid, st, s in done])
+            self._cache = (saved[-1].version_id, state)
+        return saved, scores
+
+    def evaluate(self, store, model_name, version, holdout) -> float | None:
+        state = self.state_of(store, version)
+        return self.score_many(holdout.sparkSession, [(0, state)],
+                               holdout.withColumn("batch", F.lit(0).cast("bigint"))).get(0, self.empty_score)
+
+    def saved_classes(self):
+        return None
+
+    def saved_alpha(self):
+        return None
+
+    def intercept_of(self, state):
+        return None
 
 
 # --- k-means -------------------------------------------------------------------
@@ -190,82 +249,116 @@ def moved_centres(old_centres: DataFrame, old_counts: DataFrame, sums: DataFrame
     return moved, counts.select("cluster", (F.col("n") + F.col("m")).cast("bigint").alias("n_seen"))
 
 
-def seed_centres(feats: DataFrame, k: int, seed: int, num_features: int) -> DataFrame:
-    """k-means++ seeding: ``cluster, feature, value`` of ``k`` rows of
-    ``feats`` drawn with probability proportional to the squared distance to
-    the nearest centre drawn so far (the first uniformly).
+@dataclass
+class CentreState:
+    centres: np.ndarray  # clusters x features
+    counts: np.ndarray   # points absorbed per cluster
+
+
+CENTRES_TYPE = "array<struct<cluster:int,centre:array<double>,sq_norm:double>>"
+
+
+def _centre_structs(centres: np.ndarray) -> list[dict]:
+    return [{"cluster": i, "centre": c, "sq_norm": float(c @ c)} for i, c in enumerate(centres)]
+
+
+def centres_frame(spark: SparkSession, centres: np.ndarray) -> DataFrame:
+    """One-row k-means model from centre arrays (cluster = row index)."""
+    frame = pandas_frame(spark, pd.DataFrame({"centres": [_centre_structs(centres)]}), f"centres {CENTRES_TYPE}")
+    return frame.select(F.struct("centres").alias("model"))
+
+
+def seed_centres(feats: DataFrame, k: int, seed: int, num_features: int) -> np.ndarray:
+    """k-means++ seeding over the rows of ``feats``: each draw has probability
+    proportional to the squared distance to the nearest centre drawn so far
+    (the first is uniform).
 
-    Each draw is one aggregation: the row minimising ``-ln(u) / d^2`` with
+    Each draw is one aggregation, the row minimising ``-ln(u) / d^2`` with
     ``u`` a seeded uniform of the row id (an exponential race), so only the
     drawn row reaches the Spark driver.
     """
     spark = feats.sparkSession
-    picked: list[tuple[int, list[int], list[float]]] = []
+    picked: list[np.ndarray] = []
     for step in range(k):
         h = F.xxhash64(F.lit(seed), F.lit(step), F.col("record_id"))
         u = (F.shiftrightunsigned(h, 11).cast("double") + F.lit(1.0)) / F.lit(float(1 << 53))
         if not picked:
-            key = u
-            scored = feats
+            scored, key = feats, u
         else:
-            centres = local_rows(
-                spark,
-                [(str(ci), f, v) for ci, (_, idx, val) in enumerate(picked) for f, v in zip(idx, val)],
-                "label string, feature int, value double")
-            frame = kmeans_model_frame(spark, centres, num_features, list(range(len(picked))))
-            model = SavedModel("seed", 0, 0, "kmeans", None, frame)
+            model = SavedModel("seed", 0, 0, "kmeans", None, centres_frame(spark, np.vstack(picked)))
             scored = assign(feats.select("record_id", "indices", "values"), model, ("record_id",))
-            d2 = F.col("sq_distance")
-            key = F.when(d2 > 0, -F.ln(u) / d2)
+            key = F.when(F.col("sq_distance") > 0, -F.ln(u) / F.col("sq_distance"))
         best = scored.select("record_id", "indices", "values", key.alias("key")).filter(F.col("key").isNotNull()).agg(
-            F.min_by(F.struct("record_id", "indices", "values"), F.struct("key", "record_id")).alias("b")).collect()[0].b
+            F.min_by(F.struct("indices", "values"), F.struct("key", "record_id")).alias("b")).collect()[0].b
         if best is None:
             break
-        picked.append((best.record_id, list(best.indices), list(best.values)))
-    rows = [(str(ci), f, v) for ci, (_, idx, val) in enumerate(picked) for f, v in zip(idx, val)]
-    return local_rows(spark, rows, "label string, feature int, value double"), len(picked)
+        c = np.zeros(num_features)
+        c[np.asarray(best.indices, dtype=np.int64)] = best["values"]
+        picked.append(c)
+    return np.vstack(picked) if picked else np.zeros((1, num_features))
 
 
-class KMeansLearner(Learner):
+class KMeansLearner(SequentialLearner):
     kind = "kmeans"
     metric = "neg_inertia"
+    empty_score = 0.0
 
     def __init__(self, k: int = 2, seed: int = 0, num_features: int = 4096):
+        super().__init__()
         self.k = k
         self.seed = seed
         self.num_features = num_features
 
-    def update(self, store, prev, train, n_train, rows_seen) -> Step:
+    def load_state(self, store, prev: Row) -> CentreState:
+        counts = {int(r.label): int(r.n_rows) for r in store.version_classes(prev.version_id).collect()}
+        terms = store.version_terms(prev.version_id).select("label", "feature", "value").collect()
+        k = max([*counts.keys(), *(int(r.label) for r in terms)], default=-1) + 1
+        centres = np.zeros((k, self.num_features))
+        for r in terms:
+            centres[int(r.label), r.feature] = r.value
+        return CentreState(centres, np.array([counts.get(i, 0) for i in range(k)], dtype=np.int64))
+
+    def initial_state(self, train: DataFrame, n_train: int) -> CentreState:
+        centres = seed_centres(train.select("record_id", "indices", "values"), self.k, self.seed, self.num_features)
+        return CentreState(centres, np.zeros(len(centres), dtype=np.int64))
+
+    def advance(self, state: CentreState, train: DataFrame, n_train: int, seen: int) -> CentreState:
         spark = train.sparkSession
-        feats = train.select("record_id", "indices", "values")
-        if prev is None:
-            centres, found = seed_centres(feats, self.k, self.seed, self.num_features)
-            clusters = list(range(max(found, 1)))
-            old_counts = literal_rows(spark, [(c, 0) for c in clusters], "cluster int, n bigint")
-        else:
-            centres = store.version_terms(prev.version_id).select("label", "feature", "value")
-            old_counts = store.version_classes(prev.version_id).select(
-                F.col("label").cast("int").alias("cluster"), F.col("n_rows").alias("n"))
-            clusters = None
-        model = SavedModel("kmeans", 0, 0, "kmeans", None, kmeans_model_frame(spark, centres, self.num_features, clusters))
-        sums = cluster_sums(assign(feats, model, ("record_id",))).cache()
-        self._cached = sums
-        old_long = centres.select(F.col("label").cast("int").alias("cluster"), "feature", "value")
-        moved, counts = moved_centres(old_long, old_counts, sums)
-        terms = moved.select(F.col("cluster").cast("string").alias("label"), "feature", "value")
-        class_rows = counts.select(F.col("cluster").cast("string").alias("label"), F.col("n_seen").alias("n_rows"))
-        return Step(terms=terms, class_rows=class_rows)
-
-    def saved(self, version_id, st) -> None:
-        cached, self._cached = getattr(self, "_cached", None), None
-        if cached is not None:
-            cached.unpersist()
-
-    def evaluate(self, store, model_name, version, holdout) -> float:
-        model = load_saved(store, model_name, version)
-        assigned = assign(holdout.select("record_id", "indices", "values"), model, ("record_id",))
-        total = assigned.agg(F.sum("sq_distance").alias("s")).collect()[0].s
-        return -(total or 0.0)
+        model = SavedModel("kmeans", 0, 0, "kmeans", None, centres_frame(spark, state.centres))
+        sums = cluster_sums(assign(train.select("record_id", "indices", "values"), model, ("record_id",))).collect()
+        s = np.zeros_like(state.centres)
+        m = np.zeros(len(state.centres))
+        for r in sums:
+            if r.feature < 0:
+                m[r.cluster] = r.total
+            else:
+                s[r.cluster, r.feature] = r.total
+        n = state.counts.astype(float)
+        moved = np.where((m > 0)[:, None], (n[:, None] * state.centres + s) / np.maximum(n + m, 1.0)[:, None],
+                         state.centres)
+        return CentreState(moved, state.counts + m.astype(np.int64))
+
+    def parameters(self, spark, items) -> dict:
+        terms, counts = [], []
+        for vid, st in items:
+            ks, js = np.nonzero(st.centres)
+            terms.append(pd.DataFrame({"version_id": vid, "label": ks.astype(str), "feature": js.astype(np.int32),
+                                       "value": st.centres[ks, js]}))
+            counts.append(pd.DataFrame({"version_id": vid, "label": np.arange(len(st.counts)).astype(str),
+                                        "n_rows": st.counts}))
+        return dict(
+            terms=pandas_frame(spark, pd.concat(terms), "version_id bigint, label string, feature int, value double"),
+            class_rows=pandas_frame(spark, pd.concat(counts), "version_id bigint, label string, n_rows bigint"))
+
+    def score_many(self, spark, items, held: DataFrame) -> dict:
+        pdf = pd.DataFrame({"batch": [b for b, _ in items],
+                            "model": [{"centres": _centre_structs(st.centres)} for _, st in items]})
+        models = pandas_frame(spark, pdf, f"batch bigint, model struct<centres:{CENTRES_TYPE}>")
+        m = F.col("model")
+        dist = nearest_centre(m, centre_distances(m, F.col("indices"), F.col("values")))["sq_distance"]
+        # One model per batch of the chunk: chunk x clusters x features values.
+        scored = held.join(F.broadcast(models), "batch").select("batch", dist.alias("d"))
+        return {r.batch: -float(r.s or 0.0) for r in scored.groupBy("batch").agg(F.sum("d").alias("s")).collect()}
 
 
 # --- Linear SVM ------------------------------------------------------------------
@@ -276,7 +369,7 @@ class LinearState:
     b: float
 
 
-class LinearSVMLearner(Learner):
+class LinearSVMLearner(SequentialLearner):
     """Hinge-loss SGD, one seeded pass per batch (``mode="local"``), or the
     synchronous mini-batch step (``mode="sync"``)."""
 
@@ -284,28 +377,39 @@ class LinearSVMLearner(Learner):
 
     def __init__(self, classes=("0", "1"), alpha: float = 1e-4, seed: int = 0, mode: str = "local",
                  num_features: int = 4096):
+        super().__init__()
         self.classes = list(classes)
         self.alpha = alpha
         self.seed = seed
         self.mode = mode
         self.num_features = num_features
-        self._states: dict[int, LinearState] = {}
-        self._pending: LinearState | None = None
 
-    def state_of(self, store, prev: Row | None) -> LinearState:
-        if prev is None:
-            return LinearState(np.zeros(self.num_features), 0.0)
-        if prev.version_id in self._states:
-            return self._states[prev.version_id]
+    def saved_classes(self):
+        return self.classes
+
+    def saved_alpha(self):
+        return self.alpha
+
+    def intercept_of(self, state: LinearState) -> float:
+        return float(state.b)
+
+    def load_state(self, store, prev: Row) -> LinearState:
         w = np.zeros(self.num_features)
         for r in store.version_terms(prev.version_id).select("feature", "value").collect():
             w[r.feature] = r.value
         return LinearState(w, float(prev.intercept or 0.0))
 
+    def initial_state(self, train=None, n_train=0) -> LinearState:
+        return LinearState(np.zeros(self.num_features), 0.0)
+
     def labelled(self, train: DataFrame) -> DataFrame:
         y = F.when(F.col("label") == self.classes[1], F.lit(1.0)).otherwise(F.lit(-1.0))
         return train.filter(F.col("label").isin(*self.classes)).select("record_id", y.alias("y"), "indices", "values")
 
+    def advance(self, state: LinearState, train: DataFrame, n_train: int, seen: int) -> LinearState:
+        step = self.local_pass if self.mode == "local" else self.sync_step
+        return step(state, train, n_train, seen)
+
     def local_pass(self, state: LinearState, train: DataFrame, n_train: int, t0: int) -> LinearState:
         sc = train.sparkSession.sparkContext
         shared = sc.broadcast((state.w, state.b))
@@ -335,7 +439,8 @@ class LinearSVMLearner(Learner):
         if n_train == 0:
             return state
         spark = train.sparkSession
-        frame = spark.createDataFrame([(state.w.tolist(), float(state.b))], "weights array<double>, intercept double")
+        frame = pandas_frame(spark, pd.DataFrame({"weights": [state.w], "intercept": [float(state.b)]}),
+                             "weights array<double>, intercept double")
         model = frame.select(F.struct("weights", "intercept").alias("m")).select("m").scalar()
         rows = self.labelled(train).withColumn("_m", model)
         margin = F.col("y") * (F.col("_m.intercept") + sparse_dot(F.col("indices"), F.col("values"), F.col("_m.weights")))
@@ -353,25 +458,25 @@ class LinearSVMLearner(Learner):
             w[f] += eta / n_train * v
         return LinearState(w, b)
 
-    def update(self, store, prev, train, n_train, rows_seen) -> Step:
-        state = self.state_of(store, prev)
-        if n_train > 0:
-            state = (self.local_pass if self.mode == "local" else self.sync_step)(state, train, n_train, rows_seen)
-        self._pending = state
-        nz = np.nonzero(state.w)[0]
-        terms = local_rows(train.sparkSession, [(self.classes[-1], int(f), float(state.w[f])) for f in nz],
-                           "label string, feature int, value double")
-        return Step(terms=terms, intercept=float(state.b), classes=self.classes, alpha=self.alpha)
-
-    def saved(self, version_id, st) -> None:
-        self._states = {version_id: self._pending}
-
-    def evaluate(self, store, model_name, version, holdout) -> float | None:
-        model = load_saved(store, model_name, version)
-        m = F.col("_model")
-        scored = model.attach(holdout).select(
-            "label", linear_predict(m, linear_margin(m, F.col("indices"), F.col("values"))).alias("prediction"))
-        return accuracy_of(scored)
+    def parameters(self, spark, items) -> dict:
+        parts = []
+        for vid, st in items:
+            nz = np.nonzero(st.w)[0]
+            parts.append(pd.DataFrame({"version_id": vid, "label": self.classes[-1], "feature": nz.astype(np.int32),
+                                       "value": st.w[nz]}))
+        return dict(terms=pandas_frame(spark, pd.concat(parts),
+                                       "version_id bigint, label string, feature int, value double"))
+
+    def score_many(self, spark, items, held: DataFrame) -> dict:
+        pdf = pd.DataFrame({"batch": [b for b, _ in items], "weights": [st.w for _, st in items],
+                            "intercept": [float(st.b) for _, st in items]})
+        models = pandas_frame(spark, pdf, "batch bigint, weights array<double>, intercept double")
+        margin = F.col("intercept") + sparse_dot(F.col("indices"), F.col("values"), F.col("weights"))
+        pred = F.when(margin > 0, F.lit(self.classes[1])).otherwise(F.lit(self.classes[0]))
+        # One weight vector per batch of the chunk: chunk x features values.
+        scored = held.join(F.broadcast(models), "batch").select("batch", (pred == F.col("label")).alias("ok"))
+        return {r.batch: r.acc for r in scored.groupBy("batch").agg(
+            F.avg(F.col("ok").cast("double")).alias("acc")).collect()}
 
     def weights_frame(self, spark, state: LinearState) -> DataFrame:
         nz = np.nonzero(state.w)[0]
@@ -389,32 +494,36 @@ class MLPState:
     t: float = 0.0
 
 
-class MLPLearner(Learner):
+class MLPLearner(SequentialLearner):
     """4096 inputs, 100 ReLU units, one logistic output; log loss with L2,
     Adam whose moments carry across batches; one pass per batch."""
 
     kind = "perceptron"
+    chunk = 4  # about 10 MB of parameters and moments per state
 
     def __init__(self, classes=("0", "1"), hidden: int = 100, l2: float = 1e-4, seed: int = 1,
                  num_features: int = 4096):
+        super().__init__()
         self.classes = list(classes)
         self.hidden = hidden
         self.l2 = l2
         self.seed = seed
         self.num_features = num_features
-        self._states: dict[int, MLPState] = {}
-        self._pending: MLPState | None = None
+
+    def saved_classes(self):
+        return self.classes
+
+    def saved_alpha(self):
+        return self.l2
 
     def initial(self) -> MLPState:
         p = solvers.glorot_init(self.num_features, self.hidden, self.seed)
-        zeros = {k: np.zeros_like(a) for k, a in p.items()}
-        return MLPState(p, zeros, {k: np.zeros_like(a) for k, a in p.items()}, 0.0)
+        return MLPState(p, {k: np.zeros_like(a) for k, a in p.items()}, {k: np.zeros_like(a) for k, a in p.items()}, 0.0)
 
-    def state_of(self, store, prev: Row | None) -> MLPState:
-        if prev is None:
-            return self.initial()
-        if prev.version_id in self._states:
-            return self._states[prev.version_id]
+    def initial_state(self, train=None, n_train=0) -> MLPState:
+        return self.initial()
+
+    def load_state(self, store, prev: Row) -> MLPState:
         pdf = store.version_arrays(prev.version_id).select("name", "row", "values").toPandas()
         return MLPState(*solvers.state_from_rows(pdf))
 
@@ -422,61 +531,75 @@ class MLPLearner(Learner):
         y = F.when(F.col("label") == self.classes[1], F.lit(1.0)).otherwise(F.lit(0.0))
         return df.filter(F.col("label").isin(*self.classes)).select("record_id", y.alias("y"), "indices", "values")
 
-    def update(self, store, prev, train, n_train, rows_seen) -> Step:
-        spark = train.sparkSession
-        state = self.state_of(store, prev)
-        if n_train > 0:
-            sc = spark.sparkContext
-            shared = sc.broadcast((state.params, state.m, state.v, state.t))
-            nf, l2, shard_pass = self.num_features, self.l2, solvers.adam_shard
-
-            def run(pdf: pd.DataFrame) -> pd.DataFrame:
-                return shard_pass(pdf, shared.value, nf, l2)
-
-            rows = with_shards(self.labelled(train), shard_count(n_train), self.seed)
-            width = F.size(F.col("values"))
-            summed = rows.groupBy("shard").applyInPandas(run, "name string, row int, values array<double>").groupBy(
-                "name", "row").agg(
-                F.aggregate(F.collect_list("values"), F.array_repeat(F.lit(0.0), F.max(width)),
-                            lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias("values"))
-            pdf = summed.toPandas()
-            shared.unpersist()
-            n = float(pdf.loc[pdf["name"] == "n", "values"].iloc[0][0])
-            pdf = pdf[pdf["name"] != "n"].copy()
-            pdf["values"] = [np.asarray(v) / n for v in pdf["values"]]
-            state = MLPState(*solvers.state_from_rows(pdf))
-        self._pending = state
-        pdf = solvers.state_rows(state.params, state.m, state.v, state.t)
-        arrays = spark.createDataFrame(
-            [(n, int(r), v.tolist()) for n, r, v in zip(pdf["name"], pdf["row"], pdf["values"])],
-            "name string, row int, values array<double>")
-        return Step(arrays=arrays, classes=self.classes, alpha=self.l2)
-
-    def saved(self, version_id, st) -> None:
-        self._states = {version_id: self._pending}
+    def advance(self, state: MLPState, train: DataFrame, n_train: int, seen: int) -> MLPState:
+        sc = train.sparkSession.sparkContext
+        shared = sc.broadcast((state.params, state.m, state.v, state.t))
+        nf, l2, shard_pass = self.num_features, self.l2, solvers.adam_shard
+
+        def run(pdf: pd.DataFrame) -> pd.DataFrame:
+            return shard_pass(pdf, shared.value, nf, l2)
+
+        rows = with_shards(self.labelled(train), shard_count(n_train), self.seed)
+        width = F.size(F.col("values"))
+        # Each group holds one parameter row from every shard (shards x 100 values).
+        summed = rows.groupBy("shard").applyInPandas(run, "name string, row int, values array<double>").groupBy(
+            "name", "row").agg(
+            F.aggregate(F.collect_list("values"), F.array_repeat(F.lit(0.0), F.max(width)),
+                        lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias("values"))
+        pdf = summed.toPandas()
+        shared.unpersist()
+        n = float(pdf.loc[pdf["name"] == "n", "values"].iloc[0][0])
+        pdf = pdf[pdf["name"] != "n"].copy()
+        pdf["values"] = [np.asarray(v) / n for v in pdf["values"]]
+        return MLPState(*solvers.state_from_rows(pdf))
+
+    def parameters(self, spark, items) -> dict:
+        parts = []
+        for vid, st in items:
+            pdf = solvers.state_rows(st.params, st.m, st.v, st.t)
+            pdf.insert(0, "version_id", vid)
+            parts.append(pdf)
+        return dict(arrays=pandas_frame(spark, pd.concat(parts),
+                                        "version_id bigint, name string, row int, values array<double>"))
 
     def probabilities(self, spark, state: MLPState, feats: DataFrame, keep: tuple[str, ...]) -> DataFrame:
         """``keep..., probability`` of the second class, in Arrow batches."""
-        shared = spark.sparkContext.broadcast(state.params)
+        return self._probabilities(spark, {None: state.params}, feats, keep, None)
+
+    def _probabilities(self, spark, params_by_key: dict, feats: DataFrame, keep: tuple[str, ...],
+                       key: str | None) -> DataFrame:
+        shared = spark.sparkContext.broadcast(params_by_key)
         nf, forward = self.num_features, solvers.mlp_probabilities
         cols = list(keep)
 
         def run(batches):
             for pdf in batches:
-                prob = forward(pdf, shared.value, nf) if len(pdf) else np.zeros(0)
                 out = pdf[cols].copy()
+                prob = np.zeros(len(pdf))
+                if key is None:
+                    groups = [(None, np.arange(len(pdf)))]
+                else:
+                    groups = [(k, np.flatnonzero(pdf[key].to_numpy() == k)) for k in pdf[key].unique()]
+                for k, pos in groups:
+                    if len(pos):
+                        prob[pos] = forward(pdf.iloc[pos], shared.value[k], nf)
                 out["probability"] = prob
                 yield out
 
         schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in feats.select(*keep).schema.fields)
-        return feats.select(*keep, "indices", "values").mapInPandas(run, f"{schema}, probability double")
+        extra = [key] if key is not None and key not in keep else []
+        return feats.select(*keep, *extra, "indices", "values").mapInPandas(run, f"{schema}, probability double")
 
     def predict(self, spark, state: MLPState, feats: DataFrame, keep: tuple[str, ...]) -> DataFrame:
         probs = self.probabilities(spark, state, feats, keep)
         return probs.withColumn("prediction", F.when(F.col("probability") > 0.5, F.lit(self.classes[1])).otherwise(
             F.lit(self.classes[0])))
 
-    def evaluate(self, store, model_name, version, holdout) -> float | None:
-        state = self.state_of(store, version)
-        scored = self.predict(holdout.sparkSession, state, holdout, ("record_id", "label"))
-        return accuracy_of(scored)
+    def score_many(self, spark, items, held: DataFrame) -> dict:
+        # One parameter set per batch of the chunk (chunk x 410k values), broadcast once.
+        params = {int(b): st.params for b, st in items}
+        probs = self._probabilities(spark, params, held.select("batch", "label", "indices", "values"),
+                                    ("batch", "label"), "batch")
+        pred = F.when(F.col("probability") > 0.5, F.lit(self.classes[1])).otherwise(F.lit(self.classes[0]))
+        got = probs.groupBy("batch").agg(F.avg((pred == F.col("label")).cast("double")).alias("acc")).collect()
+        return {r.batch: r.acc for r in got}

@@ -21,6 +21,34 @@ from mailsift.sources.tables import read_table
 
 CLASSIFIER_KINDS = ("naive_bayes", "linear_svm")
 
+# Reference SQL (DuckDB) for the model-store jobs; the tests compare with it.
+LATEST_VERSIONS_SQL = """
+SELECT model_name, version, version_id, kind, rows_seen, last_batch_id, saved_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY version DESC, saved_at DESC, version_id DESC) AS rn
+  FROM model_versions WHERE complete
+) WHERE rn = 1
+"""
+
+STORE_AUDIT_SQL = """
+WITH chosen AS (
+  SELECT model_name, version, version_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY model_name, version ORDER BY saved_at DESC, version_id DESC) AS rn
+    FROM model_versions WHERE complete
+  ) WHERE rn = 1
+), copies AS (
+  SELECT model_name, version, count(*) AS n_copies, count(*) FILTER (WHERE complete) AS n_complete
+  FROM model_versions GROUP BY model_name, version
+)
+SELECT c.model_name, c.version, c.n_copies, c.n_complete,
+       CASE WHEN h.version_id IS NULL THEN NULL
+            ELSE (SELECT count(*) FROM model_terms t WHERE t.version_id = h.version_id) END AS n_terms,
+       CASE WHEN h.version_id IS NULL THEN NULL
+            ELSE (SELECT count(*) FROM model_classes k WHERE k.version_id = h.version_id) END AS n_classes,
+       c.n_complete > 0 AS usable
+FROM copies c LEFT JOIN chosen h ON c.model_name = h.model_name AND c.version = h.version
+"""
+
 
 def _store(spark: SparkSession, data_dir: str) -> ModelStore:
     return ModelStore.from_tables(spark, data_dir)

@@ -67,37 +67,24 @@ class TrainingRun:
 
 def run_batches(spark: SparkSession, learner: Learner, batches: BatchTable, store: ModelStore, model_name: str,
                 metrics_path: str, model_label: str) -> TrainingRun:
-    """Apply every batch in order; one saved version and one metric per batch."""
+    """Apply every batch not yet in the store, in order: one saved version and
+    one metric row per batch. Metrics are written before the versions that
+    produced them become visible, so a rerun after a crash rewrites them."""
     prev = store.latest_copy(model_name)
     done = int(prev.last_batch_id) if prev is not None else -1
-    out = []
     pending = [s for s in batches.sizes if s[0] > done]
-    if pending and hasattr(learner, "run_many"):
-        rows = spark.read.parquet(batches.path).withColumnRenamed("batch_id", "batch").filter(
-            F.col("batch") > F.lit(done))
-        plan = [(b, n, h, b + 1) for b, n, h in pending]
-        _, scores = learner.run_many(store, model_name, prev, rows, plan)
-        metric_rows = [(model_label, b, learner.metric, scores[b]) for b, _, _ in pending]
-        write_metrics(local_rows(spark, metric_rows, "model string, batch_id bigint, metric string, value double"),
-                      metrics_path)
-        return TrainingRun(store, model_name, metrics_path, [(b, n, h, scores[b]) for b, n, h in pending])
-    for batch_id, n_train, n_holdout in batches.sizes:
-        if batch_id <= done:
-            continue
-        part = batches.rows(spark, batch_id)
-        train = part.filter(~F.col("is_holdout"))
-        held = part.filter(F.col("is_holdout"))
-        prev = learner.step(store, model_name, prev, train, n_train, version=batch_id + 1, last_batch_id=batch_id)
-        if n_holdout > 0:
-            value = learner.evaluate(store, model_name, prev, held)
-        else:
-            value = 0.0 if learner.metric == "neg_inertia" else None
-        write_metrics(
-            literal_rows(spark, [(model_label, batch_id, learner.metric, value)],
-                         "model string, batch_id bigint, metric string, value double"),
-            metrics_path)
-        out.append((batch_id, n_train, n_holdout, value))
-    return TrainingRun(store, model_name, metrics_path, out)
+    if not pending:
+        return TrainingRun(store, model_name, metrics_path, [])
+    rows = spark.read.parquet(batches.path).withColumnRenamed("batch_id", "batch").filter(
+        F.col("batch") > F.lit(done))
+    plan = [(b, n, h, b + 1) for b, n, h in pending]
+
+    def write(results):
+        write_metrics(local_rows(spark, [(model_label, b, learner.metric, v) for b, v in results],
+                                 "model string, batch_id bigint, metric string, value double"), metrics_path)
+
+    _, scores = learner.run_many(store, model_name, prev, rows, plan, write)
+    return TrainingRun(store, model_name, metrics_path, [(b, n, h, scores[b]) for b, n, h in pending])
 
 
 def _run(spark: SparkSession, data_dir: str, learner: Learner, label: str, batch_size: int = DEFAULT_BATCH,
@@ -191,7 +178,7 @@ def svm_sync_from_zero(spark: SparkSession, data_dir: str, batch_size: int = DEF
     the intercept."""
     batches = batch_table(spark, data_dir, batch_size, holdout=0.0)
     learner = LinearSVMLearner(mode="sync")
-    state = learner.state_of(None, None)
+    state = learner.initial_state()
     t = 0
     for batch_id, n_train, _ in batches.sizes:
         state = learner.sync_step(state, batches.rows(spark, batch_id), n_train, t)

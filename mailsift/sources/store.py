@@ -149,11 +149,11 @@ class ModelStore:
     def version_arrays(self, version_id: int) -> DataFrame:
         return self.arrays().filter(F.col("version_id") == F.lit(version_id).cast("bigint"))
 
-    def save_many(self, versions: list[dict], terms: DataFrame | None = None,
-                  class_rows: DataFrame | None = None) -> list[Row]:
-        """Append several complete copies at once. ``versions`` are the
-        ``model_versions`` rows (with their ``version_id``); ``terms`` and
-        ``class_rows`` carry ``version_id`` and are written first."""
+    def write_parameters(self, terms: DataFrame | None = None, class_rows: DataFrame | None = None,
+                         arrays: DataFrame | None = None) -> None:
+        """Write parameters of copies not yet visible. Every frame carries
+        ``version_id``: ``terms`` has ``label, feature, value``; ``class_rows``
+        has ``label, n_rows``; ``arrays`` has ``name, row, values``."""
         if terms is not None:
             terms.select(F.col("version_id").cast("bigint"), F.col("label").cast("string"),
                          F.col("feature").cast("int"), F.col("value").cast("double")).write.mode("append").parquet(
@@ -161,17 +161,28 @@ class ModelStore:
         if class_rows is not None:
             class_rows.select(F.col("version_id").cast("bigint"), F.col("label").cast("string"),
                               F.col("n_rows").cast("bigint")).write.mode("append").parquet(self.classes_path)
+        if arrays is not None:
+            if self.arrays_path is None:
+                raise ValueError("this store cannot hold model arrays")
+            arrays.select(F.col("version_id").cast("bigint"), "name", F.col("row").cast("int"),
+                          "values").write.mode("append").parquet(self.arrays_path)
+
+    def commit_versions(self, versions: list[dict]) -> list[Row]:
+        """Make copies visible by appending their ``model_versions`` rows
+        (``complete`` true); their parameters must already be written."""
         names = [f.strip().split()[0] for f in VERSIONS_SCHEMA.split(",")]
         now = dt.datetime.now(dt.timezone.utc)
         rows = [tuple({**v, "saved_at": now, "complete": True}[n] for n in names) for v in versions]
-        self.spark.createDataFrame(rows, VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(self.versions_path)
+        if rows:
+            self.spark.createDataFrame(rows, VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(
+                self.versions_path)
         return [Row(**dict(zip(names, r))) for r in rows]
 
     def save(self, *, model_name: str, kind: str, version: int, classes: list[str] | None,
              num_features: int, alpha: float | None, intercept: float | None, rows_seen: int,
              last_batch_id: int, terms: DataFrame | None = None, class_rows: DataFrame | None = None,
              arrays: DataFrame | None = None) -> Row:
-        """Append one complete copy; returns its ``model_versions`` row.
+        """Append one complete copy and return its ``model_versions`` row.
 
         ``terms`` has ``label, feature, value``; ``class_rows`` has ``label,
         n_rows``; ``arrays`` has ``name, row, values``. They are written
@@ -179,24 +190,14 @@ class ModelStore:
         """
         version_id = new_version_id()
         vid = F.lit(version_id).cast("bigint").alias("version_id")
-        if terms is not None:
-            terms.select(vid, F.col("label").cast("string"), F.col("feature").cast("int"),
-                         F.col("value").cast("double")).write.mode("append").parquet(self.terms_path)
-        if class_rows is not None:
-            class_rows.select(vid, F.col("label").cast("string"),
-                              F.col("n_rows").cast("bigint")).write.mode("append").parquet(self.classes_path)
-        if arrays is not None:
-            if self.arrays_path is None:
-                raise ValueError("this store cannot hold model arrays")
-            arrays.select(vid, "name", F.col("row").cast("int"), "values").write.mode("append").parquet(
-                self.arrays_path)
-        row = [(version_id, model_name, kind, int(version), list(classes) if classes is not None else None,
-                int(num_features), alpha, intercept, int(rows_seen), int(last_batch_id),
-                dt.datetime.now(dt.timezone.utc), True)]
-        self.spark.createDataFrame(row, VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.versions_path)
-        names = [f.strip().split()[0] for f in VERSIONS_SCHEMA.split(",")]
-        return Row(**dict(zip(names, row[0])))
+        self.write_parameters(
+            terms=terms.select(vid, "*") if terms is not None else None,
+            class_rows=class_rows.select(vid, "*") if class_rows is not None else None,
+            arrays=arrays.select(vid, "*") if arrays is not None else None)
+        return self.commit_versions([dict(
+            version_id=version_id, model_name=model_name, kind=kind, version=int(version),
+            classes=list(classes) if classes is not None else None, num_features=int(num_features), alpha=alpha,
+            intercept=intercept, rows_seen=int(rows_seen), last_batch_id=int(last_batch_id))])[0]
 
 
 def new_version_id() -> int:

@@ -61,9 +61,28 @@ def record_stream(spark: SparkSession, folder: str, file_glob: str | None = None
     return _file_stream(spark, folder, RECORDS_SCHEMA, file_glob, max_files_per_trigger)
 
 
+def skip_empty(handler):
+    """Wrap a micro-batch handler so an empty micro-batch does nothing: no
+    update, no metric, no save."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        handler(batch, batch_id)
+
+    return handle
+
+
+def start_stream(stream: DataFrame, handler, checkpoint: str, processing_time: str = "1 second"):
+    """Start a live query that cuts the stream into processing-time
+    micro-batches and hands each to ``handler``; returns the running query."""
+    return (stream.writeStream.foreachBatch(skip_empty(handler)).option("checkpointLocation", checkpoint)
+            .trigger(processingTime=processing_time).start())
+
+
 def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
     """Drain the stream through ``handler(batch_df, batch_id)`` and stop."""
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    query = (stream.writeStream.foreachBatch(skip_empty(handler)).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
@@ -101,6 +120,9 @@ class StreamTraining:
     fail_after_lines: int | None = None  # stop abruptly after this many applied lines (restart drills)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply every line of the micro-batch not yet in the store, in line
+        order; each line is one training batch."""
+        spark = batch.sparkSession
         feats = examples_of_lines(batch, self.featurizer)
         split = mark_holdout(feats, "record_id", "line_id", 0.2, self.seed).cache()
         try:
@@ -110,59 +132,34 @@ class StreamTraining:
             prev = self.store.latest_copy(self.model_name)
             done = int(prev.last_batch_id) if prev is not None else None
             pending = [r for r in sizes if done is None or int(r.line_id) > done]
-            if hasattr(self.learner, "run_many"):
-                self._apply_runs(batch.sparkSession, split, prev, pending)
-                return
-            applied = 0
-            for row in sizes:
-                line = int(row.line_id)
-                if done is not None and line <= done:
-                    continue  # already applied before a restart
-                rows = split.filter(F.col("line_id") == F.lit(line).cast("bigint"))
-                version = (int(prev.version) + 1) if prev is not None else 1
-                prev = self.learner.step(self.store, self.model_name, prev, rows.filter(~F.col("is_holdout")),
-                                         int(row.n_train), version=version, last_batch_id=line)
-                if row.n_holdout > 0:
-                    value = self.learner.evaluate(self.store, self.model_name, prev, rows.filter(F.col("is_holdout")))
-                else:
-                    value = 0.0 if self.learner.metric == "neg_inertia" else None
-                out = [(self.model_name, line, self.learner.metric, value),
-                       (self.model_name, line, "n_train", float(row.n_train)),
-                       (self.model_name, line, "n_holdout", float(row.n_holdout))]
-                write_metrics(literal_rows(batch.sparkSession, out,
-                                           "model string, batch_id bigint, metric string, value double"),
+            counts = {int(r.line_id): (int(r.n_train), int(r.n_holdout)) for r in pending}
+            metric = self.learner.metric
+
+            def write(results):
+                out = []
+                for line, value in results:
+                    n_train, n_holdout = counts[line]
+                    out += [(self.model_name, line, metric, value),
+                            (self.model_name, line, "n_train", float(n_train)),
+                            (self.model_name, line, "n_holdout", float(n_holdout))]
+                write_metrics(local_rows(spark, out, "model string, batch_id bigint, metric string, value double"),
                               self.metrics_path)
-                applied += 1
-                if self.fail_after_lines is not None and applied >= self.fail_after_lines:
-                    raise RuntimeError(f"stopped after {applied} lines")
+
+            size = self.fail_after_lines or len(pending) or 1
+            for start in range(0, len(pending), size):
+                chunk = pending[start:start + size]
+                first, last = int(chunk[0].line_id), int(chunk[-1].line_id)
+                rows = split.withColumnRenamed("line_id", "batch").filter(
+                    (F.col("batch") >= F.lit(first)) & (F.col("batch") <= F.lit(last)))
+                base = int(prev.version) if prev is not None else 0
+                plan = [(int(r.line_id), int(r.n_train), int(r.n_holdout), base + i + 1) for i, r in enumerate(chunk)]
+                saved, _ = self.learner.run_many(self.store, self.model_name, prev, rows, plan, write)
+                prev = saved[-1]
+                if self.fail_after_lines is not None:
+                    raise RuntimeError(f"stopped after {len(chunk)} lines")
         finally:
             split.unpersist()
 
-    def _apply_runs(self, spark: SparkSession, split: DataFrame, prev, pending: list) -> None:
-        """Additive learners apply all pending lines of the micro-batch in one
-        run (in runs of ``fail_after_lines`` lines during a restart drill)."""
-        size = self.fail_after_lines or len(pending) or 1
-        for start in range(0, len(pending), size):
-            chunk = pending[start:start + size]
-            first, last = int(chunk[0].line_id), int(chunk[-1].line_id)
-            rows = split.withColumnRenamed("line_id", "batch").filter(
-                (F.col("batch") >= F.lit(first)) & (F.col("batch") <= F.lit(last)))
-            base_version = int(prev.version) if prev is not None else 0
-            plan = [(int(r.line_id), int(r.n_train), int(r.n_holdout), base_version + i + 1)
-                    for i, r in enumerate(chunk)]
-            saved, scores = self.learner.run_many(self.store, self.model_name, prev, rows, plan)
-            prev = saved[-1]
-            out = []
-            for r in chunk:
-                line = int(r.line_id)
-                out += [(self.model_name, line, self.learner.metric, scores[line]),
-                        (self.model_name, line, "n_train", float(r.n_train)),
-                        (self.model_name, line, "n_holdout", float(r.n_holdout))]
-            write_metrics(local_rows(spark, out, "model string, batch_id bigint, metric string, value double"),
-                          self.metrics_path)
-            if self.fail_after_lines is not None:
-                raise RuntimeError(f"stopped after {len(chunk)} lines")
-
     def run(self, lines: DataFrame, checkpoint: str) -> None:
         run_to_end(lines, self.handle, checkpoint)
 
