@@ -20,7 +20,7 @@ def default_featurizer(spark: SparkSession, data_dir: str, normalize: bool = Tru
 
 
 def featurized_examples(spark: SparkSession, data_dir: str, channel: str | None = None,
-                        normalize: bool = True) -> DataFrame:
+                        normalize: bool = True, featurizer: Featurizer | None = None) -> DataFrame:
     """Examples with their sparse vectors, optionally of one channel.
 
     The channel filter is applied before de-duplication so it reaches the
@@ -29,4 +29,5 @@ def featurized_examples(spark: SparkSession, data_dir: str, channel: str | None
     records = read_table(spark, data_dir, "mail_records")
     if channel is not None:
         records = records.filter(records.channel == channel)
-    return default_featurizer(spark, data_dir, normalize).transform(examples(records))
+    fz = featurizer or default_featurizer(spark, data_dir, normalize)
+    return fz.transform(examples(records))

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.session import spread
 from mailsift.sources.records import encode_label
 
 ENVELOPE_TYPE = "map<string,map<string,string>>"
@@ -44,6 +45,7 @@ def _last_value_per_key(entries: Column) -> Column:
 def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds ``valid_line boolean`` and ``records array<struct<outer_key,
     fields>>`` (null for a bad line)."""
+    lines = spread(lines)
     parsed = F.from_json(F.col(value_col), ENVELOPE_TYPE)
     outer = _last_value_per_key(F.map_entries(parsed))
     records = F.transform(
