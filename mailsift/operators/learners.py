@@ -99,6 +99,7 @@ class Learner:
 
 class NaiveBayesLearner(Learner):
     kind = "naive_bayes"
+    chunk = 512  # batches per pass; a pass writes chunk x classes x features parameters
 
     def __init__(self, classes=("0", "1"), alpha: float = 1.0, num_features: int = 4096):
         self.classes = list(classes)
@@ -113,7 +114,21 @@ class NaiveBayesLearner(Learner):
 
     def run_many(self, store, model_name, prev, rows, plan, on_scores=None):
         """The copy after each batch is the previous copy plus running sums,
-        so the whole run is computed at once (see ``naive_bayes.run_state``)."""
+        so a run of batches is computed in one pass (see
+        ``naive_bayes.run_state``); long runs go in chunks, each committed
+        before the next starts."""
+        saved, scores = [], {}
+        for start in range(0, len(plan), self.chunk):
+            part = plan[start:start + self.chunk]
+            keys = [b for b, _, _, _ in part]
+            chunk_rows = rows.filter(F.col("batch").between(min(keys), max(keys)))
+            rows_saved, part_scores = self._run_chunk(store, model_name, prev, chunk_rows, part, on_scores)
+            saved += rows_saved
+            scores.update(part_scores)
+            prev = rows_saved[-1]
+        return saved, scores
+
+    def _run_chunk(self, store, model_name, prev, rows, plan, on_scores):
         spark = rows.sparkSession
         ids = [new_version_id() for _ in plan]
         plan_df = local_rows(spark, [(b, seq, vid) for seq, ((b, _, _, _), vid) in enumerate(zip(plan, ids))],

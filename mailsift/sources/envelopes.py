@@ -29,15 +29,22 @@ ENVELOPE_TYPE = "map<string,map<string,string>>"
 RECORD_WIDTH = 3
 
 
-def _last_value_per_key(entries: Column) -> Column:
-    """Array of (key, value) structs with repeated keys collapsed: first
-    position, last value."""
-    keys = F.array_distinct(F.transform(entries, lambda e: e["key"]))
+def _last_value_per_key(parsed: Column) -> Column:
+    """Array of (key, value) structs of a map read from JSON, with repeated
+    keys collapsed: first position, last value.
+
+    Positions are found on the key array alone (the last occurrence of a key
+    is its first in the reversed keys), so each value is fetched once rather
+    than copied for every key.
+    """
+    keys = F.map_keys(parsed)
+    values = F.map_values(parsed)
+    n = F.size(keys)
     return F.transform(
-        keys,
+        F.array_distinct(keys),
         lambda k: F.struct(
             k.alias("key"),
-            F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"].alias("value"),
+            F.element_at(values, (n - F.array_position(F.reverse(keys), k) + 1).cast("int")).alias("value"),
         ),
     )
 
@@ -47,16 +54,15 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     fields>>`` (null for a bad line)."""
     lines = spread(lines)
     parsed = F.from_json(F.col(value_col), ENVELOPE_TYPE)
-    outer = _last_value_per_key(F.map_entries(parsed))
     records = F.transform(
-        outer,
+        _last_value_per_key(parsed),
         lambda r: F.struct(
             r["key"].alias("outer_key"),
-            F.transform(_last_value_per_key(F.map_entries(r["value"])), lambda f: f["value"]).alias("fields"),
+            F.transform(_last_value_per_key(r["value"]), lambda f: f["value"]).alias("fields"),
             r["value"].isNull().alias("_not_object"),
         ),
     )
-    tmp = lines.withColumn("_records", records)
+    tmp = lines.withColumn("_records", F.when(parsed.isNotNull(), records))
     valid = F.col("_records").isNotNull() & F.forall(F.col("_records"), lambda r: ~r["_not_object"])
     return tmp.withColumn("valid_line", F.coalesce(valid, F.lit(False))).withColumn(
         "records",
