@@ -82,17 +82,3 @@ def local_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame
         return literal_rows(spark, rows, schema)
     return spark.createDataFrame(rows, schema)
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least as many partitions as there are task slots.
-
-    A table stored as one large file arrives as one partition; row-heavy
-    work on it (decoding, featurising) would then run as a single task. A
-    streaming frame, or one already split finely enough, is left as it is.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)

@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.session import spread
 from mailsift.sources.records import encode_label
 
 ENVELOPE_TYPE = "map<string,map<string,string>>"
@@ -52,8 +51,10 @@ def _last_value_per_key(parsed: Column) -> Column:
 def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds ``valid_line boolean`` and ``records array<struct<outer_key,
     fields>>`` (null for a bad line)."""
-    lines = spread(lines)
-    parsed = F.from_json(F.col(value_col), ENVELOPE_TYPE)
+    # The parsed map is its own column: it is used several times below, and
+    # a column keeps Spark from parsing the JSON once per use.
+    lines = lines.withColumn("_parsed", F.from_json(F.col(value_col), ENVELOPE_TYPE))
+    parsed = F.col("_parsed")
     records = F.transform(
         _last_value_per_key(parsed),
         lambda r: F.struct(
@@ -70,18 +71,21 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
             F.col("valid_line"),
             F.transform(F.col("_records"), lambda r: F.struct(r["outer_key"].alias("outer_key"), r["fields"].alias("fields"))),
         ),
-    ).drop("_records")
+    ).drop("_records", "_parsed")
 
 
 def decode_envelopes(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "channel")) -> DataFrame:
     """One row per record of a valid line: ``keep..., position, outer_key,
     fields``. Bad lines and ``{}`` give no rows."""
     parsed = parse_lines(lines)
-    return parsed.filter("valid_line").select(
+    # A bad line has null records; the outer generator plus a filter on its
+    # output keeps the decoding from being pushed below into the scan twice.
+    return parsed.select(
         *keep,
-        F.posexplode("records").alias("position", "record"),
-    ).select(*keep, F.col("position").cast("int").alias("position"),
-             F.col("record.outer_key").alias("outer_key"), F.col("record.fields").alias("fields"))
+        F.posexplode_outer("records").alias("position", "record"),
+    ).filter(F.col("record").isNotNull()).select(
+        *keep, F.col("position").cast("int").alias("position"),
+        F.col("record.outer_key").alias("outer_key"), F.col("record.fields").alias("fields"))
 
 
 def record_is_valid(fields: Column) -> Column:
@@ -112,9 +116,8 @@ def ingest_rejects(lines: DataFrame) -> DataFrame:
         F.col("value").alias("raw"),
     )
     bad_records = (
-        parsed.filter("valid_line")
-        .select("line_id", F.posexplode("records").alias("position", "record"))
-        .filter(~record_is_valid(F.col("record.fields")))
+        parsed.select("line_id", F.posexplode_outer("records").alias("position", "record"))
+        .filter(F.col("record").isNotNull() & ~record_is_valid(F.col("record.fields")))
         .select(
             "line_id",
             F.col("position").cast("int").alias("position"),
