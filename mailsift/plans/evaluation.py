@@ -14,7 +14,7 @@ from mailsift.operators import metrics as M
 from mailsift.operators.models import (SavedModel, centre_distances, linear_margin, load_saved,
                                        nb_scores, nearest_centre)
 from mailsift.plans.common import default_featurizer, featurized_examples
-from mailsift.session import literal_rows
+from mailsift.session import literal_rows, scratch_path
 from mailsift.sources.records import dedupe_records
 from mailsift.sources.store import ModelStore
 from mailsift.sources.tables import read_table
@@ -230,13 +230,17 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.classification_report(conf, by=("model_name", "version"))
 
 
-def nb_batch_predictions(spark: SparkSession, data_dir: str, model_name: str = "mail_nb") -> DataFrame:
-    """A saved Naive Bayes prediction for every landed record with a message,
-    whatever its channel or label."""
+def nb_batch_predictions(spark: SparkSession, data_dir: str, model_name: str = "mail_nb",
+                         output_path: str | None = None) -> DataFrame:
+    """Store a saved Naive Bayes prediction for every landed record with a
+    message, whatever its channel or label, and return the stored table."""
     model = _saved(spark, data_dir, model_name)
     records = dedupe_records(
         read_table(spark, data_dir, "mail_records").select("record_id", "channel", "message", "label_raw")
     ).filter(F.col("message").isNotNull())
     feats = model.attach(default_featurizer(spark, data_dir).transform(records, text_col="message"))
-    return feats.select("record_id", "channel", "label_raw",
-                        model.predict(F.col("_model"), F.col("indices"), F.col("values")).alias("prediction"))
+    predictions = feats.select("record_id", "channel", "label_raw",
+                               model.predict(F.col("_model"), F.col("indices"), F.col("values")).alias("prediction"))
+    path = output_path or scratch_path(spark, "nb-predictions")
+    predictions.write.parquet(path)
+    return spark.read.parquet(path)

@@ -16,9 +16,8 @@ from mailsift.operators.models import load_saved
 from mailsift.plans.common import default_featurizer, featurized_examples
 from mailsift.plans.evaluation import label_clusters
 from mailsift.session import scratch_path
-from mailsift.sources.records import CLASSES
 from mailsift.sources.store import ModelStore, read_or_empty
-from mailsift.streaming.jobs import (RECORDS_SCHEMA, KeyedMerge, Landing, StreamScoring, StreamTraining,
+from mailsift.streaming.jobs import (KeyedMerge, Landing, StreamScoring, StreamTraining,
                                      line_stream, record_stream, run_to_end, saved_model_predictor,
                                      examples_of_lines, write_partition)
 

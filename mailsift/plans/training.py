@@ -25,8 +25,6 @@ from mailsift.session import literal_rows, local_rows, scratch_path
 from mailsift.sources.store import ModelStore, read_metrics, write_metrics
 
 DEFAULT_BATCH = 500
-MODEL_LABELS = {"naive_bayes": "naive_bayes", "linear_svm": "linear_svm", "perceptron": "perceptron",
-                "kmeans": "kmeans"}
 
 
 @dataclass
@@ -154,8 +152,8 @@ def learning_curves(spark: SparkSession, data_dir: str, batch_sizes: tuple[int,
         batches = batch_table(spark, data_dir, size)
         for learner, label in ((NaiveBayesLearner(), "naive_bayes"), (LinearSVMLearner(), "linear_svm"),
                                (MLPLearner(), "perceptron")):
-            run = run_batches(spark, learner, batches, ModelStore.at(spark, f"{root}/store"),
-                              f"{label}_{size}", f"{root}/metrics_{size}", label)
+            run_batches(spark, learner, batches, ModelStore.at(spark, f"{root}/store"),
+                        f"{label}_{size}", f"{root}/metrics_{size}", label)
     parts = [read_metrics(spark, f"{root}/metrics_{size}").withColumn("batch_size", F.lit(size))
              for size in batch_sizes]
     metrics = parts[0]

@@ -93,10 +93,24 @@ def record_is_valid(fields: Column) -> Column:
     return (F.size(fields) == RECORD_WIDTH) & F.forall(fields, lambda f: f.isNotNull())
 
 
-def bind_records(decoded: DataFrame, keep: tuple[str, ...] = ("line_id", "position", "channel", "received_at")) -> DataFrame:
-    """Valid records bound by position, with the encoded label."""
+def bind_records(decoded: DataFrame, keep: tuple[str, ...] = ("line_id", "position", "channel", "received_at"),
+                 on_invalid: str = "quarantine") -> DataFrame:
+    """Valid records bound by position, with the encoded label.
+
+    ``on_invalid="quarantine"`` leaves invalid records out (``ingest_rejects``
+    lists them); ``"fail"`` stops the job at the first invalid record.
+    """
     fields = F.col("fields")
-    return decoded.filter(record_is_valid(fields)).select(
+    valid = record_is_valid(fields)
+    if on_invalid == "fail":
+        checked = decoded.withColumn("_ok", F.when(valid, F.lit(True)).otherwise(
+            F.raise_error(F.lit("a record does not have exactly three non-null fields"))))
+        decoded = checked.filter(F.col("_ok")).drop("_ok")
+    elif on_invalid == "quarantine":
+        decoded = decoded.filter(valid)
+    else:
+        raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
+    return decoded.select(
         *keep,
         F.get(fields, 0).alias("subject"),
         F.get(fields, 1).alias("message"),

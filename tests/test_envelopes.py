@@ -96,3 +96,11 @@ def test_tables_match_python_json(spark, request, folder):
     rejects = ingest_jobs.ingest_rejects(spark, data_dir).collect()
     assert sum(1 for r in rejects if r.reason == "bad_line") == sum(1 for s in summary.values() if not s.valid_line)
     assert sum(1 for r in rejects if r.reason == "bad_record") == sum(s.n_rejected for s in summary.values())
+
+
+def test_bind_can_fail_on_invalid_records(spark):
+    lines = lines_frame(spark, ['{"0": {"a": "s", "b": null, "c": "spam"}}'])
+    decoded = E.decode_envelopes(lines, keep=("line_id", "channel", "received_at"))
+    assert E.bind_records(decoded).count() == 0
+    with pytest.raises(Exception, match="three non-null fields"):
+        E.bind_records(decoded, on_invalid="fail").collect()

@@ -1,7 +1,5 @@
 """Learners: solver mathematics, update rules and learnability."""
 
-import math
-
 import numpy as np
 import pandas as pd
 import pytest
