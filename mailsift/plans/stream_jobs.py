@@ -24,10 +24,11 @@ from mailsift.streaming.jobs import (KeyedMerge, Landing, StreamScoring, StreamT
 
 LINES_FILE = "mail_lines.parquet"
 RECORDS_FILE = "mail_records.parquet"
+FILES_PER_TRIGGER = 64  # bounds a micro-batch, and so the lines one training round holds
 
 
 def _lines(spark: SparkSession, data_dir: str, channel: str | None = None) -> DataFrame:
-    return line_stream(spark, data_dir, channel, file_glob=LINES_FILE)
+    return line_stream(spark, data_dir, channel, file_glob=LINES_FILE, max_files_per_trigger=FILES_PER_TRIGGER)
 
 
 def land_mail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def merge_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the record stream into a table keyed by record id."""
     root = scratch_path(spark, "merge")
     merge = KeyedMerge(f"{root}/target")
-    merge.run(record_stream(spark, data_dir, file_glob=RECORDS_FILE), f"{root}/checkpoint")
+    merge.run(record_stream(spark, data_dir, file_glob=RECORDS_FILE, max_files_per_trigger=FILES_PER_TRIGGER), f"{root}/checkpoint")
     return merge.results(spark)
 
 

@@ -21,22 +21,40 @@ from mailsift.operators.learners import (KMeansLearner, Learner, LinearSVMLearne
 from mailsift.operators.models import load_saved
 from mailsift.operators.split import holdout_split
 from mailsift.plans.common import featurized_examples
-from mailsift.session import literal_rows, local_rows, scratch_path
+from mailsift.session import local_rows, scratch_path
 from mailsift.sources.store import ModelStore, read_metrics, write_metrics
 
 DEFAULT_BATCH = 500
 
 
+SIZE_WINDOW = 10_000  # batch sizes held on the Spark driver at once
+
+
 @dataclass
 class BatchTable:
-    """Featurised training examples stored by batch, with batch sizes."""
+    """Featurised training examples stored by batch, and a small table of
+    per-batch sizes (``batch_id, n_train, n_holdout``). Batch ids run from 0
+    without gaps, so the sizes are read window by window and never all at
+    once, however many batches there are."""
 
     path: str
-    sizes: list[tuple[int, int, int]]  # (batch_id, n_train, n_holdout), ascending
+    sizes_path: str
+    n_batches: int
 
     def rows(self, spark: SparkSession, batch_id: int) -> DataFrame:
         return spark.read.parquet(self.path).filter(F.col("batch_id") == F.lit(batch_id).cast("bigint"))
 
+    def sizes_frame(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.sizes_path)
+
+    def size_windows(self, spark: SparkSession, after: int = -1, window: int = SIZE_WINDOW):
+        """Lists of ``(batch_id, n_train, n_holdout)`` for the batches after
+        ``after``, in order, ``window`` batches at a time."""
+        for start in range(after + 1, self.n_batches, window):
+            rows = self.sizes_frame(spark).filter(
+                F.col("batch_id").between(start, start + window - 1)).orderBy("batch_id").collect()
+            yield [(int(r.batch_id), int(r.n_train), int(r.n_holdout)) for r in rows]
+
 
 def batch_table(spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_BATCH, seed: int = 0,
                 holdout: float = 0.2) -> BatchTable:
@@ -44,15 +62,13 @@ def batch_table(spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_BA
     split = holdout_split(feats.select("record_id"), "record_id", batch_size, holdout, seed)
     path = scratch_path(spark, "batches")
     feats.join(split, "record_id").write.partitionBy("batch_id").parquet(path)
-    sizes = (
-        spark.read.parquet(path)
-        .groupBy("batch_id")
-        .agg(F.count(F.when(~F.col("is_holdout"), 1)).alias("n_train"),
-             F.count(F.when(F.col("is_holdout"), 1)).alias("n_holdout"))
-        .orderBy("batch_id")
-        .collect()
-    )
-    return BatchTable(path, [(int(r.batch_id), int(r.n_train), int(r.n_holdout)) for r in sizes])
+    sizes_path = f"{path}-sizes"
+    spark.read.parquet(path).groupBy("batch_id").agg(
+        F.count(F.when(~F.col("is_holdout"), 1)).alias("n_train"),
+        F.count(F.when(F.col("is_holdout"), 1)).alias("n_holdout"),
+    ).select(F.col("batch_id").cast("bigint"), "n_train", "n_holdout").write.parquet(sizes_path)
+    top = spark.read.parquet(sizes_path).agg(F.max("batch_id").alias("m")).collect()[0].m
+    return BatchTable(path, sizes_path, 0 if top is None else int(top) + 1)
 
 
 @dataclass
@@ -60,7 +76,7 @@ class TrainingRun:
     store: ModelStore
     model_name: str
     metrics_path: str
-    rows: list[tuple[int, int, int, float | None]]
+    batches: BatchTable
 
 
 def run_batches(spark: SparkSession, learner: Learner, batches: BatchTable, store: ModelStore, model_name: str,
@@ -70,19 +86,20 @@ def run_batches(spark: SparkSession, learner: Learner, batches: BatchTable, stor
     produced them become visible, so a rerun after a crash rewrites them."""
     prev = store.latest_copy(model_name)
     done = int(prev.last_batch_id) if prev is not None else -1
-    pending = [s for s in batches.sizes if s[0] > done]
-    if not pending:
-        return TrainingRun(store, model_name, metrics_path, [])
-    rows = spark.read.parquet(batches.path).withColumnRenamed("batch_id", "batch").filter(
-        F.col("batch") > F.lit(done))
-    plan = [(b, n, h, b + 1) for b, n, h in pending]
 
     def write(results):
         write_metrics(local_rows(spark, [(model_label, b, learner.metric, v) for b, v in results],
                                  "model string, batch_id bigint, metric string, value double"), metrics_path)
 
-    _, scores = learner.run_many(store, model_name, prev, rows, plan, write)
-    return TrainingRun(store, model_name, metrics_path, [(b, n, h, scores[b]) for b, n, h in pending])
+    for pending in batches.size_windows(spark, after=done):
+        if not pending:
+            continue
+        first, last = pending[0][0], pending[-1][0]
+        rows = spark.read.parquet(batches.path).withColumnRenamed("batch_id", "batch").filter(
+            F.col("batch").between(first, last))
+        saved, _ = learner.run_many(store, model_name, prev, rows, [(b, n, h, b + 1) for b, n, h in pending], write)
+        prev = saved[-1]
+    return TrainingRun(store, model_name, metrics_path, batches)
 
 
 def _run(spark: SparkSession, data_dir: str, learner: Learner, label: str, batch_size: int = DEFAULT_BATCH,
@@ -94,11 +111,10 @@ def _run(spark: SparkSession, data_dir: str, learner: Learner, label: str, batch
 
 
 def _report(spark: SparkSession, run: TrainingRun, metric: str) -> DataFrame:
-    """Per-batch rows, with the metric read back from the metrics table."""
-    sizes = literal_rows(spark, [(b, n, h) for b, n, h, _ in run.rows],
-                         "batch_id bigint, n_train bigint, n_holdout bigint")
+    """Per-batch rows: the batch sizes joined to the metrics table."""
     metrics = read_metrics(spark, run.metrics_path).select("batch_id", F.col("value").alias(metric))
-    return sizes.join(metrics, "batch_id", "left").select("batch_id", "n_train", "n_holdout", metric)
+    return run.batches.sizes_frame(spark).join(metrics, "batch_id", "left").select(
+        "batch_id", "n_train", "n_holdout", metric)
 
 
 def nb_train_table(spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_BATCH) -> DataFrame:
@@ -178,9 +194,10 @@ def svm_sync_from_zero(spark: SparkSession, data_dir: str, batch_size: int = DEF
     learner = LinearSVMLearner(mode="sync")
     state = learner.initial_state()
     t = 0
-    for batch_id, n_train, _ in batches.sizes:
-        state = learner.sync_step(state, batches.rows(spark, batch_id), n_train, t)
-        t += n_train
+    for window in batches.size_windows(spark):
+        for batch_id, n_train, _ in window:
+            state = learner.sync_step(state, batches.rows(spark, batch_id), n_train, t)
+            t += n_train
     return learner.weights_frame(spark, state)
 
 
