@@ -67,6 +67,18 @@ def pandas_frame(spark: SparkSession, pdf: pd.DataFrame, schema: str) -> DataFra
         spark.conf.set(key, old)
 
 
+def pandas_of(df: DataFrame) -> pd.DataFrame:
+    """Model-sized Spark data as pandas, transferred as Arrow."""
+    spark = df.sparkSession
+    key = "spark.sql.execution.arrow.pyspark.enabled"
+    old = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        return df.toPandas()
+    finally:
+        spark.conf.set(key, old)
+
+
 def single_batch(train: DataFrame, batch: int) -> DataFrame:
     return train.withColumn("batch", F.lit(batch).cast("bigint")).withColumn("is_holdout", F.lit(False))
 
@@ -554,14 +566,17 @@ class MLPLearner(SequentialLearner):
         def run(pdf: pd.DataFrame) -> pd.DataFrame:
             return shard_pass(pdf, shared.value, nf, l2)
 
-        rows = with_shards(self.labelled(train), shard_count(n_train), self.seed)
-        width = F.size(F.col("values"))
-        # Each group holds one parameter row from every shard (shards x 100 values).
-        summed = rows.groupBy("shard").applyInPandas(run, "name string, row int, values array<double>").groupBy(
-            "name", "row").agg(
-            F.aggregate(F.collect_list("values"), F.array_repeat(F.lit(0.0), F.max(width)),
-                        lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias("values"))
-        pdf = summed.toPandas()
+        shards = shard_count(n_train)
+        rows = with_shards(self.labelled(train), shards, self.seed)
+        passes = rows.groupBy("shard").applyInPandas(run, "name string, row int, values array<double>")
+        if shards > 1:
+            # Each group holds one parameter row from every shard (shards x 100 values).
+            width = F.size(F.col("values"))
+            passes = passes.groupBy("name", "row").agg(
+                F.aggregate(F.collect_list("values"), F.array_repeat(F.lit(0.0), F.max(width)),
+                            lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias("values"))
+        # A single shard's weighted state is the state itself, times its rows.
+        pdf = pandas_of(passes)
         shared.unpersist()
         n = float(pdf.loc[pdf["name"] == "n", "values"].iloc[0][0])
         pdf = pdf[pdf["name"] != "n"].copy()

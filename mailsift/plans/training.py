@@ -56,9 +56,16 @@ class BatchTable:
             yield [(int(r.batch_id), int(r.n_train), int(r.n_holdout)) for r in rows]
 
 
+def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return featurized_examples(spark, data_dir, channel="train").select("record_id", "label", "indices", "values")
+
+
 def batch_table(spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_BATCH, seed: int = 0,
-                holdout: float = 0.2) -> BatchTable:
-    feats = featurized_examples(spark, data_dir, channel="train").select("record_id", "label", "indices", "values")
+                holdout: float = 0.2, features: DataFrame | None = None) -> BatchTable:
+    """Training examples cut into batches of ``batch_size`` with holdout flags,
+    written partitioned by batch. ``features`` may carry examples already
+    featurised (several batch sizes over one featurisation)."""
+    feats = features if features is not None else training_features(spark, data_dir)
     split = holdout_split(feats.select("record_id"), "record_id", batch_size, holdout, seed)
     path = scratch_path(spark, "batches")
     feats.join(split, "record_id").write.partitionBy("batch_id").parquet(path)
@@ -164,8 +171,12 @@ LEARNING_CURVE_SIZES = (500, 1000, 2000, 5000)
 def learning_curves(spark: SparkSession, data_dir: str, batch_sizes: tuple[int, ...] = LEARNING_CURVE_SIZES) -> DataFrame:
     """Holdout accuracy summarised per learner and batch size."""
     root = scratch_path(spark, "curves")
+    # Featurise once; every batch size is cut from the same written table.
+    features_path = f"{root}/features"
+    training_features(spark, data_dir).write.parquet(features_path)
+    features = spark.read.parquet(features_path)
     for size in batch_sizes:
-        batches = batch_table(spark, data_dir, size)
+        batches = batch_table(spark, data_dir, size, features=features)
         for learner, label in ((NaiveBayesLearner(), "naive_bayes"), (LinearSVMLearner(), "linear_svm"),
                                (MLPLearner(), "perceptron")):
             run_batches(spark, learner, batches, ModelStore.at(spark, f"{root}/store"),
