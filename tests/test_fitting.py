@@ -112,3 +112,13 @@ def test_one_row_batch_holds_out_its_row(spark):
     got = holdout_split(ids, "record_id", 3).toPandas()
     assert got[got.batch_id == 2].is_holdout.tolist() == [True]
     assert got.groupby("batch_id").is_holdout.sum().tolist() == [1, 1, 1]
+
+
+def test_batch_sizes_come_back_window_by_window(spark, sf001):
+    from mailsift.plans.training import batch_table
+    batches = batch_table(spark, sf001, batch_size=100)
+    whole = [s for w in batches.size_windows(spark) for s in w]
+    assert [b for b, _, _ in whole] == list(range(batches.n_batches))
+    assert [s for w in batches.size_windows(spark, window=3) for s in w] == whole
+    assert [s for w in batches.size_windows(spark, after=4, window=2) for s in w] == whole[5:]
+    assert all(h == math.ceil((n + h) / 5) for _, n, h in whole)

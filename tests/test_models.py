@@ -158,3 +158,12 @@ def test_reports_of_saved_models(spark, sf001):
     assert single.keys() == side.keys()
     conf = evaluation.confusion_matrix(spark, sf001).collect()
     assert sum(r.n for r in conf) == acc["mail_nb"].n_rows
+
+
+def test_batch_predictions_are_stored_for_every_record(spark, sf001):
+    stored = evaluation.nb_batch_predictions(spark, sf001).toPandas()
+    records = pd.read_parquet(f"{sf001}/mail_records.parquet").drop_duplicates("record_id")
+    assert sorted(stored.record_id) == sorted(records[records.message.notna()].record_id)
+    test_preds = {r.record_id: r.prediction for r in evaluation.nb_predict(spark, sf001).collect()}
+    got = dict(zip(stored.record_id, stored.prediction))
+    assert all(got[rid] == p for rid, p in test_preds.items())
