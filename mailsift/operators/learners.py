@@ -570,7 +570,7 @@ class MLPLearner(SequentialLearner):
         rows = with_shards(self.labelled(train), shards, self.seed)
         passes = rows.groupBy("shard").applyInPandas(run, "name string, row int, values array<double>")
         if shards > 1:
-            # Each group holds one parameter row from every shard (shards x 100 values).
+            # Each group holds one parameter block from every shard.
             width = F.size(F.col("values"))
             passes = passes.groupBy("name", "row").agg(
                 F.aggregate(F.collect_list("values"), F.array_repeat(F.lit(0.0), F.max(width)),

@@ -128,36 +128,35 @@ def adam_pass(rows: pd.DataFrame, p: dict, m: dict, v: dict, t: int, num_feature
 
 
 def state_rows(p: dict, m: dict, v: dict, t: float, weight: float = 1.0) -> pd.DataFrame:
-    """Model state as ``name, row, values`` rows (each times ``weight``)."""
+    """Model state as ``name, row, values`` rows, one per parameter block:
+    ``values`` is the block flattened (times ``weight``) and ``row`` its
+    number of rows, so a block of weights travels as one array."""
     names, rows_, values = [], [], []
     for prefix, block in (("", p), ("m_", m), ("v_", v)):
         for k in PARAM_NAMES:
-            a = np.atleast_2d(block[k]) if block[k].ndim == 1 else block[k]
-            for r in range(a.shape[0]):
-                names.append(prefix + k)
-                rows_.append(r)
-                values.append(a[r] * weight)
+            a = np.asarray(block[k])
+            names.append(prefix + k)
+            rows_.append(a.shape[0] if a.ndim > 1 else 1)
+            values.append(a.reshape(-1) * weight)
     names.append("t")
-    rows_.append(0)
+    rows_.append(1)
     values.append(np.array([t * weight]))
     return pd.DataFrame({"name": names, "row": np.asarray(rows_, dtype=np.int32), "values": values})
 
 
 def state_from_rows(pdf: pd.DataFrame) -> tuple[dict, dict, dict, float]:
-    blocks: dict[str, dict[int, np.ndarray]] = {}
-    for name, r, vals in zip(pdf["name"], pdf["row"], pdf["values"]):
-        blocks.setdefault(name, {})[int(r)] = np.asarray(vals, dtype=np.float64)
+    blocks = {name: (int(r), np.asarray(vals, dtype=np.float64))
+              for name, r, vals in zip(pdf["name"], pdf["row"], pdf["values"])}
 
-    def stack(name: str, vector: bool) -> np.ndarray:
-        rows_ = blocks[name]
-        a = np.vstack([rows_[i] for i in range(len(rows_))])
-        return a[0] if vector else a
+    def block(name: str, vector: bool) -> np.ndarray:
+        n_rows, flat = blocks[name]
+        return flat if vector else flat.reshape(n_rows, -1)
 
     out = []
     for prefix in ("", "m_", "v_"):
-        out.append({"W1": stack(prefix + "W1", False), "b1": stack(prefix + "b1", True),
-                    "W2": stack(prefix + "W2", False), "b2": stack(prefix + "b2", True)})
-    return out[0], out[1], out[2], float(blocks["t"][0][0])
+        out.append({"W1": block(prefix + "W1", False), "b1": block(prefix + "b1", True),
+                    "W2": block(prefix + "W2", False), "b2": block(prefix + "b2", True)})
+    return out[0], out[1], out[2], float(blocks["t"][1][0])
 
 
 def adam_shard(pdf: pd.DataFrame, state: tuple, num_features: int, l2: float) -> pd.DataFrame:
@@ -168,7 +167,7 @@ def adam_shard(pdf: pd.DataFrame, state: tuple, num_features: int, l2: float) ->
     n = len(pdf)
     p2, m2, v2, t2 = adam_pass(pdf, p, m, v, int(round(t)), num_features, l2)
     out = state_rows(p2, m2, v2, t2, weight=float(n))
-    extra = pd.DataFrame({"name": ["n"], "row": np.array([0], dtype=np.int32), "values": [np.array([float(n)])]})
+    extra = pd.DataFrame({"name": ["n"], "row": np.array([1], dtype=np.int32), "values": [np.array([float(n)])]})
     return pd.concat([out, extra], ignore_index=True)
 
 

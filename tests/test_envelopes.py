@@ -37,6 +37,7 @@ def lines_frame(spark, values):
     return spark.createDataFrame(rows, "line_id bigint, channel string, received_at timestamp, value string")
 
 
+# Made-up lines for the test, including deliberately broken JSON.
 HAND_LINES = [
     '{"2": {"a": "s", "b": "m", "c": "spam"}, "10": {"a": "s", "b": "m", "c": "ham"}, "1": {"x": "s", "y": "m", "z": "Spam"}}',
     "{}",
@@ -99,6 +100,7 @@ def test_tables_match_python_json(spark, request, folder):
 
 
 def test_bind_can_fail_on_invalid_records(spark):
+    # A made-up line whose record has a null message.
     lines = lines_frame(spark, ['{"0": {"a": "s", "b": null, "c": "spam"}}'])
     decoded = E.decode_envelopes(lines, keep=("line_id", "channel", "received_at"))
     assert E.bind_records(decoded).count() == 0

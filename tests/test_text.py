@@ -24,6 +24,7 @@ def test_stop_lists_are_whole(lists):
 
 def test_hand_cases(spark, lists):
     first, second = lists
+    # Made-up messages for the test.
     rows = [
         (1, "WIN cash NOW!!! Win a free offer."),
         (2, "Don't e-mail the meeting notes"),
