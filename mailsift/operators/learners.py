@@ -79,6 +79,24 @@ def pandas_of(df: DataFrame) -> pd.DataFrame:
         spark.conf.set(key, old)
 
 
+def run_shards(rows: DataFrame, shards: int, shard_pass, schema: str) -> DataFrame:
+    """Run ``shard_pass(pandas rows) -> pandas`` once per shard.
+
+    Several shards are formed by a shuffle on ``shard``. A single shard (at
+    most ``SHARD_ROWS`` rows) needs no shuffle: its partitions are merged
+    into one task, which concatenates them and runs the pass.
+    """
+    if shards > 1:
+        return rows.groupBy("shard").applyInPandas(shard_pass, schema)
+
+    def run_all(batches):
+        parts = [b for b in batches if len(b)]
+        if parts:
+            yield shard_pass(pd.concat(parts, ignore_index=True))
+
+    return rows.coalesce(1).mapInPandas(run_all, schema)
+
+
 def single_batch(train: DataFrame, batch: int) -> DataFrame:
     return train.withColumn("batch", F.lit(batch).cast("bigint")).withColumn("is_holdout", F.lit(False))
 
@@ -180,6 +198,7 @@ class SequentialLearner(Learner):
     """
 
     chunk = 32  # batches whose model states are held at once on the Spark driver
+    shard_rows = SHARD_ROWS  # rows one task passes over sequentially
 
     def __init__(self):
         self._cache: tuple[int, object] | None = None
@@ -446,9 +465,12 @@ class LinearSVMLearner(SequentialLearner):
             w, b = shared.value
             return shard_pass(pdf, w, b, start_t, alpha)
 
-        rows = with_shards(self.labelled(train), shard_count(n_train), self.seed)
-        sums = rows.groupBy("shard").applyInPandas(run, "feature int, value double").groupBy("feature").agg(
-            F.sum("value").alias("value")).collect()
+        shards = shard_count(n_train, self.shard_rows)
+        rows = with_shards(self.labelled(train), shards, self.seed)
+        passes = run_shards(rows, shards, run, "feature int, value double")
+        if shards > 1:
+            passes = passes.groupBy("feature").agg(F.sum("value").alias("value"))
+        sums = passes.collect()
         shared.unpersist()
         got = {r.feature: r.value for r in sums}
         n = got.pop(-2, 0.0)
@@ -566,9 +588,9 @@ class MLPLearner(SequentialLearner):
         def run(pdf: pd.DataFrame) -> pd.DataFrame:
             return shard_pass(pdf, shared.value, nf, l2)
 
-        shards = shard_count(n_train)
+        shards = shard_count(n_train, self.shard_rows)
         rows = with_shards(self.labelled(train), shards, self.seed)
-        passes = rows.groupBy("shard").applyInPandas(run, "name string, row int, values array<double>")
+        passes = run_shards(rows, shards, run, "name string, row int, values array<double>")
         if shards > 1:
             # Each group holds one parameter block from every shard.
             width = F.size(F.col("values"))

@@ -216,3 +216,24 @@ def test_perceptron_spark_step_is_the_sequential_pass(spark, separable):
     assert loaded.t == t
     for k in solvers.PARAM_NAMES:
         assert np.allclose(loaded.params[k], p[k]) and np.allclose(loaded.m[k], m[k]) and np.allclose(loaded.v[k], v[k])
+
+
+def test_local_svm_pass_averages_shards_by_rows(spark):
+    rng = np.random.default_rng(9)
+    pdf = random_rows(rng, 300, 16)
+    pdf["record_id"] = np.arange(300)
+    pdf["label"] = np.where(pdf.y > 0, "1", "0")
+    df = spark.createDataFrame(pdf[["record_id", "label", "indices", "values"]],
+                               "record_id bigint, label string, indices array<int>, values array<double>")
+    learner = LinearSVMLearner(num_features=16, seed=3)
+    learner.shard_rows = 100
+    got = learner.local_pass(LinearState(np.zeros(16), 0.0), df, 300, 20)
+    keyed = with_shards(learner.labelled(df), 3, 3).toPandas()
+    w_sum, b_sum = np.zeros(16), 0.0
+    for _, shard in keyed.groupby("shard"):
+        shard = shard.sort_values(["order_key", "record_id"])
+        w, b, _ = solvers.hinge_sgd_pass(shard, np.zeros(16), 0.0, 20, 1e-4)
+        w_sum += len(shard) * w
+        b_sum += len(shard) * b
+    assert keyed.shard.nunique() > 1
+    assert got.w == pytest.approx(w_sum / 300) and got.b == pytest.approx(b_sum / 300)
