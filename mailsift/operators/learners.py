@@ -314,18 +314,20 @@ def centres_frame(spark: SparkSession, centres: np.ndarray) -> DataFrame:
     return frame.select(F.struct("centres").alias("model"))
 
 
-def seed_centres(feats: DataFrame, k: int, seed: int, num_features: int) -> np.ndarray:
+def seed_centres(feats: DataFrame, k: int, seed: int, num_features: int,
+                 existing: np.ndarray | None = None) -> np.ndarray:
     """k-means++ seeding over the rows of ``feats``: each draw has probability
     proportional to the squared distance to the nearest centre drawn so far
-    (the first is uniform).
+    (the first is uniform). Draws continue after ``existing`` centres, and
+    stop early when no row lies away from the centres.
 
     Each draw is one aggregation, the row minimising ``-ln(u) / d^2`` with
     ``u`` a seeded uniform of the row id (an exponential race), so only the
     drawn row reaches the Spark driver.
     """
     spark = feats.sparkSession
-    picked: list[np.ndarray] = []
-    for step in range(k):
+    picked: list[np.ndarray] = list(existing) if existing is not None else []
+    for step in range(len(picked), k):
         h = F.xxhash64(F.lit(seed), F.lit(step), F.col("record_id"))
         u = (F.shiftrightunsigned(h, 11).cast("double") + F.lit(1.0)) / F.lit(float(1 << 53))
         if not picked:
@@ -341,7 +343,7 @@ def seed_centres(feats: DataFrame, k: int, seed: int, num_features: int) -> np.n
         c = np.zeros(num_features)
         c[np.asarray(best.indices, dtype=np.int64)] = best["values"]
         picked.append(c)
-    return np.vstack(picked) if picked else np.zeros((1, num_features))
+    return np.vstack(picked) if picked else np.zeros((0, num_features))
 
 
 class KMeansLearner(SequentialLearner):
@@ -365,11 +367,19 @@ class KMeansLearner(SequentialLearner):
         return CentreState(centres, np.array([counts.get(i, 0) for i in range(k)], dtype=np.int64))
 
     def initial_state(self, train: DataFrame, n_train: int) -> CentreState:
-        centres = seed_centres(train.select("record_id", "indices", "values"), self.k, self.seed, self.num_features)
-        return CentreState(centres, np.zeros(len(centres), dtype=np.int64))
+        return CentreState(np.zeros((0, self.num_features)), np.zeros(0, dtype=np.int64))
 
     def advance(self, state: CentreState, train: DataFrame, n_train: int, seen: int) -> CentreState:
+        """Seed missing centres from this batch (k-means++), then move every
+        centre to the running mean of the points assigned to it."""
         spark = train.sparkSession
+        if len(state.centres) < self.k:
+            centres = seed_centres(train.select("record_id", "indices", "values"), self.k, self.seed,
+                                   self.num_features, state.centres)
+            counts = np.concatenate([state.counts, np.zeros(len(centres) - len(state.counts), dtype=np.int64)])
+            state = CentreState(centres, counts)
+            if len(state.centres) == 0:
+                return state
         model = SavedModel("kmeans", 0, 0, "kmeans", None, centres_frame(spark, state.centres))
         sums = cluster_sums(assign(train.select("record_id", "indices", "values"), model, ("record_id",))).collect()
         s = np.zeros_like(state.centres)
@@ -397,6 +407,9 @@ class KMeansLearner(SequentialLearner):
             class_rows=pandas_frame(spark, pd.concat(counts), "version_id bigint, label string, n_rows bigint"))
 
     def score_many(self, spark, items, held: DataFrame) -> dict:
+        items = [(b, st) for b, st in items if len(st.centres)]
+        if not items:
+            return {}
         pdf = pd.DataFrame({"batch": [b for b, _ in items],
                             "model": [{"centres": _centre_structs(st.centres)} for _, st in items]})
         models = pandas_frame(spark, pdf, f"batch bigint, model struct<centres:{CENTRES_TYPE}>")

@@ -237,3 +237,15 @@ def test_local_svm_pass_averages_shards_by_rows(spark):
         b_sum += len(shard) * b
     assert keyed.shard.nunique() > 1
     assert got.w == pytest.approx(w_sum / 300) and got.b == pytest.approx(b_sum / 300)
+
+
+def test_kmeans_tops_up_centres_after_a_one_row_first_batch(spark, separable):
+    store = ModelStore.at(spark, scratch_path(spark, "kmeans-topup"))
+    learner = KMeansLearner(k=2, seed=0)
+    one = separable.filter(F.col("record_id") == 0)
+    first = learner.step(store, "km", None, one, 1, version=1, last_batch_id=0)
+    assert len(learner.state_of(store, first).centres) == 1
+    rest = separable.filter((F.col("batch_id") == 1) & ~F.col("is_holdout"))
+    second = learner.step(store, "km", first, rest, rest.count(), version=2, last_batch_id=1)
+    fresh = KMeansLearner(k=2, seed=0).state_of(store, second)
+    assert len(fresh.centres) == 2 and fresh.counts.sum() == 1 + rest.count()
