@@ -16,7 +16,7 @@ from mailsift.operators.models import (SavedModel, centre_distances, linear_marg
 from mailsift.plans.common import default_featurizer, featurized_examples
 from mailsift.session import literal_rows, scratch_path
 from mailsift.sources.records import dedupe_records
-from mailsift.sources.store import ModelStore
+from mailsift.sources.store import ModelStore, latest_complete
 from mailsift.sources.tables import read_table
 
 CLASSIFIER_KINDS = ("naive_bayes", "linear_svm")
@@ -191,9 +191,9 @@ def classification_report(spark: SparkSession, data_dir: str, model_name: str =
 
 def _all_classifiers(spark: SparkSession, data_dir: str) -> list[SavedModel]:
     store = _store(spark, data_dir)
-    rows = store.latest().filter(F.col("kind").isin(*CLASSIFIER_KINDS)).select("model_name").collect()
-    versions = {r.model_name: store.require(r.model_name) for r in rows}
-    return [load_saved(store, name, versions[name]) for name in sorted(versions)]
+    # One row per saved model: the copy a reader loads.
+    rows = latest_complete(store.versions()).filter(F.col("kind").isin(*CLASSIFIER_KINDS)).collect()
+    return [load_saved(store, r.model_name, r) for r in sorted(rows, key=lambda r: r.model_name)]
 
 
 def _predictions_of_all(spark: SparkSession, data_dir: str, models: list[SavedModel]) -> DataFrame:

@@ -33,6 +33,19 @@ def stop_word_list(stop_words: DataFrame, list_name: str) -> list[str]:
 
 
 def stop_lists(spark: SparkSession, data_dir: str) -> tuple[list[str], list[str]]:
-    """The cleaning-pass (``first``) and term-pass (``second``) stop lists."""
+    """The cleaning-pass (``first``) and term-pass (``second``) stop lists,
+    read in one job."""
     sw = read_table(spark, data_dir, "stop_words")
-    return stop_word_list(sw, "first"), stop_word_list(sw, "second")
+    rows = (
+        sw.filter(F.col("list_name").isin("first", "second") & F.col("word").isNotNull())
+        .select("list_name", "word").distinct()
+        .limit(2 * MAX_STOP_WORDS + 1)
+        .collect()
+    )
+    lists = {"first": [], "second": []}
+    for r in rows:
+        lists[r.list_name].append(r.word)
+    for name, words in lists.items():
+        if len(words) > MAX_STOP_WORDS:
+            raise ValueError(f"stop list {name!r} has more than {MAX_STOP_WORDS} words")
+    return sorted(lists["first"]), sorted(lists["second"])
