@@ -24,11 +24,6 @@ def sparse_dot(indices: Column, values: Column, dense: Column) -> Column:
     return array_sum(F.zip_with(indices, values, lambda i, v: v * F.get(dense, i)))
 
 
-def squared_norm(values: Column) -> Column:
-    """``x . x`` of a sparse vector."""
-    return array_sum(F.transform(values, lambda v: v * v))
-
-
 def to_dense(indices: Column, values: Column, num_features: int) -> Column:
     """Dense ``array<double>`` of ``num_features`` elements.
 

@@ -15,23 +15,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def stop_word_list(stop_words: DataFrame, list_name: str) -> list[str]:
-    """The words of one stop list (``first`` or ``second``), sorted.
-
-    Raises if the list is larger than ``MAX_STOP_WORDS``.
-    """
-    rows = (
-        stop_words.filter(F.col("list_name") == list_name)
-        .select("word")
-        .distinct()
-        .limit(MAX_STOP_WORDS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop list {list_name!r} has more than {MAX_STOP_WORDS} words")
-    return sorted(r.word for r in rows if r.word is not None)
-
-
 def stop_lists(spark: SparkSession, data_dir: str) -> tuple[list[str], list[str]]:
     """The cleaning-pass (``first``) and term-pass (``second``) stop lists,
     read in one job."""

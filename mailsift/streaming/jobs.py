@@ -34,7 +34,6 @@ from mailsift.sources.store import ModelStore, read_or_empty, write_metrics
 LINES_SCHEMA = "line_id bigint, channel string, received_at timestamp, value string"
 RECORDS_SCHEMA = ("record_id bigint, channel string, received_at timestamp, subject string, message string, "
                   "label_raw string")
-TRAIN_METRICS = ("n_train", "n_holdout")
 
 
 def _file_stream(spark: SparkSession, folder: str, schema: str, file_glob: str | None,

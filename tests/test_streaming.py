@@ -8,7 +8,7 @@ from mailsift.operators.split import mark_holdout
 from mailsift.plans import ingest_jobs, stream_jobs, text_jobs
 from mailsift.plans.common import default_featurizer
 from mailsift.session import scratch_path
-from mailsift.streaming.jobs import KeyedMerge, examples_of_lines, record_stream
+from mailsift.streaming.jobs import KeyedMerge, examples_of_lines, line_stream, record_stream, start_stream
 
 
 def rows(df, *cols):
@@ -73,3 +73,18 @@ def test_stream_predictions_cover_every_record_once(spark, data_root):
     assert not got.duplicated(["line_id", "position"]).any()
     bound = ingest_jobs.bind_records(spark, data_dir).filter("channel = 'test' AND message IS NOT NULL").count()
     assert len(got) == bound
+
+
+def test_live_stream_hands_every_line_to_the_handler(spark, sf001):
+    seen = []
+
+    def handler(batch, batch_id):
+        seen.append(batch.count())
+
+    query = start_stream(line_stream(spark, sf001, file_glob="mail_lines.parquet"), handler,
+                         scratch_path(spark, "live"), processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sum(seen) == spark.read.parquet(f"{sf001}/mail_lines.parquet").count()
