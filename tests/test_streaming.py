@@ -88,3 +88,27 @@ def test_live_stream_hands_every_line_to_the_handler(spark, sf001):
     finally:
         query.stop()
     assert sum(seen) == spark.read.parquet(f"{sf001}/mail_lines.parquet").count()
+
+
+def test_svm_stream_restart_matches_an_uninterrupted_run(spark, sf001):
+    from mailsift.operators.learners import LinearSVMLearner
+
+    def final_weights(job):
+        last = job.store.require(job.model_name)
+        return {r.feature: r.value for r in job.store.version_terms(last.version_id).collect()}, last
+
+    whole = stream_jobs._train_stream(spark, sf001, LinearSVMLearner(), "svm_whole")
+    root = scratch_path(spark, "svm-restart")
+    checkpoint = f"{root}/checkpoint"
+    first = stream_jobs._training(spark, sf001, LinearSVMLearner(), "svm_whole", root, fail_after_lines=3)
+    with pytest.raises(Exception):
+        first.run(stream_jobs._lines(spark, sf001, "train"), checkpoint)
+    second = stream_jobs._training(spark, sf001, LinearSVMLearner(), "svm_whole", root)
+    second.run(stream_jobs._lines(spark, sf001, "train"), checkpoint)
+    (w1, v1), (w2, v2) = final_weights(whole), final_weights(second)
+    assert (v1.version, v1.last_batch_id, v1.rows_seen) == (v2.version, v2.last_batch_id, v2.rows_seen)
+    assert v2.intercept == pytest.approx(v1.intercept) and w1.keys() == w2.keys()
+    assert all(w2[k] == pytest.approx(v, abs=1e-12) for k, v in w1.items())
+    got = {r.line_id: r.accuracy for r in second.results(spark).collect()}
+    want = {r.line_id: r.accuracy for r in whole.results(spark).collect()}
+    assert got == want
