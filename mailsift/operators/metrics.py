@@ -7,7 +7,7 @@ A null prediction counts against recall and never as a prediction.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 REPORT_COLUMNS = ["row", "precision", "recall", "f1", "support"]
@@ -54,33 +54,43 @@ def class_metrics(conf: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 
 def classification_report(conf: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Class rows, then ``accuracy``, ``macro avg`` and ``weighted avg``."""
+    """Class rows, then ``accuracy``, ``macro avg`` and ``weighted avg``.
+
+    One linear plan: the per-class metrics get their group totals from a
+    window over the (tiny) class table, and the first class row of each
+    group also emits the three summary rows. No branch of the plan is
+    repeated, so the scored rows behind ``conf`` are computed once.
+    """
     cm = class_metrics(conf, by)
-    total = F.sum("support")
-    summary = cm.groupBy(*by).agg(
+    group = Window.partitionBy(*[F.col(c) for c in by])
+    total = F.sum("support").over(group).cast("double")
+    null = F.lit(None).cast("double")
+    stats = cm.select(
+        *by, "label", "precision", "recall", "f1", "support",
         total.alias("total"),
-        F.sum("_tp").alias("correct"),
-        F.avg("precision").alias("mp"),
-        F.avg("recall").alias("mr"),
-        F.avg("f1").alias("mf"),
-        F.try_divide(F.sum(F.col("precision") * F.col("support")), total.cast("double")).alias("wp"),
-        F.try_divide(F.sum(F.col("recall") * F.col("support")), total.cast("double")).alias("wr"),
-        F.try_divide(F.sum(F.col("f1") * F.col("support")), total.cast("double")).alias("wf"),
+        F.sum("_tp").over(group).alias("correct"),
+        F.avg("precision").over(group).alias("mp"),
+        F.avg("recall").over(group).alias("mr"),
+        F.avg("f1").over(group).alias("mf"),
+        F.sum(F.col("precision") * F.col("support")).over(group).alias("sp"),
+        F.sum(F.col("recall") * F.col("support")).over(group).alias("sr"),
+        F.sum(F.col("f1") * F.col("support")).over(group).alias("sf"),
+        (F.row_number().over(group.orderBy("label")) == 1).alias("first"),
     )
-    null = F.lit(None).cast("double")
-    rows = F.array(
+    n = F.col("total").cast("bigint")
+    class_row = F.struct(F.col("label").alias("row"), F.col("precision"), F.col("recall"), F.col("f1"),
+                         F.col("support").cast("bigint").alias("support"))
+    summary = F.array(
         F.struct(F.lit("accuracy").alias("row"), null.alias("precision"), null.alias("recall"),
-                 F.try_divide(F.col("correct").cast("double"), F.col("total").cast("double")).alias("f1"),
-                 F.col("total").alias("support")),
+                 F.try_divide(F.col("correct").cast("double"), F.col("total")).alias("f1"), n.alias("support")),
         F.struct(F.lit("macro avg").alias("row"), F.col("mp").alias("precision"), F.col("mr").alias("recall"),
-                 F.col("mf").alias("f1"), F.col("total").alias("support")),
-        F.struct(F.lit("weighted avg").alias("row"), F.col("wp").alias("precision"), F.col("wr").alias("recall"),
-                 F.col("wf").alias("f1"), F.col("total").alias("support")),
+                 F.col("mf").alias("f1"), n.alias("support")),
+        F.struct(F.lit("weighted avg").alias("row"), F.try_divide(F.col("sp"), F.col("total")).alias("precision"),
+                 F.try_divide(F.col("sr"), F.col("total")).alias("recall"),
+                 F.try_divide(F.col("sf"), F.col("total")).alias("f1"), n.alias("support")),
     )
-    tail = summary.select(*by, F.inline(rows))
-    head = cm.select(*by, F.col("label").alias("row"), "precision", "recall", "f1", "support")
-    return head.unionByName(tail).select(*by, *REPORT_COLUMNS).withColumn(
-        "support", F.col("support").cast("bigint"))
+    rows = F.when(F.col("first"), F.concat(F.array(class_row), summary)).otherwise(F.array(class_row))
+    return stats.select(*by, F.inline(rows)).select(*by, *REPORT_COLUMNS)
 
 
 def accuracy(scored: DataFrame, label: str = "label", prediction: str = "prediction",

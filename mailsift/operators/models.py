@@ -41,20 +41,32 @@ def nb_model_frame(spark: SparkSession, terms: DataFrame, class_counts: DataFram
     ``terms``: ``label, feature, value`` summed feature mass per class;
     ``class_counts``: ``label, n_rows``.
     """
+    sums = terms.select("label", "feature", F.col("value").alias("total")).unionByName(
+        class_counts.select("label", F.lit(-1).alias("feature"), F.col("n_rows").cast("double").alias("total")))
+    return nb_model_frame_from_sums(spark, sums, classes, num_features, alpha)
+
+
+def nb_model_frame_from_sums(spark: SparkSession, sums: DataFrame, classes: list[str], num_features: int,
+                             alpha: float) -> DataFrame:
+    """The same model row from one table of class sums, ``label, feature,
+    total``, whose feature -1 holds each class's example count. The sums are
+    read once: a single grid join and one aggregation per class."""
     check_size(len(classes), num_features)
     a = float(alpha)
-    positions = _positions(spark, classes)
-    kept = terms.filter(F.col("label").isin(*classes))
-    dense = dense_by_key(kept, positions, "label", num_features, name="totals", total="s")
-    joined = (
-        positions.join(dense, "label", "left")
-        .join(class_counts.groupBy("label").agg(F.sum("n_rows").alias("n_rows")), "label", "left")
+    grid = _positions(spark, classes).select(
+        "pos", "label", F.explode(F.sequence(F.lit(-1), F.lit(num_features - 1))).alias("feature"))
+    filled = grid.join(sums.filter(F.col("label").isin(*classes)), ["label", "feature"], "left").withColumn(
+        "total", F.coalesce("total", F.lit(0.0)))
+    is_term = F.col("feature") >= 0
+    per_class = filled.groupBy("pos", "label").agg(
+        F.transform(F.array_sort(F.collect_list(F.when(is_term, F.struct("feature", "total")))),
+                    lambda e: e["total"]).alias("totals"),
+        F.sum(F.when(is_term, F.col("total"))).alias("s"),
+        F.max(F.when(~is_term, F.col("total"))).cast("bigint").alias("n_rows"),
     )
     denom = F.col("s") + F.lit(num_features * a)
     log_prob = F.transform("totals", lambda v: F.ln((v + F.lit(a)) / denom))
-    per_class = joined.select("pos", "label", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-                              log_prob.alias("log_prob"))
-    agg = per_class.agg(
+    agg = per_class.select("pos", "label", "n_rows", log_prob.alias("log_prob")).agg(
         F.sort_array(F.collect_list(F.struct("pos", "label", "n_rows", "log_prob"))).alias("cls"),
         F.sum("n_rows").alias("n_all"),
     )

@@ -44,31 +44,41 @@ def split_sums(sums: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def parameters(spark: SparkSession, terms: DataFrame, counts: DataFrame, classes: list[str],
                num_features: int, alpha: float) -> DataFrame:
+    """Dense parameters from separate term and count tables (see
+    ``parameters_from_sums``)."""
+    sums = terms.select("label", "feature", F.col("value").alias("total")).unionByName(
+        counts.select("label", F.lit(DOC_COUNT).alias("feature"), F.col("n_rows").cast("double").alias("total")))
+    return parameters_from_sums(spark, sums, classes, num_features, alpha)
+
+
+def parameters_from_sums(spark: SparkSession, sums: DataFrame, classes: list[str], num_features: int,
+                         alpha: float) -> DataFrame:
     """Dense parameters, one row per class and feature:
-    ``label, feature, total, n_docs, log_prob, log_prior``."""
+    ``label, feature, total, n_docs, log_prob, log_prior``.
+
+    ``sums`` is ``label, feature, total`` with feature -1 the example count
+    (as ``class_sums`` gives it), read once: the class x feature grid is
+    joined to it and the per-class totals come from windows over the grid,
+    whose size is fixed by the model, not the data.
+    """
     a = float(alpha)
-    n = counts.groupBy("label").agg(F.sum("n_rows").alias("n_docs"))
-    # The class table has one row per declared class; its window is tiny.
-    per_class = (
-        literal_rows(spark, list(enumerate(classes)), "pos int, label string")
-        .join(n, "label", "left")
-        .select("label", F.coalesce("n_docs", F.lit(0)).cast("bigint").alias("n_docs"))
-        .withColumn("n_all", F.sum("n_docs").over(Window.partitionBy()))
-    )
-    grid = per_class.select("label", "n_docs", "n_all",
-                            F.explode(F.sequence(F.lit(0), F.lit(num_features - 1))).alias("feature"))
-    filled = grid.join(terms.select("label", "feature", "value"), ["label", "feature"], "left").withColumn(
-        "total", F.coalesce("value", F.lit(0.0)))
-    # Each window group is one class: num_features rows.
-    class_total = F.sum("total").over(Window.partitionBy("label"))
+    grid = literal_rows(spark, list(enumerate(classes)), "pos int, label string").select(
+        "label", F.explode(F.sequence(F.lit(DOC_COUNT), F.lit(num_features - 1))).alias("feature"))
+    filled = grid.join(sums.filter(F.col("label").isin(*classes)), ["label", "feature"], "left").withColumn(
+        "total", F.coalesce("total", F.lit(0.0)))
+    in_class = Window.partitionBy("label")
+    is_count = F.col("feature") == DOC_COUNT
+    n_docs = F.max(F.when(is_count, F.col("total"))).over(in_class)
+    class_total = F.sum(F.when(~is_count, F.col("total"))).over(in_class)
+    # A window over the whole grid (classes x features rows) for the total count.
+    n_all = F.sum(F.when(is_count, F.col("total"))).over(Window.partitionBy())
     return filled.select(
-        "label",
-        F.col("feature").cast("int").alias("feature"),
-        "total",
-        "n_docs",
+        "label", "feature", "total",
+        n_docs.cast("bigint").alias("n_docs"),
         F.ln((F.col("total") + F.lit(a)) / (class_total + F.lit(num_features * a))).alias("log_prob"),
-        F.ln(F.col("n_docs") / F.col("n_all")).alias("log_prior"),
-    )
+        F.ln(n_docs / n_all).alias("log_prior"),
+    ).filter(~is_count).select(
+        "label", F.col("feature").cast("int").alias("feature"), "total", "n_docs", "log_prob", "log_prior")
 
 
 def merge_state(old_terms: DataFrame, old_counts: DataFrame, new_terms: DataFrame,
