@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailsift.functions.vectors import sparse_dot
@@ -273,26 +273,30 @@ def cluster_sums(assigned: DataFrame) -> DataFrame:
         "cluster", "feature").agg(F.sum("value").alias("total"))
 
 
-def moved_centres(old_centres: DataFrame, old_counts: DataFrame, sums: DataFrame) -> tuple[DataFrame, DataFrame]:
+def moved_centres(old_centres: DataFrame, old_counts: DataFrame, sums: DataFrame) -> DataFrame:
     """Each centre moved to the running mean ``(n c + s) / (n + m)`` of the
     points it has absorbed; a centre with no new points stays.
 
-    Returns (``cluster, feature, value, n_seen`` for non-zero coordinates,
-    ``cluster, n_seen`` for every cluster). Inputs: old centres ``cluster,
-    feature, value``, old counts ``cluster, n``, batch sums from
-    ``cluster_sums``. Everything here is model-sized.
+    Inputs: old centres ``cluster, feature, value``, old counts ``cluster,
+    n``, batch sums ``cluster, feature, total`` from ``cluster_sums``
+    (feature -1 the points assigned). Returns ``cluster, feature, value,
+    n_seen`` for non-zero coordinates. The batch sums are read once; ``m``
+    comes from a window over each cluster's sums (at most num_features + 1
+    rows).
     """
-    m = sums.filter(F.col("feature") == -1).select("cluster", F.col("total").cast("bigint").alias("m"))
-    s = sums.filter(F.col("feature") >= 0).select("cluster", "feature", F.col("total").alias("s"))
-    counts = old_counts.join(m, "cluster", "full").select(
-        "cluster", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("m", F.lit(0)).alias("m"))
-    coords = old_centres.join(s, ["cluster", "feature"], "full").join(F.broadcast(counts), "cluster", "left")
-    n, mm = F.coalesce("n", F.lit(0)), F.coalesce("m", F.lit(0))
+    m = F.max(F.when(F.col("feature") == -1, F.col("total"))).over(Window.partitionBy("cluster"))
+    batch = sums.withColumn("m", m).filter(F.col("feature") >= 0).select(
+        "cluster", "feature", F.col("total").alias("s"), "m")
+    old = old_centres.join(F.broadcast(old_counts), "cluster", "left")
+    coords = old.join(batch, ["cluster", "feature"], "full")
+    # A cluster's n and m reach every coordinate row of that cluster.
+    in_cluster = Window.partitionBy("cluster")
+    n = F.coalesce(F.max("n").over(in_cluster), F.lit(0))
+    mm = F.coalesce(F.max("m").over(in_cluster), F.lit(0.0))
     c, sv = F.coalesce("value", F.lit(0.0)), F.coalesce("s", F.lit(0.0))
     value = F.when(mm == 0, c).otherwise((n * c + sv) / (n + mm))
-    moved = coords.select("cluster", "feature", value.alias("value"), (n + mm).cast("bigint").alias("n_seen")).filter(
+    return coords.select("cluster", "feature", value.alias("value"), (n + mm).cast("bigint").alias("n_seen")).filter(
         F.col("value") != 0)
-    return moved, counts.select("cluster", (F.col("n") + F.col("m")).cast("bigint").alias("n_seen"))
 
 
 @dataclass

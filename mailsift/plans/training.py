@@ -235,7 +235,7 @@ def kmeans_update_version(spark: SparkSession, data_dir: str, model_name: str =
     old = store.version_terms(model.version_id).select(F.col("label").cast("int").alias("cluster"), "feature", "value")
     counts = store.version_classes(model.version_id).select(F.col("label").cast("int").alias("cluster"),
                                                             F.col("n_rows").alias("n"))
-    moved, _ = moved_centres(old, counts, sums)
+    moved = moved_centres(old, counts, sums)
     return moved.select(F.col("cluster").cast("int"), F.col("feature").cast("int"), "value", "n_seen")
 
 
