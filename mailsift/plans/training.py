@@ -40,9 +40,16 @@ class BatchTable:
     path: str
     sizes_path: str
     n_batches: int
+    _table: DataFrame | None = None
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The stored batches, read once so their folder listing is reused."""
+        if self._table is None:
+            self._table = spark.read.parquet(self.path)
+        return self._table
 
     def rows(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        return spark.read.parquet(self.path).filter(F.col("batch_id") == F.lit(batch_id).cast("bigint"))
+        return self.table(spark).filter(F.col("batch_id") == F.lit(batch_id).cast("bigint"))
 
     def sizes_frame(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.sizes_path)
@@ -102,8 +109,7 @@ def run_batches(spark: SparkSession, learner: Learner, batches: BatchTable, stor
         if not pending:
             continue
         first, last = pending[0][0], pending[-1][0]
-        rows = spark.read.parquet(batches.path).withColumnRenamed("batch_id", "batch").filter(
-            F.col("batch").between(first, last))
+        rows = batches.table(spark).withColumnRenamed("batch_id", "batch").filter(F.col("batch").between(first, last))
         saved, _ = learner.run_many(store, model_name, prev, rows, [(b, n, h, b + 1) for b, n, h in pending], write)
         prev = saved[-1]
     return TrainingRun(store, model_name, metrics_path, batches)
