@@ -16,6 +16,7 @@ never duplicates or loses rows:
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ from mailsift.sources.records import CLASSES
 from mailsift.sources.store import ModelStore, read_or_empty, write_metrics
 
 LINES_SCHEMA = "line_id bigint, channel string, received_at timestamp, value string"
+LINES_PER_RUN = 4096  # training lines applied (and their sizes held on the Spark driver) at once
 RECORDS_SCHEMA = ("record_id bigint, channel string, received_at timestamp, subject string, message string, "
                   "label_raw string")
 
@@ -127,11 +129,12 @@ class StreamTraining:
         try:
             sizes = split.groupBy("line_id").agg(
                 F.count(F.when(~F.col("is_holdout"), 1)).alias("n_train"),
-                F.count(F.when(F.col("is_holdout"), 1)).alias("n_holdout")).orderBy("line_id").collect()
+                F.count(F.when(F.col("is_holdout"), 1)).alias("n_holdout")).orderBy("line_id")
             prev = self.store.latest_copy(self.model_name)
             done = int(prev.last_batch_id) if prev is not None else None
-            pending = [r for r in sizes if done is None or int(r.line_id) > done]
-            counts = {int(r.line_id): (int(r.n_train), int(r.n_holdout)) for r in pending}
+            # Line sizes stream to the Spark driver in line order, one run at a time.
+            pending = (r for r in sizes.toLocalIterator() if done is None or int(r.line_id) > done)
+            counts: dict[int, tuple[int, int]] = {}
             metric = self.learner.metric
 
             def write(results):
@@ -144,9 +147,8 @@ class StreamTraining:
                 write_metrics(local_rows(spark, out, "model string, batch_id bigint, metric string, value double"),
                               self.metrics_path)
 
-            size = self.fail_after_lines or len(pending) or 1
-            for start in range(0, len(pending), size):
-                chunk = pending[start:start + size]
+            for chunk in itertools.batched(pending, self.fail_after_lines or LINES_PER_RUN):
+                counts = {int(r.line_id): (int(r.n_train), int(r.n_holdout)) for r in chunk}
                 first, last = int(chunk[0].line_id), int(chunk[-1].line_id)
                 rows = split.withColumnRenamed("line_id", "batch").filter(
                     (F.col("batch") >= F.lit(first)) & (F.col("batch") <= F.lit(last)))
