@@ -133,18 +133,21 @@ def kmeans_neg_inertia(spark: SparkSession, data_dir: str, model_name: str = "ma
 def label_clusters(assigned: DataFrame, model: SavedModel) -> DataFrame:
     """``cluster, label, n_rows, n_label``: majority label of each cluster's
     examples (ties to the smaller label); empty clusters get a null label."""
-    spark = assigned.sparkSession
     counts = assigned.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("cluster").orderBy(F.col("n").desc(), F.col("label"))
     best = counts.withColumn("rk", F.row_number().over(w)).withColumn(
-        "n_rows", F.sum("n").over(Window.partitionBy("cluster"))).filter("rk = 1")
-    clusters = model.frame.select(F.explode("model.centres.cluster").alias("cluster"))
-    return clusters.join(best, "cluster", "left").select(
-        "cluster",
-        "label",
-        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("n_label"),
-    )
+        "n_rows", F.sum("n").over(Window.partitionBy("cluster"))).filter("rk = 1").select(
+        "cluster", "label", F.col("n_rows").cast("bigint").alias("n_rows"), F.col("n").cast("bigint").alias("n_label"))
+    # Every cluster of the model gets a row: an empty one is added for each and
+    # the aggregation keeps the real row where there is one. (A join here would
+    # make Spark infer a filter on the assigned cluster below the aggregation
+    # and featurise the examples twice.)
+    empty = model.frame.select(F.explode("model.centres.cluster").alias("cluster")).select(
+        "cluster", F.lit(None).cast("string").alias("label"), F.lit(0).cast("bigint").alias("n_rows"),
+        F.lit(0).cast("bigint").alias("n_label"))
+    rows = best.unionByName(empty).groupBy("cluster").agg(
+        F.max_by(F.struct("label", "n_rows", "n_label"), "n_rows").alias("b"))
+    return rows.select("cluster", "b.label", "b.n_rows", "b.n_label")
 
 
 def _training_cluster_names(spark: SparkSession, data_dir: str, model: SavedModel) -> DataFrame:
@@ -158,11 +161,30 @@ def cluster_label_map(spark: SparkSession, data_dir: str, model_name: str = "mai
     return _training_cluster_names(spark, data_dir, model)
 
 
+MAX_CLUSTERS = 100_000  # cluster names are held as a literal map in the plan
+
+
 def kmeans_predictions(assigned: DataFrame, names: DataFrame) -> DataFrame:
     """Cluster assignments turned into label predictions (null when the
-    cluster has no name). ``names`` has at most one row per cluster."""
-    named = names.select("cluster", F.col("label").alias("prediction"))
-    return assigned.join(F.broadcast(named), "cluster", "left")
+    cluster has no name). ``names`` has one row per cluster of the model, so
+    it is collected (size-checked) and applied as a literal map; a join would
+    make Spark push a filter into the naming job and featurise twice."""
+    return assigned.withColumn("prediction", cluster_name(collect_names(names), F.col("cluster")))
+
+
+def collect_names(names: DataFrame) -> list[tuple[int, str]]:
+    """``(cluster, label)`` pairs of named clusters, size-checked."""
+    rows = names.select("cluster", "label").limit(MAX_CLUSTERS + 1).collect()
+    if len(rows) > MAX_CLUSTERS:
+        raise ValueError(f"more than {MAX_CLUSTERS} clusters")
+    return [(int(r.cluster), r.label) for r in rows if r.label is not None]
+
+
+def cluster_name(pairs: list[tuple[int, str]], cluster) -> F.Column:
+    """The name of ``cluster`` from collected pairs (null when unnamed)."""
+    entries = [x for c, label in pairs for x in (F.lit(c), F.lit(label))]
+    lookup = F.create_map(*entries) if entries else F.create_map().cast("map<int,string>")
+    return F.try_element_at(lookup, cluster)
 
 
 def kmeans_report(spark: SparkSession, data_dir: str, model_name: str = "mail_kmeans") -> DataFrame:

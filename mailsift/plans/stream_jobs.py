@@ -14,7 +14,7 @@ from mailsift.operators import naive_bayes as NB
 from mailsift.operators.learners import KMeansLearner, Learner, LinearSVMLearner, MLPLearner, NaiveBayesLearner, assign
 from mailsift.operators.models import load_saved
 from mailsift.plans.common import default_featurizer, featurized_examples
-from mailsift.plans.evaluation import label_clusters
+from mailsift.plans.evaluation import cluster_name, collect_names, label_clusters
 from mailsift.session import scratch_path
 from mailsift.sources.store import ModelStore, read_or_empty
 from mailsift.streaming.jobs import (KeyedMerge, Landing, StreamScoring, StreamTraining,
@@ -133,14 +133,12 @@ def kmeans_score_stream(spark: SparkSession, data_dir: str, model_name: str = "m
     the majority label of the training mail assigned to them."""
     model = _frozen(spark, data_dir, model_name)
     train = featurized_examples(spark, data_dir, channel="train")
-    names = label_clusters(assign(train, model, ("record_id", "label")), model).select(
-        "cluster", F.col("label").alias("prediction")).cache()
-    names.count()
+    # Named once, before the stream starts; one row per cluster.
+    pairs = collect_names(label_clusters(assign(train, model, ("record_id", "label")), model))
 
     def predict(feats: DataFrame) -> DataFrame:
         assigned = assign(feats, model, ("line_id", "position", "label"))
-        return assigned.join(F.broadcast(names), "cluster", "left").select("line_id", "position", "label",
-                                                                         "prediction")
+        return assigned.select("line_id", "position", "label", cluster_name(pairs, F.col("cluster")).alias("prediction"))
 
     return _score_stream(spark, data_dir, predict, "kmeans-score")
 

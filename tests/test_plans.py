@@ -26,6 +26,8 @@ def python_evaluations(plan: str) -> int:
     (evaluation.nb_joint_scores, 1),
     (evaluation.evaluate_saved_models, 1),
     (fitting.nb_fit_table, 1),
+    (evaluation.cluster_label_map, 1),
+    (evaluation.kmeans_report, 1),           # cluster names come from their own job; test mail once
 ])
 def test_each_input_is_featurised_once(spark, sf001, job, expected):
     assert python_evaluations(physical_plan(job(spark, sf001))) == expected
