@@ -21,7 +21,7 @@ from mailsift.sources.tables import read_table
 
 CLASSIFIER_KINDS = ("naive_bayes", "linear_svm")
 
-# Reference SQL (DuckDB) for the model-store jobs; the tests compare with it.
+# SQL (DuckDB) stating exactly what the model-store jobs return; the tests compare with it.
 LATEST_VERSIONS_SQL = """
 SELECT model_name, version, version_id, kind, rows_seen, last_batch_id, saved_at
 FROM (

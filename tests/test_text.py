@@ -7,7 +7,7 @@ from mailsift.functions import text as T
 from mailsift.operators.featurize import featurizer
 from mailsift.plans import text_jobs
 from mailsift.sources.tables import stop_lists
-from reference import bucket_counts, clean_tokens, terms
+from brute_force import bucket_counts, clean_tokens, terms
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +51,7 @@ def test_hand_cases(spark, lists):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_terms_and_vectors_match_reference(spark, request, folder, lists):
+def test_terms_and_vectors_match_brute_force(spark, request, folder, lists):
     data_dir = request.getfixturevalue(folder)
     first, second = lists
     fs, ss = set(first), set(second)
