@@ -7,10 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import exact_dedup, packing, simhash
+from mailsift.llm import bpe, chat, exact_dedup, packing, simhash, token_counts, toxicity
 from mailsift.llm.tables import documents, texts, tokenizer_file
 
-WORD_TOKENIZER = "word_bpe_49k.json"
+WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
+MOST_TOKENS = 512
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +34,29 @@ def exact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     digests = texts(docs).select("doc_id", F.sha2(exact_dedup.without_white_space("text"), 256).alias("text_sha256"))
     return exact_dedup.exact_duplicates(docs).join(digests, "doc_id")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    tokenizer = tokenizer_file(WORD_TOKENIZER)
+    coded = bpe.decode(bpe.encode(documents(spark, data_dir), tokenizer), tokenizer)
+    return coded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels that aren't held out."""
+    return toxicity.toxicity(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text from each participant's side."""
+    return chat.perspectives(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size, and whether it is over the model's limit."""
+    counts = token_counts.token_counts(documents(spark, data_dir), tokenizer_file(BYTE_TOKENIZER))
+    return counts.withColumn("over_limit", F.col("n_tokens") > MOST_TOKENS)
