@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import bpe, chat, exact_dedup, packing, simhash, token_counts, toxicity
+from mailsift.llm import bpe, chat, exact_dedup, packing, simhash, substring_dedup, token_counts, toxicity
 from mailsift.llm.tables import documents, texts, tokenizer_file
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -60,3 +60,9 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size, and whether it is over the model's limit."""
     counts = token_counts.token_counts(documents(spark, data_dir), tokenizer_file(BYTE_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > MOST_TOKENS)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the long passages of earlier ones."""
+    kept = substring_dedup.without_repeats(documents(spark, data_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
