@@ -7,8 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import bpe, chat, exact_dedup, packing, simhash, substring_dedup, token_counts, toxicity
-from mailsift.llm.tables import documents, texts, tokenizer_file
+from mailsift.llm import bpe, chat, embedding_dedup, exact_dedup, packing, passage_dedup, simhash, substring_dedup, token_counts, toxicity
+from mailsift.llm.tables import documents, spaced_words, text_bytes, texts, tokenizer_file
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 MOST_TOKENS = 512
@@ -65,4 +65,15 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without the long passages of earlier ones."""
     kept = substring_dedup.without_repeats(documents(spark, data_dir))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(spaced_words(text_bytes(F.col("text"))), 256).alias("kept_sha256"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's near copies and the one of each group that stays."""
+    return embedding_dedup.near_duplicates(spark.read.parquet(f"{data_dir}/embeddings.parquet"), least=0.9)
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the passages that occur twice."""
+    kept = passage_dedup.without_repeats(documents(spark, data_dir))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

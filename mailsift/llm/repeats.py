@@ -57,27 +57,37 @@ def paired(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def rolled(values: np.ndarray, width: int, join: Callable) -> np.ndarray:
-    """``join`` over every run of ``width`` values, from runs of half the width."""
+    """``join`` over every run of ``width`` values, from runs of half the width.
+    ``join`` also gets the distance between the runs that it joins."""
     size = 1
     while 2 * size <= width:
-        values, size = join(values[:-size], values[size:]), 2 * size
-    return join(values[: size - width], values[width - size :]) if size < width else values
+        values, size = join(values[:-size], values[size:], size), 2 * size
+    return join(values[: size - width], values[width - size :], width - size) if size < width else values
+
+
+def in_order(a: np.ndarray, b: np.ndarray, distance: int) -> np.ndarray:
+    """For ``rolled``: a polynomial hash of the values in a run."""
+    return a * U(pow(0x9E3779B97F4A7C15, distance, 1 << 64)) + b
+
+
+def smaller(a: np.ndarray, b: np.ndarray, distance: int) -> np.ndarray:
+    return np.minimum(a, b)
 
 
 def blocks(symbols: np.ndarray, parse: Parse) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(anchor, content, start, stop)`` of a sequence's blocks; ``start`` and
     ``stop`` bound the windows' first symbols."""
-    windows = rolled(symbols, parse.window, paired)
+    windows = rolled(symbols, parse.window, in_order)
     places, names = parse.names(symbols)
     values = np.full(len(symbols), ~U(0))
     values[places] = names & ~PLACE | places.astype(U) & PLACE
     span = parse.window - parse.before - parse.after + 1
-    least = rolled(values[parse.before : len(values) - parse.after + 1], span, np.minimum)
+    least = rolled(values[parse.before : len(values) - parse.after + 1], span, smaller)
     start = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
     stop = np.r_[start[1:], len(least)]
     first = start + parse.before
     place = first + ((least[start] & PLACE).astype(np.int64) - first & int(PLACE))
-    around = rolled(symbols, parse.before + parse.after, paired)[place - parse.before]
+    around = rolled(symbols, parse.before + parse.after, in_order)[place - parse.before]
     content = paired(paired(windows[start], windows[stop - 1]), (stop - start).astype(U))
     return around, content, start, stop
 
@@ -111,7 +121,7 @@ def repeated_windows(docs: DataFrame, parse: Parse, elsewhere: bool) -> DataFram
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                windows = rolled(parse.symbols(row["text"]), parse.window, paired)
+                windows = rolled(parse.symbols(row["text"]), parse.window, in_order)
                 open_blocks = row["open"]
                 starts = np.concatenate([np.arange(b["start"], b["stop"]) for b in open_blocks])
                 anchors = np.repeat([b["anchor"] for b in open_blocks], [b["stop"] - b["start"] for b in open_blocks])

@@ -12,6 +12,7 @@ anchor the search for repeats (see ``repeats``).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -59,8 +60,8 @@ PARSE = Parse(word_hashes, recompressed, WINDOW, before=8, after=16)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the words that stay,
-    joined by single spaces.
+    """``doc_id``, ``n_words``, ``n_removed`` and ``text``: the words that stay,
+    joined by single spaces, or the text as it was if all stay.
 
     A word goes if a run of ``WINDOW`` words around it also starts in a document
     with a smaller ``doc_id``. Null and blank texts have no words and stay as
@@ -73,15 +74,17 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             totals, removed, kept = [], [], []
             for row in batch.select(["text", "starts", "stops"]).to_pylist():
-                words = row["text"].split()
-                gone = covered(len(words), row, WINDOW)
+                words, text = row["text"].split(), row["text"]
+                if row["starts"]:
+                    stays = ~covered(len(words), row, WINDOW)
+                    text = b" ".join(compress(words, stays.tolist()))
                 totals.append(len(words))
-                removed.append(int(gone.sum()))
-                kept.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g] if row["starts"] else words))
+                removed.append(int((~stays).sum()) if row["starts"] else 0)
+                kept.append(text)
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": pa.array(totals, pa.int64()),
-                                   "n_removed": pa.array(removed, pa.int64()), "kept": pa.array(kept, pa.binary()).cast(pa.string())})
+                                   "n_removed": pa.array(removed, pa.int64()), "text": pa.array(kept, pa.binary()).cast(pa.string())})
 
     ranges = repeated_windows(marked, PARSE, elsewhere=False)
     return marked.join(ranges, ["doc_id", "mark"], "left").select("doc_id", "text", "starts", "stops").mapInArrow(
-        keep, "doc_id bigint, n_words bigint, n_removed bigint, kept string"
+        keep, "doc_id bigint, n_words bigint, n_removed bigint, text string"
     )

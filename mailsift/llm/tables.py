@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from mailsift.session import checkpoint_root
 
@@ -27,6 +29,12 @@ def text_bytes(text: Column) -> Column:
     return F.coalesce(text.cast("string").cast("binary"), F.lit(b""))
 
 
+@F.arrow_udf(BinaryType())
+def spaced_words(text: pa.Array) -> pa.Array:
+    """The white-space separated words of UTF-8 bytes, joined by single spaces."""
+    return pa.array([b" ".join(x.as_py().split()) for x in text], pa.binary())
+
+
 def saved(frame: DataFrame) -> DataFrame:
     """The frame computed once and stored under ``spark.checkpoint.dir``, so a
     lost executor costs no recomputation of what came before."""

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from mailsift.llm.tables import texts
 
@@ -146,6 +147,18 @@ def train(docs: DataFrame, labels: DataFrame, most_per_class: int = MOST_PER_CLA
     return texts(docs).join(few, "doc_id").repartition(1).mapInArrow(fit_all, "model binary").first()["model"]
 
 
+def scorer(docs: DataFrame, labels: DataFrame, most_per_class: int = MOST_PER_CLASS) -> Callable[[Column], Column]:
+    """A function that scores a text column with a model fitted on these labels."""
+    model = docs.sparkSession.sparkContext.broadcast(train(docs, labels, most_per_class))
+
+    @F.arrow_udf(DoubleType())
+    def score(text: pa.Array) -> pa.Array:
+        scores = word_scores(model.value)
+        return pa.array([scores.score(x.as_py()) for x in text], pa.float64())
+
+    return lambda text: score(F.coalesce(text.cast("string"), F.lit("")))
+
+
 def toxicity(docs: DataFrame, labels: DataFrame, most_per_class: int = MOST_PER_CLASS) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` for every
     document. Only the text enters the score.
@@ -154,16 +167,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, most_per_class: int = MOST_PER_
     class every text gets that class's share; without labels, 0. Rows without a
     ``doc_id`` are left out.
     """
-    model = docs.sparkSession.sparkContext.broadcast(train(docs, labels, most_per_class))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = word_scores(model.value)
-        for batch in batches:
-            found = [scores.score(x.as_py()) for x in batch["text"]]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array(found, pa.float64())})
-
-    corpus = texts(docs).select("doc_id", F.col("text").cast("string").alias("text"))
-    return corpus.mapInArrow(score, "doc_id bigint, score double").select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
-        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    score = scorer(docs, labels, most_per_class)
+    return texts(docs).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score(F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int")
     )
