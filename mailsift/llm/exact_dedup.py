@@ -13,20 +13,18 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from mailsift.llm.marks import Marks
 from mailsift.llm.tables import saved, texts
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 PREFIX_BYTES = 64
-#: Marks in the bitmap of repeated groups; at 2**25 the bitmap takes 4 MB.
-MARKS = 1 << 25
-#: Marks in one row of ``bitmap_construct_agg``.
-ROW_MARKS = 32768
 
 
 def normalised(text: bytes) -> bytes:
@@ -39,9 +37,9 @@ def without_white_space(text: pa.Array) -> pa.Array:
     return pa.array([normalised(x.as_py()) for x in text], pa.binary())
 
 
-def mark_of(text: bytes) -> int:
-    """The bitmap position of a normalised text's (length, prefix) group."""
-    return xxhash.xxh64_intdigest(text[:PREFIX_BYTES], len(text)) % MARKS
+def group_key(text: bytes) -> int:
+    """A normalised text's length and prefix as one signed 64-bit key."""
+    return xxhash.xxh64_intdigest(text[:PREFIX_BYTES], len(text)) - (1 << 63)
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -55,31 +53,17 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = [mark_of(normalised(x.as_py())) for x in batch["text"]]
-            yield pa.record_batch({"mark": pa.array(marks, pa.int64())})
+            keys = [group_key(normalised(x.as_py())) for x in batch["text"]]
+            yield pa.record_batch({"key": pa.array(keys, pa.int64())})
 
     corpus = texts(docs)
-    repeated = (
-        corpus.select("text").mapInArrow(measure, "mark bigint")
-        .groupBy("mark").count().where("count > 1")
-        .groupBy((F.col("mark") / ROW_MARKS).cast("int").alias("row"))
-        .agg(F.bitmap_construct_agg(F.col("mark") % ROW_MARKS).alias("bits"))
-    )
-    bitmap = bytearray(MARKS // 8)
-    for row in repeated.toLocalIterator():  # at most MARKS / ROW_MARKS rows of 4 kB
-        at = row["row"] * ROW_MARKS // 8
-        bitmap[at : at + ROW_MARKS // 8] = row["bits"]
-    marked = docs.sparkSession.sparkContext.broadcast(bytes(bitmap))
+    repeated = Marks(corpus.select("text").mapInArrow(measure, "key bigint").groupBy("key").count().where("count > 1"), "key")
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = marked.value
         for batch in batches:
-            digests = []
-            for x in batch["text"]:
-                text = normalised(x.as_py())
-                mark = mark_of(text)
-                shared = bits[mark >> 3] >> (mark & 7) & 1
-                digests.append(hashlib.sha256(text).digest() if shared else None)
+            own = [normalised(x.as_py()) for x in batch["text"]]
+            shared = repeated.has(np.array([group_key(text) for text in own], dtype=np.int64))
+            digests = [hashlib.sha256(text).digest() if s else None for text, s in zip(own, shared)]
             yield pa.record_batch(
                 {"doc_id": batch["doc_id"], "points": batch["points"], "digest": pa.array(digests, pa.binary())}
             )

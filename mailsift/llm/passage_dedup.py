@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.repeats import Parse, U, covered, in_order, mixed, repeated_windows, rolled
+from mailsift.llm.repeats import Parse, U, covered, in_order, mixed, repeated_windows, rolled, with_ranges
 from mailsift.llm.tables import texts
 
 #: Bytes in a window that counts as a long repeat.
@@ -63,6 +63,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 "n_spans": pa.array(spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
     ranges = repeated_windows(marked, PARSE, elsewhere=True)
-    return marked.join(ranges, ["doc_id", "mark"], "left").select("doc_id", "text", "starts", "stops").mapInArrow(
+    return with_ranges(marked, ranges).select("doc_id", "text", "starts", "stops").mapInArrow(
         keep, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.llm.marks import Marks
 from mailsift.llm.tables import saved
 
 U = np.uint64
@@ -141,24 +142,44 @@ def repeated_windows(docs: DataFrame, parse: Parse, elsewhere: bool) -> DataFram
             "doc_id", "mark", "anchor", "content", "start", "stop", repeats.alias("repeats"), (F.col("first") == place).alias("stands")
         )
 
+    def several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch["anchor"]
+            rows = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
+            keep = shared.has(own.flatten().to_numpy())
+            columns = {name: batch[name].take(pa.array(rows[keep])) for name in ("doc_id", "mark")}
+            parts = {name: batch[name].flatten().filter(pa.array(keep)) for name in ("anchor", "content", "start", "stop")}
+            yield pa.record_batch(columns | parts)
+
     lists = saved(docs.mapInArrow(
         cut, "doc_id bigint, mark bigint, anchor array<bigint>, content array<bigint>, start array<int>, stop array<int>"
     ))
-    every = lists.select("doc_id", "mark", F.inline(F.arrays_zip("anchor", "content", "start", "stop")))
-    found = saved(judged(every.join(_shared(every), "anchor", "left_semi")))
+    row = "doc_id bigint, mark bigint, anchor bigint, content bigint, start int, stop int"
+    shared = Marks(_shared(lists.select(F.explode("anchor").alias("anchor"))), "anchor")
+    found = saved(judged(lists.mapInArrow(several, row)))
     stand = found.where("stands")
-    open_blocks = stand.join(_shared(stand), "anchor", "left_semi").groupBy("doc_id", "mark").agg(
+    open_blocks = saved(stand.join(_shared(stand), "anchor", "left_semi").groupBy("doc_id", "mark").agg(
         F.collect_list(F.struct("anchor", "start", "stop")).alias("open")
-    )
-    windows = saved(docs.join(open_blocks, ["doc_id", "mark"]).mapInArrow(
-        compare, "doc_id bigint, mark bigint, anchor bigint, content bigint, start int, stop int"
     ))
+    is_open = Marks(open_blocks, "doc_id").column()
+    windows = saved(docs.where(is_open("doc_id")).join(open_blocks, ["doc_id", "mark"]).mapInArrow(compare, row))
     ranges = found.where("repeats").unionByName(judged(windows).where("repeats"))
     return ranges.groupBy("doc_id", "mark").agg(
         F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")
     )
 
 
+def with_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Documents with the ``starts`` and ``stops`` found for them, null where there
+    are none. Only texts that have some are shuffled."""
+    ranges = saved(ranges)
+    has_some = Marks(ranges, "doc_id").column()
+    none = F.lit(None).cast("array<int>")
+    return docs.where(has_some("doc_id")).join(ranges, ["doc_id", "mark"], "left").unionByName(
+        docs.where(~has_some("doc_id")).withColumns({"starts": none, "stops": none})
+    )
+
+
 def covered(length: int, row: dict, window: int) -> np.ndarray:
     """Which of a text's symbols lie in a repeated window."""
     edges = np.zeros(length + 1, dtype=np.int64)

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.repeats import Parse, U, covered, mixed, paired, repeated_windows
+from mailsift.llm.repeats import Parse, U, covered, mixed, paired, repeated_windows, with_ranges
 from mailsift.llm.tables import texts
 
 #: Words in a window that counts as a long repeat.
@@ -85,6 +85,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                                    "n_removed": pa.array(removed, pa.int64()), "text": pa.array(kept, pa.binary()).cast(pa.string())})
 
     ranges = repeated_windows(marked, PARSE, elsewhere=False)
-    return marked.join(ranges, ["doc_id", "mark"], "left").select("doc_id", "text", "starts", "stops").mapInArrow(
+    return with_ranges(marked, ranges).select("doc_id", "text", "starts", "stops").mapInArrow(
         keep, "doc_id bigint, n_words bigint, n_removed bigint, text string"
     )
