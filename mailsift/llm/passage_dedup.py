@@ -20,7 +20,7 @@ from mailsift.llm.tables import texts
 #: Bytes in a window that counts as a long repeat.
 WINDOW = 400
 #: Bytes that name a place, and bytes that must be equal from an anchor on.
-NAME, ALIKE = 16, 128
+NAME, ALIKE = 16, 256
 BYTES = mixed(np.arange(1, 257, dtype=U))
 
 

@@ -131,8 +131,8 @@ def repeated_windows(docs: DataFrame, parse: Parse, elsewhere: bool) -> DataFram
                     "anchor": pa.array(anchors, pa.int64()), "content": pa.array(windows[starts].view(np.int64)),
                     "start": pa.array(starts, pa.int32()), "stop": pa.array(starts + 1, pa.int32())})
 
-    repeats = F.col("n") > 1 if elsewhere else F.col("first.doc_id") < F.col("doc_id")
-    place = F.struct("doc_id", "mark", "start") if elsewhere else F.struct("doc_id")
+    repeats = F.col("n") > 1 if elsewhere else F.col("first") < F.col("doc_id")
+    place = F.xxhash64("doc_id", "mark", "start") if elsewhere else F.col("doc_id")
 
     def judged(rows: DataFrame) -> DataFrame:
         """Rows with ``repeats``, and ``stands``: whether the row stands for its
@@ -162,7 +162,7 @@ def repeated_windows(docs: DataFrame, parse: Parse, elsewhere: bool) -> DataFram
         F.collect_list(F.struct("anchor", "start", "stop")).alias("open")
     ))
     is_open = Marks(open_blocks, "doc_id").column()
-    windows = saved(docs.where(is_open("doc_id")).join(open_blocks, ["doc_id", "mark"]).mapInArrow(compare, row))
+    windows = docs.where(is_open("doc_id")).join(open_blocks, ["doc_id", "mark"]).mapInArrow(compare, row)
     ranges = found.where("repeats").unionByName(judged(windows).where("repeats"))
     return ranges.groupBy("doc_id", "mark").agg(
         F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")
