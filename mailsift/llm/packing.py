@@ -101,7 +101,7 @@ def pack(docs: DataFrame, tokenizer: bytes, capacity: int = 2048, end_id: int =
         words = word_ids(tokenizer)
         end = np.array([end_id], dtype=kind).tobytes()
         for batch in batches:
-            ids = [words.encode(x.as_py()) + end for x in batch["text"]]
+            ids = [ids + end for ids in words.encode(batch["text"].to_pylist())]
             yield pa.record_batch(
                 {"doc_id": batch["doc_id"], "part": batch["part"], "ids": pa.array(ids, pa.binary())}
             )

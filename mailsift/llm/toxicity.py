@@ -144,7 +144,8 @@ def train(docs: DataFrame, labels: DataFrame, most_per_class: int = MOST_PER_CLA
         yield pa.record_batch({"model": pa.array([model.tobytes()], pa.binary())})
 
     few = F.broadcast(chosen[0].union(chosen[1]))  # at most 2 * most_per_class ids
-    return texts(docs).join(few, "doc_id").repartition(1).mapInArrow(fit_all, "model binary").first()["model"]
+    made = texts(docs).join(few, "doc_id").repartition(1).mapInArrow(fit_all, "model binary").first()
+    return made["model"] if made else fit([]).tobytes()
 
 
 def scorer(docs: DataFrame, labels: DataFrame, most_per_class: int = MOST_PER_CLASS) -> Callable[[Column], Column]:

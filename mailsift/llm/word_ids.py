@@ -9,7 +9,7 @@ whole texts.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +18,8 @@ import numpy as np
 MOST_WORDS = 1_000_000
 #: Words that are joined for one call of the tokenizer.
 CHUNK = 20_000
+#: Texts whose words are learned at a time.
+TOGETHER = 64
 
 
 def load(tokenizer: bytes):
@@ -66,10 +68,14 @@ class WordIds(dict):
             new = list(words)
         self.update(zip(new, encode_words(self.tokenizer, new)))
 
-    def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        self.learn(set(words))
-        return b"".join(map(self.__getitem__, words))
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The packed ids of each text. New words of many texts go to the
+        tokenizer together."""
+        for at in range(0, len(texts), TOGETHER):
+            lists = [text.split() for text in texts[at : at + TOGETHER]]
+            self.learn(set().union(*lists))
+            for words in lists:
+                yield b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
