@@ -76,7 +76,7 @@ def nb_model_frame_from_sums(spark: SparkSession, sums: DataFrame, classes: list
             "cls",
             lambda c: F.struct(
                 c["label"].alias("label"),
-                F.ln(c["n_rows"] / F.col("n_all")).alias("log_prior"),
+                F.ln(F.try_divide(c["n_rows"], F.col("n_all"))).alias("log_prior"),
                 c["log_prob"].alias("log_prob"),
             ),
         ).alias("classes"),
@@ -90,8 +90,10 @@ def nb_scores(model: Column, indices: Column, values: Column) -> Column:
 
 
 def argmax_label(labels: Column, scores: Column) -> Column:
-    """Label of the highest score; exact ties go to the first class."""
-    return F.get(labels, F.array_position(scores, F.array_max(scores)).cast("int") - 1)
+    """Label of the highest score; exact ties, and models that have seen no
+    examples, go to the first class."""
+    best = F.array_position(scores, F.array_max(scores)).cast("int") - 1
+    return F.get(labels, F.coalesce(best, F.lit(0)))
 
 
 # --- Linear SVM --------------------------------------------------------------

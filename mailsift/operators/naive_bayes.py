@@ -76,7 +76,7 @@ def parameters_from_sums(spark: SparkSession, sums: DataFrame, classes: list[str
         "label", "feature", "total",
         n_docs.cast("bigint").alias("n_docs"),
         F.ln((F.col("total") + F.lit(a)) / (class_total + F.lit(num_features * a))).alias("log_prob"),
-        F.ln(n_docs / n_all).alias("log_prior"),
+        F.ln(F.try_divide(n_docs, n_all)).alias("log_prior"),
     ).filter(~is_count).select(
         "label", F.col("feature").cast("int").alias("feature"), "total", "n_docs", "log_prob", "log_prior")
 
@@ -160,7 +160,7 @@ def score_holdouts(rows: DataFrame, state: DataFrame, classes: list[str], num_fe
         "batch", "label", "feature", F.ln((F.col("value") + F.lit(a)) / (F.col("s") + F.lit(num_features * a))).alias("lp"))
     counts = state.filter(F.col("feature") == DOC_COUNT).select("batch", "label", F.col("value").alias("n"))
     priors = counts.withColumn("n_all", F.sum("n").over(Window.partitionBy("batch"))).select(
-        "batch", "label", F.ln(F.col("n") / F.col("n_all")).alias("prior"))
+        "batch", "label", F.ln(F.try_divide("n", "n_all")).alias("prior"))
     held = rows.filter(F.col("is_holdout")).select("batch", "record_id", F.col("label").alias("truth"), "indices", "values")
     terms = held.select("batch", "record_id", F.inline_outer(F.arrays_zip(F.col("indices").alias("feature"),
                                                                            F.col("values").alias("x")))) \

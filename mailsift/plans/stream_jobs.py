@@ -7,6 +7,7 @@ under the session's checkpoint folder, one fresh folder per run.
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +54,7 @@ def _training(spark: SparkSession, data_dir: str, learner: Learner, name: str, r
               fail_after_lines: int | None = None) -> StreamTraining:
     root = root or scratch_path(spark, f"{name}-stream")
     return StreamTraining(learner, default_featurizer(spark, data_dir), ModelStore.at(spark, f"{root}/store"),
-                          name, f"{root}/metrics", fail_after_lines=fail_after_lines)
+                          name, f"{root}/metrics", f"{root}/rejects", fail_after_lines=fail_after_lines)
 
 
 def _train_stream(spark: SparkSession, data_dir: str, learner: Learner, name: str) -> StreamTraining:
@@ -100,8 +101,9 @@ def resume_training_after_restart(spark: SparkSession, data_dir: str, stop_after
     first = _training(spark, data_dir, NaiveBayesLearner(), "mail_nb_resume", root, fail_after_lines=stop_after_lines)
     try:
         first.run(lines, checkpoint)
-    except Exception:
-        pass  # the drill stops the query; the restart below resumes it
+    except StreamingQueryException as stop:
+        if "stopped after" not in str(stop):  # only the planned stop is expected here
+            raise
     second = _training(spark, data_dir, NaiveBayesLearner(), "mail_nb_resume", root)
     second.run(_lines(spark, data_dir, "train"), checkpoint)
     return final_nb_parameters(spark, second.store, "mail_nb_resume")

@@ -8,8 +8,9 @@ works the same on tables and streams.
 
 Rules:
 
-* A line is valid when it parses as an object whose values are all objects.
-  Anything else (empty, truncated, an array, a string value) is a bad line.
+* A line is valid when it is one JSON object whose values are all objects.
+  Anything else (empty, truncated, single-quoted, an array, a string value, or
+  text after the object) is a bad line.
 * A repeated key keeps the place of its first occurrence and the value of
   its last, at both levels, as JSON object semantics give.
 * Field values are strings as decoded text, JSON null as null, numbers and
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from mailsift.sources.records import encode_label
 
 ENVELOPE_TYPE = "map<string,map<string,string>>"
+STRICT = {"allowSingleQuotes": "false"}
 RECORD_WIDTH = 3
 
 
@@ -53,7 +55,12 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     fields>>`` (null for a bad line)."""
     # The parsed map is its own column: it is used several times below, and
     # a column keeps Spark from parsing the JSON once per use.
-    lines = lines.withColumn("_parsed", F.from_json(F.col(value_col), ENVELOPE_TYPE))
+    lines = lines.withColumn("_parsed", F.from_json(F.concat(F.lit("["), value_col, F.lit("]")), f"array<{ENVELOPE_TYPE}>", STRICT))
+    # The parser stops at the end of the first value and ignores what follows.
+    # What could close the brackets around the line early can't also fit braces.
+    braced = F.from_json(F.concat(F.lit('{"v":'), value_col, F.lit("}")), "v map<string,string>", STRICT)
+    whole = (F.size("_parsed") == 1) & braced["v"].isNotNull()
+    lines = lines.withColumn("_parsed", F.when(whole, F.get("_parsed", F.lit(0))))
     parsed = F.col("_parsed")
     records = F.transform(
         _last_value_per_key(parsed),

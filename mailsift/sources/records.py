@@ -25,9 +25,9 @@ def encode_label(label_raw: Column) -> Column:
 
 
 def dedupe_records(records: DataFrame) -> DataFrame:
-    """One row per ``record_id``. Copies are identical, so any copy will do;
-    the shuffle is on ``record_id`` with map-side de-duplication first."""
-    return records.dropDuplicates(["record_id"])
+    """One row per ``record_id``. Copies are identical in all columns, so equal
+    rows are merged: this needs no sort, and filters still reach the scan."""
+    return records.distinct()
 
 
 def label_mapping(records: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ never duplicates or loses rows:
   dynamic partition overwrite (a replayed batch rewrites its own partition);
 * training keeps its state in the model store: each line is one training
   batch, its line id is recorded as the version's ``last_batch_id``, and
-  lines at or below the newest complete version's ``last_batch_id`` are
-  skipped, so a restart resumes where the store stands;
-* the keyed merge rewrites only the hash buckets a batch touches.
+  lines that a complete version records are skipped. A restart resumes where
+  the store stands, and a line that arrives late is still applied;
+* the keyed merge appends each batch and picks the newest row when read.
 """
 
 from __future__ import annotations
@@ -117,6 +117,7 @@ class StreamTraining:
     store: ModelStore
     model_name: str
     metrics_path: str
+    rejects_path: str  # bad lines and records
     seed: int = 0
     fail_after_lines: int | None = None  # stop abruptly after this many applied lines (restart drills)
 
@@ -124,16 +125,19 @@ class StreamTraining:
         """Apply every line of the micro-batch not yet in the store, in line
         order; each line is one training batch."""
         spark = batch.sparkSession
+        write_partition(ingest_rejects(batch), self.rejects_path, batch_id)
         feats = examples_of_lines(batch, self.featurizer)
         split = mark_holdout(feats, "record_id", "line_id", 0.2, self.seed).cache()
         try:
             sizes = split.groupBy("line_id").agg(
                 F.count(F.when(~F.col("is_holdout"), 1)).alias("n_train"),
-                F.count(F.when(F.col("is_holdout"), 1)).alias("n_holdout")).orderBy("line_id")
+                F.count(F.when(F.col("is_holdout"), 1)).alias("n_holdout"))
             prev = self.store.latest_copy(self.model_name)
-            done = int(prev.last_batch_id) if prev is not None else None
-            # Line sizes stream to the Spark driver in line order, one run at a time.
-            pending = (r for r in sizes.toLocalIterator() if done is None or int(r.line_id) > done)
+            applied = self.store.versions().filter((F.col("model_name") == self.model_name) & F.col("complete")).select(
+                F.col("last_batch_id").alias("line_id"))
+            # Read before any line is applied; line sizes then stream to the
+            # Spark driver in line order, one run at a time.
+            pending = sizes.join(applied, "line_id", "left_anti").orderBy("line_id").checkpoint().toLocalIterator()
             counts: dict[int, tuple[int, int]] = {}
             metric = self.learner.metric
 
@@ -149,9 +153,8 @@ class StreamTraining:
 
             for chunk in itertools.batched(pending, self.fail_after_lines or LINES_PER_RUN):
                 counts = {int(r.line_id): (int(r.n_train), int(r.n_holdout)) for r in chunk}
-                first, last = int(chunk[0].line_id), int(chunk[-1].line_id)
-                rows = split.withColumnRenamed("line_id", "batch").filter(
-                    (F.col("batch") >= F.lit(first)) & (F.col("batch") <= F.lit(last)))
+                own = local_rows(spark, [(line,) for line in counts], "batch bigint")
+                rows = split.withColumnRenamed("line_id", "batch").join(F.broadcast(own), "batch", "left_semi")
                 base = int(prev.version) if prev is not None else 0
                 plan = [(int(r.line_id), int(r.n_train), int(r.n_holdout), base + i + 1) for i, r in enumerate(chunk)]
                 saved, _ = self.learner.run_many(self.store, self.model_name, prev, rows, plan, write)
@@ -241,35 +244,28 @@ class Landing:
 class KeyedMerge:
     """Upsert records into a table keyed by ``record_id``.
 
-    The table is hash-partitioned into ``buckets`` folders by record id. A
-    micro-batch is reduced to its latest row per id, and only the buckets it
-    touches are rebuilt: their stored rows minus the ids being replaced, plus
-    the new rows. The rebuilt rows are checkpointed before they overwrite
-    their buckets, so the write never reads the files it replaces; a replay
-    produces the same buckets again.
+    Each micro-batch is appended under its own id, so the work follows the new
+    rows and a replay replaces exactly what it wrote before. Readers see the
+    newest row of every id: the latest ``received_at``, then the latest batch.
+    ``compact`` writes that view to a new table; stored rows are never deleted.
     """
 
     target_path: str
-    buckets: int = 64
-
-    def bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("record_id"), F.lit(self.buckets)).cast("int")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Copies of a record are identical, so any one will do; the map-side
-        # de-duplication keeps a heavily repeated id from landing in one task.
-        latest = batch.dropDuplicates(["record_id"]).withColumn("bucket", self.bucket())
-        touched = latest.select("bucket").distinct()
-        stored = read_or_empty(spark, self.target_path, RECORDS_SCHEMA + ", bucket int")
-        kept = stored.join(F.broadcast(touched), "bucket", "left_semi").join(
-            latest.select("record_id"), "record_id", "left_anti")
-        merged = kept.unionByName(latest.select(*stored.columns)).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.target_path))
+        write_partition(batch.distinct(), self.target_path, batch_id)
 
     def run(self, records: DataFrame, checkpoint: str) -> None:
         run_to_end(records, self.handle, checkpoint)
 
     def results(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, self.target_path, RECORDS_SCHEMA + ", bucket int").drop("bucket")
+        stored = read_or_empty(spark, self.target_path, RECORDS_SCHEMA + ", epoch bigint")
+        newest = stored.groupBy("record_id").agg(F.max(F.struct("received_at", "epoch")).alias("newest"))
+        current = stored.join(newest, "record_id").filter(
+            F.col("newest").eqNullSafe(F.struct("received_at", "epoch")))
+        return current.drop("newest", "epoch").distinct()
+
+    def compact(self, spark: SparkSession, new_path: str) -> KeyedMerge:
+        """The current rows as a new table that further batches can go to."""
+        self.results(spark).withColumn("epoch", F.lit(-1).cast("bigint")).write.partitionBy("epoch").parquet(new_path)
+        return KeyedMerge(new_path)

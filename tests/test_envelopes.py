@@ -106,3 +106,12 @@ def test_bind_can_fail_on_invalid_records(spark):
     assert E.bind_records(decoded).count() == 0
     with pytest.raises(Exception, match="three non-null fields"):
         E.bind_records(decoded, on_invalid="fail").collect()
+
+
+# Made-up lines that only a lenient parser takes for one JSON object.
+@pytest.mark.parametrize("value", [
+    '{"0": {"s": "a", "m": "b", "l": "ham"}} tail', '{"0": {"s": "a"}}{"1": {"s": "b"}}', '{"0": {"s": "a"}},{"1": {"s": "b"}}',
+    "{'0': {'s': 'a'}}", '{"0": {"s": "a"}}]', '{"0": {"s": "a"}}}', '{}],[{}', '[{"0": {"s": "a"}}]', "", " ", "null"])
+def test_only_one_whole_json_object_is_a_line(spark, value):
+    lines = lines_frame(spark, [value, '{"0": {"s": "a", "m": "b", "l": "ham"}}', " {} "])
+    assert [r.valid_line for r in E.parse_lines(lines).orderBy("line_id").collect()] == [False, True, True]

@@ -35,8 +35,8 @@ def test_each_input_is_featurised_once(spark, sf001, job, expected):
 
 def test_channel_filter_and_pruning_reach_the_scan(spark, sf001):
     plan = physical_plan(fitting.spam_quality_slice(spark, sf001))
-    assert "PushedFilters: [IsNotNull(channel), EqualTo(channel,train)]" in plan
-    assert "PushedFilters: [IsNotNull(channel), EqualTo(channel,test)]" in plan
+    assert re.search(r"PushedFilters: \[[^\n]*EqualTo\(channel,train\)", plan)
+    assert re.search(r"PushedFilters: \[[^\n]*EqualTo\(channel,test\)", plan)
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
     assert schemas and all("subject" not in s and "received_at" not in s for s in schemas)
 

@@ -1,5 +1,8 @@
 """Streaming jobs: equal to their table counterparts, and safe to replay."""
 
+import json
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +11,8 @@ from mailsift.operators.split import mark_holdout
 from mailsift.plans import ingest_jobs, stream_jobs, text_jobs
 from mailsift.plans.common import default_featurizer
 from mailsift.session import scratch_path
-from mailsift.streaming.jobs import KeyedMerge, examples_of_lines, line_stream, record_stream, start_stream
+from mailsift.streaming.jobs import (LINES_SCHEMA, RECORDS_SCHEMA, KeyedMerge, examples_of_lines, line_stream,
+                                     record_stream, start_stream)
 
 
 def rows(df, *cols):
@@ -23,12 +27,44 @@ def test_landing_equals_bound_records(spark, sf001):
 def test_merge_equals_dedupe_and_replays_cleanly(spark, sf001):
     cols = ("record_id", "channel", "received_at", "subject", "message", "label_raw")
     target = scratch_path(spark, "merge-test")
-    merge = KeyedMerge(target, buckets=8)
+    merge = KeyedMerge(target)
     for run in range(2):  # the second run replays the whole stream onto the same table
         merge.run(record_stream(spark, sf001, file_glob="mail_records.parquet"), scratch_path(spark, "ckpt"))
         assert rows(merge.results(spark), *cols) == rows(text_jobs.dedupe_records(spark, sf001), *cols)
 
 
+def test_merge_survives_an_interrupted_write_and_compaction(spark):
+    # made-up records: a re-delivery, and a newer row for an id
+    batch = lambda *found: spark.createDataFrame(
+        [(i, "train", datetime(2026, 1, day), "s", text, "ham") for i, day, text in found], RECORDS_SCHEMA)
+    merge = KeyedMerge(scratch_path(spark, "merge-crash"))
+    merge.handle(batch((1, 1, "old"), (2, 1, "two"), (2, 1, "two")), 0)
+    merge.handle(batch((1, 2, "new")), 1)  # written, but the stream stopped before it noted so
+    merge.handle(batch((1, 2, "new"), (3, 1, "three")), 1)
+    want = [(1, "new"), (2, "two"), (3, "three")]
+    assert rows(merge.results(spark), "record_id", "message") == want
+    compacted = merge.compact(spark, scratch_path(spark, "merge-compact"))
+    compacted.handle(batch((3, 3, "newer")), 0)
+    assert rows(compacted.results(spark), "record_id", "message") == want[:2] + [(3, "newer")]
+
+
+def test_late_and_single_record_lines_are_trained_on(spark, sf001):
+    # made-up lines; line 1 holds a single record, line 2 arrives after line 4
+    mail = lambda n, label: json.dumps({str(i): {"s": "x", "m": f"word{i} offer", "l": label} for i in range(n)})
+    lines = {1: mail(1, "spam"), 2: mail(6, "ham"), 3: "not json", 4: mail(5, "spam")}
+    folder = scratch_path(spark, "late-lines")
+    job = stream_jobs._training(spark, sf001, stream_jobs.NaiveBayesLearner(), "nb_late")
+    checkpoint = scratch_path(spark, "late-checkpoint")
+    for part in ([1, 3, 4], [2]):
+        spark.createDataFrame([(i, "train", None, lines[i]) for i in part], LINES_SCHEMA).coalesce(1).write.mode(
+            "append").parquet(folder)
+        job.run(line_stream(spark, folder), checkpoint)
+    assert [r[0] for r in rows(job.results(spark), "line_id")] == [1, 2, 4]
+    assert job.store.require("nb_late").version == 3
+    rejects = spark.read.parquet(job.rejects_path)
+    assert rows(rejects, "line_id", "reason", "raw") == [(3, "bad_line", "not json")]
+
+
 @pytest.fixture(scope="module")
 def nb_stream(spark, sf001):
     return stream_jobs._train_stream(spark, sf001, stream_jobs.NaiveBayesLearner(), "nb_stream_test")
