@@ -76,9 +76,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         (-F.max(F.struct("points", (-F.col("doc_id")).alias("id")))["id"]).alias("keep_id"),
     )
-    return digests.join(groups, "digest", "left").select(
-        "doc_id",
-        F.coalesce("keep_id", "doc_id").alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
-        (F.coalesce("keep_id", "doc_id") == F.col("doc_id")).alias("kept"),
+    alone = digests.where("digest IS NULL").select(
+        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), F.lit(True).alias("kept")
     )
+    return alone.union(digests.join(groups, "digest").select(
+        "doc_id", "keep_id", "group_size", (F.col("keep_id") == F.col("doc_id")).alias("kept")
+    ))
