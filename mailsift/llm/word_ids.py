@@ -8,6 +8,7 @@ whole texts.
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -81,4 +82,6 @@ class WordIds(dict):
 @lru_cache(maxsize=1)
 def word_ids(tokenizer: bytes) -> WordIds:
     """One table per process, so that later tasks find earlier tasks' words."""
-    return WordIds(load(tokenizer))
+    words = WordIds(load(tokenizer))
+    gc.freeze()  # else every collection of garbage walks through the whole table
+    return words
