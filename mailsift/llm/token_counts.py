@@ -18,6 +18,7 @@ any grouping, so chunks are counted in parallel and composed in order.
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 from collections.abc import Iterable, Iterator
@@ -204,7 +205,9 @@ def composed(words: SpacedWords, a: ChunkMap, b: ChunkMap) -> ChunkMap:
 @lru_cache(maxsize=1)
 def spaced_words(tokenizer: bytes) -> SpacedWords:
     """One table per process, so that later tasks find earlier tasks' words."""
-    return SpacedWords(tokenizer)
+    words = SpacedWords(tokenizer)
+    gc.freeze()  # else every collection of garbage walks through the whole table
+    return words
 
 
 def token_counts(docs: DataFrame, tokenizer: bytes, chunk: int = CHUNK) -> DataFrame:

@@ -11,6 +11,7 @@ passages that score highest.
 
 from __future__ import annotations
 
+import gc
 import re
 import zlib
 from collections.abc import Callable, Iterator
@@ -52,7 +53,7 @@ def fit(labelled: list[tuple[str, int]]) -> np.ndarray:
     numbers = numbers or {"": 0}
     labels = np.array([label for _, label in labelled], dtype=float)
     base = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
-    if labels.min(initial=1) == labels.max(initial=0):
+    if len(np.unique(labels)) < 2:
         return np.r_[np.zeros(BUCKETS), base if len(labels) else -20.0].astype(np.float32)
 
     grams = [subwords(w) for w in numbers]
@@ -121,7 +122,9 @@ class WordScores(dict):
 
 @lru_cache(maxsize=1)
 def word_scores(model: bytes) -> WordScores:
-    return WordScores(model)
+    scores = WordScores(model)
+    gc.freeze()  # else every collection of garbage walks through the whole table
+    return scores
 
 
 def held_out(doc_id: Column) -> Column:
