@@ -33,7 +33,7 @@ def named(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(len(names)), names
 
 
-PARSE = Parse(byte_hashes, named, WINDOW, before=0, after=ALIKE)
+PARSE = Parse(byte_hashes, named, WINDOW, before=0, after=ALIKE, cells=(16, 1))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

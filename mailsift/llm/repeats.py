@@ -9,14 +9,15 @@ blocks than windows:
 1. blocks whose anchor, with its surroundings, occurs once hold no repeats;
 2. blocks that are equal as a whole repeat in all their windows;
 3. only where blocks share an anchor but differ, at the ends of repeats, are
-   windows compared one by one, and of equal blocks one takes part for all.
+   they cut into cells, at fixed distances from the anchor, and compared again,
+   down to single windows. Of equal blocks one takes part for all.
 
 All comparisons are equi-joins and partial aggregations on hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,8 @@ from mailsift.llm.tables import saved
 U = np.uint64
 #: Low bits of an anchor's value that hold its place.
 PLACE = U((1 << 24) - 1)
+#: The columns that describe a block.
+BLOCK = {"anchor": "bigint", "content": "bigint", "start": "int", "stop": "int", "place": "int"}
 
 
 class Parse(NamedTuple):
@@ -43,6 +46,8 @@ class Parse(NamedTuple):
     before: int
     #: ... and on at most so many from its place on; every so many places have a name.
     after: int
+    #: Windows in the cells that blocks are cut into, from the largest to one.
+    cells: tuple[int, ...] = (1,)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -75,9 +80,9 @@ def smaller(a: np.ndarray, b: np.ndarray, distance: int) -> np.ndarray:
     return np.minimum(a, b)
 
 
-def blocks(symbols: np.ndarray, parse: Parse) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(anchor, content, start, stop)`` of a sequence's blocks; ``start`` and
-    ``stop`` bound the windows' first symbols."""
+def blocks(symbols: np.ndarray, parse: Parse) -> tuple[np.ndarray, ...]:
+    """``(anchor, content, start, stop, place)`` of a sequence's blocks; ``start``
+    and ``stop`` bound the windows' first symbols, ``place`` is the anchor's."""
     windows = rolled(symbols, parse.window, in_order)
     places, names = parse.names(symbols)
     values = np.full(len(symbols), ~U(0))
@@ -89,8 +94,35 @@ def blocks(symbols: np.ndarray, parse: Parse) -> tuple[np.ndarray, np.ndarray, n
     first = start + parse.before
     place = first + ((least[start] & PLACE).astype(np.int64) - first & int(PLACE))
     around = rolled(symbols, parse.before + parse.after, in_order)[place - parse.before]
-    content = paired(paired(windows[start], windows[stop - 1]), (stop - start).astype(U))
-    return around, content, start, stop
+    return around, contents(windows, start, stop), start, stop, place
+
+
+def contents(windows: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Hashes of ranges of windows; the first and last window of a range overlap."""
+    return paired(paired(windows[start], windows[stop - 1]), (stop - start).astype(U))
+
+
+def cut_open(symbols: np.ndarray, parse: Parse, size: int, ranges: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Ranges of windows cut into cells of ``size``, described as by ``blocks``. A
+    cell's anchor adds the symbols that all its windows share, so cells without an
+    equal anchor hold no equal windows."""
+    first = (ranges["start"] - ranges["place"]) // size
+    number = (ranges["stop"] - 1 - ranges["place"]) // size - first + 1
+    source = np.repeat(np.arange(len(number)), number)
+    cell = first[source] + np.arange(len(source)) - np.repeat(np.cumsum(number) - number, number)
+    place = ranges["place"][source]
+    begin = place + cell * size
+    start, stop = np.maximum(begin, ranges["start"][source]), np.minimum(begin + size, ranges["stop"][source])
+    windows = rolled(symbols, parse.window, in_order)
+    common = windows if size == 1 else rolled(symbols, parse.window - size + 1, in_order)
+    anchor = paired(paired(ranges["anchor"].view(U)[source], common[begin + size - 1]), cell.view(U))
+    return anchor, contents(windows, start, stop), start, stop, place
+
+
+def columns(block: Iterable[np.ndarray]) -> dict[str, pa.Array]:
+    """What ``blocks`` returns as Arrow columns."""
+    return {name: pa.array(part.view(np.int64)).cast(pa.int64() if kind == "bigint" else pa.int32())
+            for (name, kind), part in zip(BLOCK.items(), block)}
 
 
 def _shared(rows: DataFrame) -> DataFrame:
@@ -112,24 +144,22 @@ def repeated_windows(docs: DataFrame, parse: Parse, elsewhere: bool) -> DataFram
                     found.append(blocks(symbols, parse))
                     rows.append(row)
             if rows:
-                ends = np.cumsum([0, *(len(f[0]) for f in found)])
-                lists = {name: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(part).view(np.int64)))
-                         for name, part in zip(("anchor", "content", "start", "stop"), zip(*found))}
+                ends = pa.array(np.cumsum([0, *(len(f[0]) for f in found)]), pa.int32())
+                lists = {name: pa.ListArray.from_arrays(ends, column) for name, column in columns(map(np.concatenate, zip(*found))).items()}
                 own = batch.select(["doc_id", "mark"]).take(pa.array(rows))
-                yield pa.record_batch({"doc_id": own["doc_id"], "mark": own["mark"], **{
-                    name: x.cast(pa.list_(pa.int32())) if name in ("start", "stop") else x for name, x in lists.items()}})
+                yield pa.record_batch({"doc_id": own["doc_id"], "mark": own["mark"]} | lists)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                windows = rolled(parse.symbols(row["text"]), parse.window, in_order)
-                open_blocks = row["open"]
-                starts = np.concatenate([np.arange(b["start"], b["stop"]) for b in open_blocks])
-                anchors = np.repeat([b["anchor"] for b in open_blocks], [b["stop"] - b["start"] for b in open_blocks])
-                yield pa.record_batch({
-                    "doc_id": pa.array(np.full(len(starts), row["doc_id"])), "mark": pa.array(np.full(len(starts), row["mark"])),
-                    "anchor": pa.array(anchors, pa.int64()), "content": pa.array(windows[starts].view(np.int64)),
-                    "start": pa.array(starts, pa.int32()), "stop": pa.array(starts + 1, pa.int32())})
+    def compare(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(len(batch)):
+                    parts = batch["open"][row].values
+                    ranges = {name: parts.field(name).to_numpy().astype(np.int64) for name in ("anchor", "start", "stop", "place")}
+                    cells = columns(cut_open(parse.symbols(batch["text"][row].as_py()), parse, size, ranges))
+                    own = {name: pa.array(np.full(len(cells["start"]), batch[name][row].as_py())) for name in ("doc_id", "mark")}
+                    yield pa.record_batch(own | cells)
+
+        return compared
 
     repeats = F.col("n") > 1 if elsewhere else F.col("first") < F.col("doc_id")
     place = F.xxhash64("doc_id", "mark", "start") if elsewhere else F.col("doc_id")
@@ -139,31 +169,35 @@ def repeated_windows(docs: DataFrame, parse: Parse, elsewhere: bool) -> DataFram
         equals. All of them repeat but those in the first place."""
         equal = rows.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(place).alias("first"))
         return rows.join(equal, ["anchor", "content"]).select(
-            "doc_id", "mark", "anchor", "content", "start", "stop", repeats.alias("repeats"), (F.col("first") == place).alias("stands")
+            "doc_id", "mark", "anchor", "content", "start", "stop", "place", repeats.alias("repeats"), (F.col("first") == place).alias("stands")
         )
 
     def several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = batch["anchor"]
-            rows = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
-            keep = shared.has(own.flatten().to_numpy())
-            columns = {name: batch[name].take(pa.array(rows[keep])) for name in ("doc_id", "mark")}
-            parts = {name: batch[name].flatten().filter(pa.array(keep)) for name in ("anchor", "content", "start", "stop")}
-            yield pa.record_batch(columns | parts)
+            anchors = batch["anchor"]
+            rows = np.repeat(np.arange(len(anchors)), anchors.value_lengths().to_numpy())
+            keep = shared.has(anchors.flatten().to_numpy())
+            own = {name: batch[name].take(pa.array(rows[keep])) for name in ("doc_id", "mark")}
+            yield pa.record_batch(own | {name: batch[name].flatten().filter(pa.array(keep)) for name in BLOCK})
 
+    row = "doc_id bigint, mark bigint, " + ", ".join(f"{name} {kind}" for name, kind in BLOCK.items())
     lists = saved(docs.mapInArrow(
-        cut, "doc_id bigint, mark bigint, anchor array<bigint>, content array<bigint>, start array<int>, stop array<int>"
+        cut, "doc_id bigint, mark bigint, " + ", ".join(f"{name} array<{kind}>" for name, kind in BLOCK.items())
     ))
-    row = "doc_id bigint, mark bigint, anchor bigint, content bigint, start int, stop int"
     shared = Marks(_shared(lists.select(F.explode("anchor").alias("anchor"))), "anchor")
     found = saved(judged(lists.mapInArrow(several, row)))
-    stand = found.where("stands")
-    open_blocks = saved(stand.join(_shared(stand), "anchor", "left_semi").groupBy("doc_id", "mark").agg(
-        F.collect_list(F.struct("anchor", "start", "stop")).alias("open")
-    ))
-    is_open = Marks(open_blocks, "doc_id").column()
-    windows = docs.where(is_open("doc_id")).join(open_blocks, ["doc_id", "mark"]).mapInArrow(compare, row)
-    ranges = found.where("repeats").unionByName(judged(windows).where("repeats"))
+    ranges = found.where("repeats")
+    for size in parse.cells:
+        stand = found.where("stands")
+        open_blocks = saved(stand.join(_shared(stand), "anchor", "left_semi").groupBy("doc_id", "mark").agg(
+            F.collect_list(F.struct("anchor", "start", "stop", "place")).alias("open")
+        ))
+        is_open = Marks(open_blocks, "doc_id").column()
+        cells = docs.where(is_open("doc_id")).join(open_blocks, ["doc_id", "mark"]).select("doc_id", "mark", "text", "open")
+        found = judged(cells.mapInArrow(compare(size), row))
+        if size > 1:
+            found = saved(found)
+        ranges = ranges.unionByName(found.where("repeats"))
     return ranges.groupBy("doc_id", "mark").agg(
         F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")
     )
