@@ -31,8 +31,9 @@ from mailsift.llm.tables import saved
 U = np.uint64
 #: Low bits of an anchor's value that hold its place.
 PLACE = U((1 << 24) - 1)
-#: The columns that describe a block.
-BLOCK = {"anchor": "bigint", "content": "bigint", "start": "int", "stop": "int", "place": "int"}
+#: The columns that describe a block: ``size`` counts its windows, and ``ahead``
+#: is the way from its start to its anchor. Small numbers take little room.
+BLOCK = {"anchor": "bigint", "content": "bigint", "start": "int", "size": "int", "ahead": "int"}
 
 
 class Parse(NamedTuple):
@@ -81,8 +82,8 @@ def smaller(a: np.ndarray, b: np.ndarray, distance: int) -> np.ndarray:
 
 
 def blocks(symbols: np.ndarray, parse: Parse) -> tuple[np.ndarray, ...]:
-    """``(anchor, content, start, stop, place)`` of a sequence's blocks; ``start``
-    and ``stop`` bound the windows' first symbols, ``place`` is the anchor's."""
+    """The parts of ``BLOCK`` for a sequence's blocks; ``start`` is the first
+    symbol of the first window."""
     windows = rolled(symbols, parse.window, in_order)
     places, names = parse.names(symbols)
     values = np.full(len(symbols), ~U(0))
@@ -94,7 +95,7 @@ def blocks(symbols: np.ndarray, parse: Parse) -> tuple[np.ndarray, ...]:
     first = start + parse.before
     place = first + ((least[start] & PLACE).astype(np.int64) - first & int(PLACE))
     around = rolled(symbols, parse.before + parse.after, in_order)[place - parse.before]
-    return around, contents(windows, start, stop), start, stop, place
+    return around, contents(windows, start, stop), start, stop - start, place - start
 
 
 def contents(windows: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
@@ -106,17 +107,18 @@ def cut_open(symbols: np.ndarray, parse: Parse, size: int, ranges: dict[str, np.
     """Ranges of windows cut into cells of ``size``, described as by ``blocks``. A
     cell's anchor adds the symbols that all its windows share, so cells without an
     equal anchor hold no equal windows."""
-    first = (ranges["start"] - ranges["place"]) // size
-    number = (ranges["stop"] - 1 - ranges["place"]) // size - first + 1
+    first = -ranges["ahead"] // size
+    number = (ranges["size"] - 1 - ranges["ahead"]) // size - first + 1
     source = np.repeat(np.arange(len(number)), number)
     cell = first[source] + np.arange(len(source)) - np.repeat(np.cumsum(number) - number, number)
-    place = ranges["place"][source]
+    own = ranges["start"][source]
+    place = own + ranges["ahead"][source]
     begin = place + cell * size
-    start, stop = np.maximum(begin, ranges["start"][source]), np.minimum(begin + size, ranges["stop"][source])
+    start, stop = np.maximum(begin, own), np.minimum(begin + size, own + ranges["size"][source])
     windows = rolled(symbols, parse.window, in_order)
     common = windows if size == 1 else rolled(symbols, parse.window - size + 1, in_order)
     anchor = paired(paired(ranges["anchor"].view(U)[source], common[begin + size - 1]), cell.view(U))
-    return anchor, contents(windows, start, stop), start, stop, place
+    return anchor, contents(windows, start, stop), start, stop - start, place - start
 
 
 def columns(block: Iterable[np.ndarray]) -> dict[str, pa.Array]:
@@ -154,7 +156,7 @@ def repeated_windows(docs: DataFrame, parse: Parse, elsewhere: bool) -> DataFram
             for batch in batches:
                 for row in range(len(batch)):
                     parts = batch["open"][row].values
-                    ranges = {name: parts.field(name).to_numpy().astype(np.int64) for name in ("anchor", "start", "stop", "place")}
+                    ranges = {name: parts.field(name).to_numpy().astype(np.int64) for name in ("anchor", "start", "size", "ahead")}
                     cells = columns(cut_open(parse.symbols(batch["text"][row].as_py()), parse, size, ranges))
                     own = {name: pa.array(np.full(len(cells["start"]), batch[name][row].as_py())) for name in ("doc_id", "mark")}
                     yield pa.record_batch(own | cells)
@@ -169,7 +171,7 @@ def repeated_windows(docs: DataFrame, parse: Parse, elsewhere: bool) -> DataFram
         equals. All of them repeat but those in the first place."""
         equal = rows.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(place).alias("first"))
         return rows.join(equal, ["anchor", "content"]).select(
-            "doc_id", "mark", "anchor", "content", "start", "stop", "place", repeats.alias("repeats"), (F.col("first") == place).alias("stands")
+            "doc_id", "mark", *BLOCK, repeats.alias("repeats"), (F.col("first") == place).alias("stands")
         )
 
     def several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +192,7 @@ def repeated_windows(docs: DataFrame, parse: Parse, elsewhere: bool) -> DataFram
     for size in parse.cells:
         stand = found.where("stands")
         open_blocks = saved(stand.join(_shared(stand), "anchor", "left_semi").groupBy("doc_id", "mark").agg(
-            F.collect_list(F.struct("anchor", "start", "stop", "place")).alias("open")
+            F.collect_list(F.struct("anchor", "start", "size", "ahead")).alias("open")
         ))
         is_open = Marks(open_blocks, "doc_id").column()
         cells = docs.where(is_open("doc_id")).join(open_blocks, ["doc_id", "mark"]).select("doc_id", "mark", "text", "open")
@@ -199,7 +201,7 @@ def repeated_windows(docs: DataFrame, parse: Parse, elsewhere: bool) -> DataFram
             found = saved(found)
         ranges = ranges.unionByName(found.where("repeats"))
     return ranges.groupBy("doc_id", "mark").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")
+        F.collect_list("start").alias("starts"), F.collect_list(F.col("start") + F.col("size")).alias("stops")
     )
 
 

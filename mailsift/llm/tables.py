@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from mailsift.session import checkpoint_root
+from mailsift.session import scratch_path
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +36,12 @@ def spaced_words(text: pa.Array) -> pa.Array:
 
 
 def saved(frame: DataFrame) -> DataFrame:
-    """The frame computed once and stored under ``spark.checkpoint.dir``, so a
-    lost executor costs no recomputation of what came before."""
-    checkpoint_root(frame.sparkSession)
-    return frame.checkpoint()
+    """The frame computed once and stored as a table under ``spark.checkpoint.dir``,
+    so a lost executor costs no recomputation of what came before. It grows with
+    the corpus, so joins shuffle it at every size."""
+    path = scratch_path(frame.sparkSession, "saved")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).hint("merge")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
