@@ -18,12 +18,13 @@ training both call it, so they run the same mathematics.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,16 +35,10 @@ from mailsift.operators.models import SavedModel, centre_distances, load_saved,
 from mailsift.session import local_rows
 from mailsift.sources.store import new_version_id
 
-SHARD_ROWS = 20_000  # rows one task passes over sequentially
-
 Plan = list[tuple[int, int, int, int]]  # (batch, n_train, n_holdout, version), in order
 ScoreSink = Callable[[list[tuple[int, float | None]]], None]
 
 
-def shard_count(n_rows: int, shard_rows: int = SHARD_ROWS) -> int:
-    return max(1, math.ceil(n_rows / shard_rows))
-
-
 def with_shards(df: DataFrame, n_shards: int, seed: int) -> DataFrame:
     """Adds ``shard`` and ``order_key`` from seeded hashes of ``record_id``."""
     return df.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), F.lit("shard"), "record_id"), F.lit(n_shards))) \
@@ -80,21 +75,21 @@ def pandas_of(df: DataFrame) -> pd.DataFrame:
 
 
 def run_shards(rows: DataFrame, shards: int, shard_pass, schema: str) -> DataFrame:
-    """Run ``shard_pass(pandas rows) -> pandas`` once per shard.
+    """Run ``shard_pass`` over the rows of every shard, one task per shard.
 
-    Several shards are formed by a shuffle on ``shard``. A single shard (at
-    most ``SHARD_ROWS`` rows) needs no shuffle: its partitions are merged
-    into one task, which concatenates them and runs the pass.
+    ``shard_pass`` maps an iterator of pandas rows, in visiting order, to an
+    iterator of results. Rows are sorted by Spark and stream through the task,
+    so its memory doesn't grow with the shard.
     """
-    if shards > 1:
-        return rows.groupBy("shard").applyInPandas(shard_pass, schema)
+    return rows.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions(
+        "order_key", "record_id").mapInPandas(shard_pass, schema)
 
-    def run_all(batches):
-        parts = [b for b in batches if len(b)]
-        if parts:
-            yield shard_pass(pd.concat(parts, ignore_index=True))
 
-    return rows.coalesce(1).mapInPandas(run_all, schema)
+def check_two(classes: list[str]) -> list[str]:
+    """The classes of a learner that tells the second class from the first."""
+    if len(classes) != 2:
+        raise ValueError(f"this learner tells two classes apart, not {len(classes)}")
+    return classes
 
 
 def single_batch(train: DataFrame, batch: int) -> DataFrame:
@@ -195,12 +190,17 @@ class SequentialLearner(Learner):
     Subclasses provide ``load_state`` (a saved copy), ``initial_state``,
     ``advance`` (one Spark job per batch), ``parameters`` (the tables to save
     for a chunk of states) and ``score_many`` (one Spark job per chunk).
+
+    ``shards`` is the number of tasks that pass over a batch, each over its own
+    rows; their results are averaged by row count. One shard is the plain
+    sequential pass, right for small batches. The number never follows from the
+    data, so a batch of any size is learned in the same way.
     """
 
     chunk = 32  # batches whose model states are held at once on the Spark driver
-    shard_rows = SHARD_ROWS  # rows one task passes over sequentially
 
-    def __init__(self):
+    def __init__(self, shards: int = 1):
+        self.shards = shards
         self._cache: tuple[int, object] | None = None
 
     def state_of(self, store, prev: Row | None):
@@ -439,9 +439,9 @@ class LinearSVMLearner(SequentialLearner):
     kind = "linear_svm"
 
     def __init__(self, classes=("0", "1"), alpha: float = 1e-4, seed: int = 0, mode: str = "local",
-                 num_features: int = 4096):
-        super().__init__()
-        self.classes = list(classes)
+                 num_features: int = 4096, shards: int = 1):
+        super().__init__(shards)
+        self.classes = check_two(list(classes))
         self.alpha = alpha
         self.seed = seed
         self.mode = mode
@@ -470,24 +470,21 @@ class LinearSVMLearner(SequentialLearner):
         return train.filter(F.col("label").isin(*self.classes)).select("record_id", y.alias("y"), "indices", "values")
 
     def advance(self, state: LinearState, train: DataFrame, n_train: int, seen: int) -> LinearState:
-        step = self.local_pass if self.mode == "local" else self.sync_step
-        return step(state, train, n_train, seen)
+        if self.mode == "local":
+            return self.local_pass(state, train, seen)
+        return self.sync_step(state, train, n_train, seen)
 
-    def local_pass(self, state: LinearState, train: DataFrame, n_train: int, t0: int) -> LinearState:
+    def local_pass(self, state: LinearState, train: DataFrame, t0: int) -> LinearState:
         sc = train.sparkSession.sparkContext
         shared = sc.broadcast((state.w, state.b))
-        alpha, start_t, shard_pass = self.alpha, t0, solvers.hinge_shard
-
-        def run(pdf: pd.DataFrame) -> pd.DataFrame:
-            w, b = shared.value
-            return shard_pass(pdf, w, b, start_t, alpha)
-
-        shards = shard_count(n_train, self.shard_rows)
-        rows = with_shards(self.labelled(train), shards, self.seed)
-        passes = run_shards(rows, shards, run, "feature int, value double")
-        if shards > 1:
-            passes = passes.groupBy("feature").agg(F.sum("value").alias("value"))
-        sums = passes.collect()
+        alpha, shard_pass = self.alpha, solvers.hinge_shard
+
+        def run(batches):
+            return shard_pass(batches, *shared.value, t0, alpha)
+
+        rows = with_shards(self.labelled(train), self.shards, self.seed)
+        passes = run_shards(rows, self.shards, run, "feature int, value double")
+        sums = passes.groupBy("feature").agg(F.sum("value").alias("value")).collect()
         shared.unpersist()
         got = {r.feature: r.value for r in sums}
         n = got.pop(-2, 0.0)
@@ -568,9 +565,9 @@ class MLPLearner(SequentialLearner):
     chunk = 4  # about 10 MB of parameters and moments per state
 
     def __init__(self, classes=("0", "1"), hidden: int = 100, l2: float = 1e-4, seed: int = 1,
-                 num_features: int = 4096):
-        super().__init__()
-        self.classes = list(classes)
+                 num_features: int = 4096, shards: int = 1):
+        super().__init__(shards)
+        self.classes = check_two(list(classes))
         self.hidden = hidden
         self.l2 = l2
         self.seed = seed
@@ -602,25 +599,16 @@ class MLPLearner(SequentialLearner):
         shared = sc.broadcast((state.params, state.m, state.v, state.t))
         nf, l2, shard_pass = self.num_features, self.l2, solvers.adam_shard
 
-        def run(pdf: pd.DataFrame) -> pd.DataFrame:
-            return shard_pass(pdf, shared.value, nf, l2)
-
-        shards = shard_count(n_train, self.shard_rows)
-        rows = with_shards(self.labelled(train), shards, self.seed)
-        passes = run_shards(rows, shards, run, "name string, row int, values array<double>")
-        if shards > 1:
-            # Each group holds one parameter block from every shard.
-            width = F.size(F.col("values"))
-            passes = passes.groupBy("name", "row").agg(
-                F.aggregate(F.collect_list("values"), F.array_repeat(F.lit(0.0), F.max(width)),
-                            lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias("values"))
-        # A single shard's weighted state is the state itself, times its rows.
-        pdf = pandas_of(passes)
+        def run(batches):
+            return shard_pass(batches, shared.value, nf, l2)
+
+        rows = with_shards(self.labelled(train), self.shards, self.seed)
+        passes = run_shards(rows, self.shards, run, "name string, row int, values array<double>, n double")
+        # Vector means are summed up within each task before they are shuffled.
+        mean = vector_to_array(Summarizer.mean(array_to_vector("values"), F.col("n")))
+        pdf = pandas_of(passes.groupBy("name", "row").agg(mean.alias("values")))
         shared.unpersist()
-        n = float(pdf.loc[pdf["name"] == "n", "values"].iloc[0][0])
-        pdf = pdf[pdf["name"] != "n"].copy()
-        pdf["values"] = [np.asarray(v) / n for v in pdf["values"]]
-        return MLPState(*solvers.state_from_rows(pdf))
+        return MLPState(*solvers.state_from_rows(pdf)) if len(pdf) else state
 
     def parameters(self, spark, items) -> dict:
         parts = []

@@ -15,6 +15,7 @@ pandas.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -50,21 +51,23 @@ def hinge_sgd_pass(rows: pd.DataFrame, w: np.ndarray, b: float, t0: int, alpha:
     return v * scale, b, t
 
 
-def hinge_shard(pdf: pd.DataFrame, w: np.ndarray, b: float, t0: int, alpha: float) -> pd.DataFrame:
+def hinge_shard(batches: Iterator[pd.DataFrame], w: np.ndarray, b: float, t0: int, alpha: float) -> Iterator[pd.DataFrame]:
     """Run one shard and emit ``feature, value`` rows weighted by the shard's
     row count: weights, ``-1`` the intercept, ``-2`` the row count."""
-    pdf = pdf.sort_values(["order_key", "record_id"], kind="stable")
-    n = len(pdf)
-    w_new, b_new, _ = hinge_sgd_pass(pdf, w, b, t0, alpha)
-    nz = np.nonzero(w_new)[0]
-    features = np.concatenate([nz, [-1, -2]]).astype(np.int32)
-    values = np.concatenate([w_new[nz] * n, [b_new * n, float(n)]])
-    return pd.DataFrame({"feature": features, "value": values})
+    t = t0
+    for rows in batches:
+        w, b, t = hinge_sgd_pass(rows, w, b, t, alpha)
+    n = t - t0
+    if n:
+        nz = np.nonzero(w)[0]
+        features = np.concatenate([nz, [-1, -2]]).astype(np.int32)
+        yield pd.DataFrame({"feature": features, "value": np.concatenate([w[nz] * n, [b * n, float(n)]])})
 
 
 # --- Perceptron: 4096 -> 100 ReLU -> 1 logistic, log loss, L2, Adam -----------
 
 PARAM_NAMES = ("W1", "b1", "W2", "b2")
+MINI_BATCH = 200  # rows in one Adam step
 
 
 def glorot_init(num_features: int, hidden: int, seed: int) -> dict[str, np.ndarray]:
@@ -108,7 +111,7 @@ def mlp_gradients(p: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray, l2: fl
 
 def adam_pass(rows: pd.DataFrame, p: dict, m: dict, v: dict, t: int, num_features: int, l2: float,
               lr: float = 1e-3, beta1: float = 0.9, beta2: float = 0.999, eps: float = 1e-8,
-              batch_rows: int = 200) -> tuple[dict, dict, dict, int]:
+              batch_rows: int = MINI_BATCH) -> tuple[dict, dict, dict, int]:
     """One pass of mini-batch Adam over ``rows`` in their order."""
     p = {k: a.copy() for k, a in p.items()}
     m = {k: a.copy() for k, a in m.items()}
@@ -127,20 +130,20 @@ def adam_pass(rows: pd.DataFrame, p: dict, m: dict, v: dict, t: int, num_feature
     return p, m, v, t
 
 
-def state_rows(p: dict, m: dict, v: dict, t: float, weight: float = 1.0) -> pd.DataFrame:
+def state_rows(p: dict, m: dict, v: dict, t: float) -> pd.DataFrame:
     """Model state as ``name, row, values`` rows, one per parameter block:
-    ``values`` is the block flattened (times ``weight``) and ``row`` its
-    number of rows, so a block of weights travels as one array."""
+    ``values`` is the block flattened and ``row`` its number of rows, so a
+    block of weights travels as one array."""
     names, rows_, values = [], [], []
     for prefix, block in (("", p), ("m_", m), ("v_", v)):
         for k in PARAM_NAMES:
             a = np.asarray(block[k])
             names.append(prefix + k)
             rows_.append(a.shape[0] if a.ndim > 1 else 1)
-            values.append(a.reshape(-1) * weight)
+            values.append(a.reshape(-1))
     names.append("t")
     rows_.append(1)
-    values.append(np.array([t * weight]))
+    values.append(np.array([float(t)]))
     return pd.DataFrame({"name": names, "row": np.asarray(rows_, dtype=np.int32), "values": values})
 
 
@@ -159,16 +162,30 @@ def state_from_rows(pdf: pd.DataFrame) -> tuple[dict, dict, dict, float]:
     return out[0], out[1], out[2], float(blocks["t"][1][0])
 
 
-def adam_shard(pdf: pd.DataFrame, state: tuple, num_features: int, l2: float) -> pd.DataFrame:
-    """Run one shard from the broadcast ``state`` and emit its state rows
-    weighted by the shard's row count, plus a ``n`` row."""
-    pdf = pdf.sort_values(["order_key", "record_id"], kind="stable")
+def in_steps(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """The same rows in pieces of a multiple of ``size`` rows; only the last
+    piece may hold another number."""
+    rest = None
+    for rows in batches:
+        rows = rows if rest is None else pd.concat([rest, rows], ignore_index=True)
+        whole = len(rows) // size * size
+        if whole:
+            yield rows.iloc[:whole]
+        rest = rows.iloc[whole:]
+    if rest is not None and len(rest):
+        yield rest
+
+
+def adam_shard(batches: Iterator[pd.DataFrame], state: tuple, num_features: int, l2: float) -> Iterator[pd.DataFrame]:
+    """Run one shard from the broadcast ``state`` and emit its state rows, each
+    with the shard's row count ``n``."""
     p, m, v, t = state
-    n = len(pdf)
-    p2, m2, v2, t2 = adam_pass(pdf, p, m, v, int(round(t)), num_features, l2)
-    out = state_rows(p2, m2, v2, t2, weight=float(n))
-    extra = pd.DataFrame({"name": ["n"], "row": np.array([1], dtype=np.int32), "values": [np.array([float(n)])]})
-    return pd.concat([out, extra], ignore_index=True)
+    t, n = int(round(t)), 0  # the mean of several shards' steps needn't be whole
+    for rows in in_steps(batches, MINI_BATCH):
+        p, m, v, t = adam_pass(rows, p, m, v, t, num_features, l2)
+        n += len(rows)
+    if n:
+        yield state_rows(p, m, v, t).assign(n=float(n))
 
 
 def mlp_probabilities(pdf: pd.DataFrame, params: dict, num_features: int) -> np.ndarray:

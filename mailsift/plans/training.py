@@ -25,6 +25,7 @@ from mailsift.session import local_rows, scratch_path
 from mailsift.sources.store import ModelStore, read_metrics, write_metrics
 
 DEFAULT_BATCH = 500
+TABLE_SHARDS = 8  # tasks that share a whole table's examples in one pass; use more for more mail
 
 
 SIZE_WINDOW = 10_000  # batch sizes held on the Spark driver at once
@@ -218,16 +219,17 @@ def svm_sync_from_zero(spark: SparkSession, data_dir: str, batch_size: int = DEF
     return learner.weights_frame(spark, state)
 
 
-def svm_local_update(spark: SparkSession, data_dir: str, model_name: str = "mail_svm") -> DataFrame:
+def svm_local_update(spark: SparkSession, data_dir: str, model_name: str = "mail_svm",
+                     shards: int = TABLE_SHARDS) -> DataFrame:
     """A saved linear SVM after one seeded SGD pass over all training
-    examples: non-zero weights, feature -1 the intercept."""
+    examples: non-zero weights, feature -1 the intercept. ``shards`` tasks
+    share the examples."""
     store = ModelStore.from_tables(spark, data_dir)
     row = store.require(model_name)
-    learner = LinearSVMLearner(classes=row.classes, alpha=float(row.alpha))
+    learner = LinearSVMLearner(classes=row.classes, alpha=float(row.alpha), shards=shards)
     state = learner.state_of(store, row)
     train = featurized_examples(spark, data_dir, channel="train").select("record_id", "label", "indices", "values")
-    n = train.count()
-    state = learner.local_pass(state, train, n, int(row.rows_seen))
+    state = learner.local_pass(state, train, int(row.rows_seen))
     return learner.weights_frame(spark, state)
 
 
@@ -245,10 +247,11 @@ def kmeans_update_version(spark: SparkSession, data_dir: str, model_name: str =
     return moved.select(F.col("cluster").cast("int"), F.col("feature").cast("int"), "value", "n_seen")
 
 
-def mlp_update(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+def mlp_update(spark: SparkSession, data_dir: str, seed: int = 1, shards: int = TABLE_SHARDS) -> DataFrame:
     """A freshly initialised perceptron after one Adam pass over all training
-    examples: its weights and biases as ``name, row, values``."""
-    learner = MLPLearner(seed=seed)
+    examples: its weights and biases as ``name, row, values``. ``shards`` tasks
+    share the examples."""
+    learner = MLPLearner(seed=seed, shards=shards)
     train = featurized_examples(spark, data_dir, channel="train").select("record_id", "label", "indices", "values")
     store = ModelStore.at(spark, scratch_path(spark, "mlp-store"))
     version = learner.step(store, "perceptron", None, train, train.count(), version=1, last_batch_id=0)

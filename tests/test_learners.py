@@ -81,7 +81,7 @@ def test_local_svm_pass_single_shard_is_the_sequential_pass(spark):
     df = spark.createDataFrame(pdf[["record_id", "label", "indices", "values"]],
                                "record_id bigint, label string, indices array<int>, values array<double>")
     learner = LinearSVMLearner(num_features=16, seed=7)
-    got = learner.local_pass(LinearState(np.zeros(16), 0.0), df, 200, 50)
+    got = learner.local_pass(LinearState(np.zeros(16), 0.0), df, 50)
     order = with_shards(learner.labelled(df), 1, 7).toPandas().sort_values(["order_key", "record_id"])
     w, b, _ = solvers.hinge_sgd_pass(order, np.zeros(16), 0.0, 50, 1e-4)
     assert got.w == pytest.approx(w) and got.b == pytest.approx(b)
@@ -225,9 +225,8 @@ def test_local_svm_pass_averages_shards_by_rows(spark):
     pdf["label"] = np.where(pdf.y > 0, "1", "0")
     df = spark.createDataFrame(pdf[["record_id", "label", "indices", "values"]],
                                "record_id bigint, label string, indices array<int>, values array<double>")
-    learner = LinearSVMLearner(num_features=16, seed=3)
-    learner.shard_rows = 100
-    got = learner.local_pass(LinearState(np.zeros(16), 0.0), df, 300, 20)
+    learner = LinearSVMLearner(num_features=16, seed=3, shards=3)
+    got = learner.local_pass(LinearState(np.zeros(16), 0.0), df, 20)
     keyed = with_shards(learner.labelled(df), 3, 3).toPandas()
     w_sum, b_sum = np.zeros(16), 0.0
     for _, shard in keyed.groupby("shard"):
@@ -249,3 +248,37 @@ def test_kmeans_tops_up_centres_after_a_one_row_first_batch(spark, separable):
     second = learner.step(store, "km", first, rest, rest.count(), version=2, last_batch_id=1)
     fresh = KMeansLearner(k=2, seed=0).state_of(store, second)
     assert len(fresh.centres) == 2 and fresh.counts.sum() == 1 + rest.count()
+
+
+def test_perceptron_averages_shards_by_rows(spark):
+    rng = np.random.default_rng(11)
+    pdf = random_rows(rng, 900, 16)
+    pdf["record_id"] = np.arange(900)
+    pdf["label"] = np.where(pdf.y > 0, "1", "0")
+    df = spark.createDataFrame(pdf[["record_id", "label", "indices", "values"]],
+                               "record_id bigint, label string, indices array<int>, values array<double>")
+    learner = MLPLearner(num_features=16, hidden=5, shards=3)
+    start = learner.initial()
+    got = learner.advance(start, df, 900, 0)
+    want, steps = {k: np.zeros_like(a) for k, a in start.params.items()}, 0.0
+    for _, shard in with_shards(learner.labelled(df), 3, learner.seed).toPandas().groupby("shard"):
+        shard = shard.sort_values(["order_key", "record_id"])
+        p, _, _, t = solvers.adam_pass(shard, start.params, start.m, start.v, 0, 16, learner.l2)
+        want = {k: want[k] + len(shard) / 900 * p[k] for k in want}
+        steps += len(shard) / 900 * t
+    assert got.t == pytest.approx(steps)
+    for k in solvers.PARAM_NAMES:
+        assert np.allclose(got.params[k], want[k])
+
+
+def test_mini_batches_do_not_depend_on_how_rows_arrive():
+    rows = pd.DataFrame({"x": np.arange(1050)})
+    pieces = list(solvers.in_steps(iter([rows[:130], rows[130:700], rows[700:700], rows[700:]]), 200))
+    assert [len(p) % 200 for p in pieces[:-1]] == [0] * (len(pieces) - 1)
+    assert np.concatenate([p.x for p in pieces]).tolist() == list(range(1050))
+
+
+@pytest.mark.parametrize("learner", [LinearSVMLearner, MLPLearner])
+def test_two_class_learners_refuse_a_third_class(learner):
+    with pytest.raises(ValueError, match="two classes"):
+        learner(classes=("0", "1", "2"))
