@@ -170,7 +170,9 @@ def repeated_windows(docs: DataFrame, parse: Parse, elsewhere: bool) -> DataFram
         """Rows with ``repeats``, and ``stands``: whether the row stands for its
         equals. All of them repeat but those in the first place."""
         equal = rows.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-        return rows.join(equal, ["anchor", "content"]).select(
+        # With a key of its own the join shuffles both sides, so Spark can split a very large group.
+        key = F.bitwise_not("content").alias("key")
+        return rows.withColumn("key", key).join(equal.select(F.col("anchor").alias("near"), key, "n", "first"), "key").where("anchor = near").select(
             "doc_id", "mark", *BLOCK, repeats.alias("repeats"), (F.col("first") == place).alias("stands")
         )
 
