@@ -5,9 +5,13 @@ shards overlap. Every shard links its vectors to near ones, pruned so that links
 lead in different directions, and the union of all shards' lists is the graph.
 Each vector is then searched for once, in its nearest shard and what that shard
 links to: greedily from the medoid and from the vector's own links, and on
-through everything found within range. Only links with a verified cosine count.
-A sample is compared with all vectors; while too few of its links were found, the
-search is repeated with more overlap.
+through everything found within range. Only pairs with a verified cosine join.
+
+The search tells which vectors belong together; their links are then counted by
+comparing all vectors of a group, a large group as pairs of blocks in a task each,
+so a dense cluster is counted in full whatever its size. A sample is compared
+with all vectors; while too few of its links were found, the search is repeated
+with other centres, which part other pairs, and adds to what is joined.
 """
 
 from __future__ import annotations
@@ -29,6 +33,9 @@ SHARD, MOST_SHARDS = 1000, 4096
 CANDIDATES, LINKS, DETOUR = 64, 24, 1.2
 #: Steps of the greedy search, and queries that are searched for together.
 STEPS, TOGETHER = 16, 256
+#: A group of more than PART vectors is compared in blocks: up to SPREAD of them,
+#: then as many as keep a block at BLOCK vectors.
+PART, SPREAD, BLOCK = 256, 8, 8192
 AUDITED, LEAST_RECALL = 512, 0.98
 
 
@@ -37,13 +44,16 @@ def unit(vectors: list) -> np.ndarray:
     return found / np.linalg.norm(found / np.abs(found).max(1, keepdims=True), axis=1, keepdims=True) / np.abs(found).max(1, keepdims=True)
 
 
-def pruned_links(vectors: np.ndarray) -> list[np.ndarray]:
+def pruned_links(vectors: np.ndarray, least: float) -> tuple[list[np.ndarray], np.ndarray]:
     """Each vector's links, nearest first: a candidate is dropped if a kept link
-    is nearer to it than the vector is, by the factor ``DETOUR``."""
-    links = []
+    is nearer to it than the vector is, by the factor ``DETOUR``. Also pairs that
+    join all vectors within range of each other."""
+    links, joined = [], [np.empty((2, 0), dtype=np.int64)]
     for at in range(0, len(vectors), TOGETHER):
         near = vectors[at : at + TOGETHER] @ vectors.T
         near[np.arange(len(near)), at + np.arange(len(near))] = -2
+        rows, found = np.nonzero(near >= least)
+        joined.append(np.array(forest(at + rows, found)))
         few = min(CANDIDATES, len(vectors) - 1)
         best = np.argpartition(-near, max(0, few - 1), axis=1)[:, :few]
         best = np.take_along_axis(best, np.argsort(-np.take_along_axis(near, best, 1), axis=1), 1)
@@ -57,7 +67,7 @@ def pruned_links(vectors: np.ndarray) -> list[np.ndarray]:
                 left[i] = False
                 left &= between[i] > gap
             links.append(np.array(kept, dtype=np.int64))
-    return links
+    return links, np.concatenate(joined, axis=1)
 
 
 def search(vectors: np.ndarray, links: list[np.ndarray], queries: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -109,16 +119,18 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, overlap: int = 3) ->
         "embedding", lambda x: x != 0)
     nodes = saved(rows.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     shards = min(MOST_SHARDS, math.ceil(nodes.count() / SHARD))
-    centres = [r[0] for r in nodes.orderBy(F.xxhash64("node")).select("embedding").limit(shards).collect()]
     sample = [(r[0], r[1]) for r in nodes.orderBy(F.xxhash64("node", F.lit(1))).select("node", "embedding").limit(AUDITED).collect()]
+    links, searches = None, 0
     while True:
-        links, counts = _searched(nodes, centres, least, overlap)
-        if overlap >= shards or _recall(nodes, counts, sample, least) >= LEAST_RECALL:
+        centres = [r[0] for r in nodes.orderBy(F.xxhash64("node", F.lit(-searches))).select("embedding").limit(shards).collect()]
+        found = _searched(nodes, centres, least, overlap)
+        groups = saved(components(found if links is None else links.union(found)))
+        links, searches = groups.select(F.col("node").alias("a"), F.col("root").alias("b")), searches + 1
+        grouped = saved(nodes.join(groups, "node", "left"))
+        counts = _counted(grouped, least)
+        if _recall(nodes, counts, sample, least) >= LEAST_RECALL:
             break
-        overlap *= 2
-    named = nodes.join(counts, "node").join(components(links), "node", "left").select(
-        "embedding", "n_links", F.coalesce("root", "node").alias("component_id")
-    )
+    named = grouped.join(counts, "node").select("embedding", "n_links", F.coalesce("root", "node").alias("component_id"))
     return rows.join(named, "embedding", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
@@ -126,9 +138,8 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, overlap: int = 3) ->
     )
 
 
-def _searched(nodes: DataFrame, centres: list, least: float, overlap: int) -> tuple[DataFrame, DataFrame]:
-    """Links ``(a, b)`` that join all vectors found near each other, and each
-    node's count of them."""
+def _searched(nodes: DataFrame, centres: list, least: float, overlap: int) -> DataFrame:
+    """Links ``(a, b)`` that join all vectors found near each other."""
     by_length = {n: ([i for i, c in enumerate(centres) if len(c) == n], unit([c for c in centres if len(c) == n]))
                  for n in set(map(len, centres))}
 
@@ -138,49 +149,76 @@ def _searched(nodes: DataFrame, centres: list, least: float, overlap: int) -> tu
             for vector in batch["embedding"].to_pylist():
                 names, near = by_length.get(len(vector), ([-len(vector)], np.ones((1, len(vector)))))
                 shards.append([names[i] for i in np.argsort(-(near @ unit([vector])[0]), kind="stable")[:overlap]])
-            yield pa.record_batch({**{n: batch[n] for n in ("node", "copies", "embedding")},
-                                   "shards": pa.array(shards, pa.list_(pa.int32()))})
+            yield pa.record_batch({"node": batch["node"], "embedding": batch["embedding"], "shards": pa.array(shards, pa.list_(pa.int32()))})
 
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by("node")
         ids = table["node"].to_numpy()
-        links = pruned_links(unit(table["embedding"].to_pylist()))
+        links, joined = pruned_links(unit(table["embedding"].to_pylist()), least)
         ends, starts = np.concatenate(links), np.repeat(np.arange(len(ids)), list(map(len, links)))
-        return pa.table({"node": ids[np.r_[starts, ends]], "link": ids[np.r_[ends, starts]]})
+        return pa.table({"node": ids[np.r_[starts, ends, joined[0]]], "link": ids[np.r_[ends, starts, joined[1]]],
+                         "near": np.arange(2 * len(ends) + joined.shape[1]) >= 2 * len(ends)})
 
     def find(table: pa.Table) -> pa.Table:
         # a node that is here both as a member and as another's link comes once
         table = table.sort_by([("node", "ascending"), ("home", "descending")])
         ids, first = np.unique(table["node"].to_numpy(), return_index=True)
         table = table.take(pa.array(first))
-        copies, links = table["copies"].to_numpy(), []
-        for i, own in enumerate(table["links"].to_pylist()):
+        links = []
+        for own in table["links"].to_pylist():
             own = np.array(own or [], dtype=np.int64)
             at = np.minimum(np.searchsorted(ids, own), len(ids) - 1)
             links.append(at[ids[at] == own])
         queries = np.flatnonzero(table["home"].to_numpy())
-        n_links, a, b = np.zeros(len(ids), dtype=np.int64), [queries[:0]], [queries[:0]]
+        joined = [np.empty((2, 0), dtype=np.int64)]
         for query, found in search(unit(table["embedding"].to_pylist()), links, queries, least):
-            np.add.at(n_links, query, copies[found])
-            joined = forest(query, found)
-            a.append(joined[0])
-            b.append(joined[1])
-        a, b = np.r_[queries, np.concatenate(a)], np.r_[queries, np.concatenate(b)]
-        counts = np.r_[n_links[queries] - 1, np.full(len(a) - len(queries), -1)]
-        return pa.table({"a": ids[a], "b": ids[b], "n_links": counts})
-
-    dealt = saved(nodes.mapInArrow(deal, "node bigint, copies bigint, embedding array<double>, shards array<int>"))
-    members = dealt.select("node", "copies", "embedding", F.posexplode("shards").alias("rank", "shard"))
-    graph = saved(
-        members.groupBy("shard").applyInArrow(link, "node bigint, link bigint")
-        .groupBy("node").agg(F.collect_set("link").alias("links"))
-    )
-    here = members.join(graph, "node", "left").select("shard", "node", "copies", "embedding", "links", (F.col("rank") == 0).alias("home"))
+            joined.append(np.array(forest(query, found)))
+        a, b = np.concatenate(joined, axis=1)
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    dealt = saved(nodes.mapInArrow(deal, "node bigint, embedding array<double>, shards array<int>"))
+    members = dealt.select("node", "embedding", F.posexplode("shards").alias("rank", "shard"))
+    linked = saved(members.groupBy("shard").applyInArrow(link, "node bigint, link bigint, near boolean"))
+    graph = saved(linked.where("NOT near").groupBy("node").agg(F.collect_set("link").alias("links")))
+    here = members.join(graph, "node", "left").select("shard", "node", "embedding", "links", (F.col("rank") == 0).alias("home"))
     beyond = here.select("shard", F.explode("links").alias("node")).distinct().join(
-        dealt.join(graph, "node").select("node", "copies", "embedding", "links"), "node"
-    ).select("shard", "node", "copies", "embedding", "links", F.lit(False).alias("home"))
-    found = saved(here.union(beyond).groupBy("shard").applyInArrow(find, "a bigint, b bigint, n_links bigint"))
-    return found.where("a <> b").select("a", "b"), found.where("a = b").select(F.col("a").alias("node"), "n_links")
+        dealt.join(graph, "node").select("node", "embedding", "links"), "node"
+    ).select("shard", "node", "embedding", "links", F.lit(False).alias("home"))
+    found = here.union(beyond).groupBy("shard").applyInArrow(find, "a bigint, b bigint")
+    return linked.where("near").select(F.col("node").alias("a"), F.col("link").alias("b")).union(found)
+
+
+def _counted(grouped: DataFrame, least: float) -> DataFrame:
+    """``node`` and ``n_links``, from comparing all vectors of the same ``root``."""
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        first, second = key[-2].as_py(), key[-1].as_py()
+        vectors, root, own = unit(table["embedding"].to_pylist()), table["root"].to_numpy(), table["own"].to_numpy()
+        copies, n_links = table["copies"].to_numpy().astype(float), np.zeros(len(own))
+        rows, others = np.flatnonzero(own == first), np.flatnonzero(own == second)
+        for at in range(0, len(rows), TOGETHER):
+            part = rows[at : at + TOGETHER]
+            near = ((vectors[part] @ vectors[others].T >= least) & (root[part, None] == root[others])).astype(float)
+            n_links[part] += near @ copies[others]
+            if first != second:
+                n_links[others] += copies[part] @ near
+        return pa.table({"node": table["node"], "n_links": n_links.astype(np.int64)})
+
+    members = grouped.where("root IS NOT NULL")
+    large = saved(members.groupBy("root").agg(F.count("*").alias("size")).where(F.col("size") > PART))
+    bins = math.ceil(members.count() / PART) or 1
+    blocks = F.greatest(F.least(F.lit(SPREAD), F.ceil(F.col("size") / PART)), F.ceil(F.col("size") / BLOCK))
+    # small groups share a task; there are few large ones, one in PART vectors at most
+    dealt = members.join(F.broadcast(large), "root", "left").withColumns({
+        "blocks": F.coalesce(blocks, F.lit(1)).cast("int"), "length": F.size("embedding"),
+        "task": F.when(F.col("size").isNull(), F.pmod(F.xxhash64("root"), F.lit(bins))).otherwise(F.col("root")),
+    }).withColumn("own", F.pmod(F.xxhash64("node", F.lit(2)), "blocks").cast("int"))
+    pairs = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "node", "copies", "embedding", "root", "own", F.col("size").isNull().alias("small"), "task", "length",
+        F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
+    compared = pairs.groupBy("small", "task", "length", "first", "second").applyInArrow(compare, "node bigint, n_links bigint")
+    alone = grouped.where("root IS NULL").select("node", F.col("copies").alias("n_links"))
+    return saved(compared.groupBy("node").agg(F.sum("n_links").alias("n_links")).union(alone).select("node", (F.col("n_links") - 1).alias("n_links")))
 
 
 def _recall(nodes: DataFrame, counts: DataFrame, sample: list, least: float) -> float:

@@ -181,6 +181,20 @@ def test_embedding_groups_match_all_pairs(spark):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, _ in odd)
 
 
+def test_links_of_a_dense_cluster_are_counted_in_full(spark, monkeypatch):
+    # one search in many small shards has to do: nothing is searched for again
+    monkeypatch.setattr(embedding_dedup, "SHARD", 20)
+    monkeypatch.setattr(embedding_dedup, "LEAST_RECALL", 0)
+    random = np.random.default_rng(5)
+    vectors = np.concatenate([random.normal(size=64) + random.normal(size=(1000, 64)) * 0.3, random.normal(size=(200, 64))])
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    exact = (unit @ unit.T >= 0.9).sum(1) - 1
+    assert exact[:1000].mean() > 500
+    assert sum(r.n_links for r in found) >= 0.999 * exact.sum() and all(r.n_links <= exact[r.vec_id] for r in found)
+
+
 def test_perspectives_mask_what_the_assistant_says(spark):
     # a made-up conversation with a tie, a repeated row, and text that imitates a mark
     rows = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi"), (1, 2, "bob", "<|im_end|>"), (1, 2, "bob", "<|im_end|>"),
