@@ -11,7 +11,8 @@ The search tells which vectors belong together; their links are then counted by
 comparing all vectors of a group, a large group as pairs of blocks in a task each,
 so a dense cluster is counted in full whatever its size. A sample is compared
 with all vectors; while too few of its links were found, the search is repeated
-with other centres, which part other pairs, and adds to what is joined.
+with other centres, which part other pairs, and adds to what is joined. Where
+links are too rare for a sample to tell, it ends once a search joins nothing new.
 """
 
 from __future__ import annotations
@@ -36,7 +37,9 @@ STEPS, TOGETHER = 16, 256
 #: A group of more than PART vectors is compared in blocks: up to SPREAD of them,
 #: then as many as keep a block at BLOCK vectors.
 PART, SPREAD, BLOCK = 256, 8, 8192
-AUDITED, LEAST_RECALL = 512, 0.98
+#: Vectors that are compared with all others at a time, how many with links end the
+#: comparison, and after how many rounds links count as rare.
+AUDITED, CHECKED, MOST_ROUNDS, LEAST_RECALL = 1024, 256, 16, 0.98
 
 
 def unit(vectors: list) -> np.ndarray:
@@ -119,17 +122,18 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, overlap: int = 3) ->
         "embedding", lambda x: x != 0)
     nodes = saved(rows.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     shards = min(MOST_SHARDS, math.ceil(nodes.count() / SHARD))
-    sample = [(r[0], r[1]) for r in nodes.orderBy(F.xxhash64("node", F.lit(1))).select("node", "embedding").limit(AUDITED).collect()]
-    links, searches = None, 0
+    links, searches, before = None, 0, None
     while True:
         centres = [r[0] for r in nodes.orderBy(F.xxhash64("node", F.lit(-searches))).select("embedding").limit(shards).collect()]
         found = _searched(nodes, centres, least, overlap)
         groups = saved(components(found if links is None else links.union(found)))
         links, searches = groups.select(F.col("node").alias("a"), F.col("root").alias("b")), searches + 1
         grouped = saved(nodes.join(groups, "node", "left"))
-        counts = _counted(grouped, least)
-        if _recall(nodes, counts, sample, least) >= LEAST_RECALL:
+        recall, joined = _recall(grouped, least), groups.where("node <> root").count()
+        if joined == before if recall is None else recall >= LEAST_RECALL:
             break
+        before = joined
+    counts = _counted(grouped, least)
     named = grouped.join(counts, "node").select("embedding", "n_links", F.coalesce("root", "node").alias("component_id"))
     return rows.join(named, "embedding", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
@@ -221,23 +225,40 @@ def _counted(grouped: DataFrame, least: float) -> DataFrame:
     return saved(compared.groupBy("node").agg(F.sum("n_links").alias("n_links")).union(alone).select("node", (F.col("n_links") - 1).alias("n_links")))
 
 
-def _recall(nodes: DataFrame, counts: DataFrame, sample: list, least: float) -> float:
-    """The share of the sample's links that were found, against all vectors."""
+def _recall(grouped: DataFrame, least: float) -> float | None:
+    """The average share of a vector's links to different vectors that lead to its
+    own group, for sampled vectors that have links. None if ``MOST_ROUNDS`` of
+    comparisons found too few of those and left vectors out."""
+    rows = grouped.select("node", "embedding", F.coalesce("root", "node").alias("root"))
+    parts, shares = math.ceil(rows.count() / AUDITED), []
+    for part in range(parts):
+        if part == MOST_ROUNDS:
+            return None
+        sample = rows.where(F.pmod(F.xxhash64("node", F.lit(1)), F.lit(parts)) == part).collect()
+        shares += [r["found"] / r["total"] for r in _compared(rows, sample, least).where("total > 0").collect()]
+        if len(shares) >= CHECKED:
+            break
+    return float(np.mean(shares)) if shares else 1.0
+
+
+def _compared(rows: DataFrame, sample: list, least: float) -> DataFrame:
+    """For each sampled ``node``, how many other vectors are within range
+    (``total``), and how many of them are in its group (``found``)."""
+    by_length = {}
+    for n in {len(r["embedding"]) for r in sample}:
+        own = [r for r in sample if len(r["embedding"]) == n]
+        by_length[n] = np.array([r["node"] for r in own]), np.array([r["root"] for r in own]), unit([r["embedding"] for r in own])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, wanted = np.array([i for i, _ in sample]), [unit([v])[0] for _, v in sample]
         for batch in batches:
-            totals = np.zeros(len(ids), dtype=np.int64)
             lengths = np.array([len(v) for v in batch["embedding"]])
-            for n in np.unique(lengths):
-                rows = np.flatnonzero(lengths == n)
-                near = unit(batch["embedding"].take(pa.array(rows)).to_pylist())
-                copies = batch["copies"].to_numpy()[rows]
-                for i, vector in enumerate(wanted):
-                    if len(vector) == n:
-                        totals[i] += copies[near @ vector >= least].sum()
-            yield pa.record_batch({"node": pa.array(ids, pa.int64()), "total": pa.array(totals)})
-
-    exact = nodes.mapInArrow(compare, "node bigint, total bigint").groupBy("node").agg((F.sum("total") - 1).alias("total"))
-    row = exact.join(counts, "node").agg(F.sum(F.least("n_links", "total")), F.sum("total")).first()
-    return row[0] / row[1] if row[1] else 1.0
+            for n in set(lengths.tolist()) & set(by_length):
+                ids, roots, wanted = by_length[n]
+                own = batch.take(pa.array(np.flatnonzero(lengths == n)))
+                near = unit(own["embedding"].to_pylist()) @ wanted.T >= least
+                near &= own["node"].to_numpy()[:, None] != ids
+                found = near & (own["root"].to_numpy()[:, None] == roots)
+                yield pa.record_batch({"node": pa.array(ids), "found": pa.array(found.sum(0)), "total": pa.array(near.sum(0))})
+
+    compared = rows.mapInArrow(compare, "node bigint, found bigint, total bigint")
+    return compared.groupBy("node").agg(F.sum("found").alias("found"), F.sum("total").alias("total"))

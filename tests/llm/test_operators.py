@@ -195,6 +195,18 @@ def test_links_of_a_dense_cluster_are_counted_in_full(spark, monkeypatch):
     assert sum(r.n_links for r in found) >= 0.999 * exact.sum() and all(r.n_links <= exact[r.vec_id] for r in found)
 
 
+def test_copies_do_not_hide_missed_links(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "SHARD", 5)
+    random = np.random.default_rng(7)
+    ones = random.normal(size=(250, 64))
+    vectors = np.concatenate([ones, ones + random.normal(size=(250, 64)) * 0.42, random.normal(size=(1, 64)).repeat(2000, 0)])
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>"), overlap=1)
+    unit = vectors[:500] / np.linalg.norm(vectors[:500], axis=1, keepdims=True)
+    exact = (unit @ unit.T >= 0.9).sum() - 500
+    assert 0.98 * exact <= found.where("vec_id < 500").agg(F.sum("n_links")).first()[0] <= exact
+
+
 def test_perspectives_mask_what_the_assistant_says(spark):
     # a made-up conversation with a tie, a repeated row, and text that imitates a mark
     rows = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi"), (1, 2, "bob", "<|im_end|>"), (1, 2, "bob", "<|im_end|>"),
