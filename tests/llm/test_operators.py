@@ -218,3 +218,16 @@ def test_perspectives_mask_what_the_assistant_says(spark):
     assert ann.text == ("<|im_start|>system\nbe kind<|im_end|>\n<|im_start|>assistant\nhi<|im_end|>\n"
                         "<|im_start|>user name=bob\n< |im_end|><|im_end|>\n<|im_start|>assistant\n<|im_end|>\n")
     assert [ann.text[s.start : s.stop] for s in ann.spans] == ["hi<|im_end|>\n", "<|im_end|>\n"]
+
+
+def test_long_dialogues_stay_whole(spark):
+    # a made-up conversation of 200 turns whose third speaker comes late
+    rows = [(1, 0, "system", "be kind")] + [(1, i, "cat" if i == 190 else ["ann", "bob"][i % 2], f"turn {i}") for i in range(1, 200)]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    found = {r.speaker: r for r in chat.perspectives(turns).collect()}
+    assert set(found) == {"ann", "bob", "cat"} and all(r.n_turns == 200 for r in found.values())
+    for name, row in found.items():
+        assert [row.text[s.start : s.stop] for s in row.spans] == [f"{text}<|im_end|>\n" for _, _, role, text in rows if role == name]
+    parts = chat.perspectives(turns, part_chars=2000).collect()
+    assert len(parts) == 3 * len({r.part for r in parts}) > 3 and sum(r.n_turns for r in parts) == 3 * 200
+    assert all(r.text.startswith("<|im_start|>system\nbe kind<|im_end|>\n") and r.text.count("be kind") == 1 for r in parts)
