@@ -36,11 +36,21 @@ LEAST_TEXTS = 12
 #: Words that a process keeps at most before it starts anew.
 MOST_WORDS = 1_000_000
 WORD = re.compile(r"[^\W_]+")
+#: Letters that are read as one word; the pieces of a longer run share OVERLAP of them.
+LONGEST, OVERLAP = 64, 16
+
+
+def words_of(text: str) -> list[str]:
+    """The lower-case words of a text, runs without spaces in overlapping pieces."""
+    words = WORD.findall(text.lower())
+    if max(map(len, words), default=0) <= LONGEST:
+        return words
+    return [w[i : i + LONGEST] for w in words for i in range(0, max(1, len(w) - OVERLAP), LONGEST - OVERLAP)]
 
 
 def subwords(word: str) -> list[int]:
     """The buckets of a word's character 3- to 5-grams and of the word itself."""
-    marked = f"<{word[:64]}>"
+    marked = f"<{word}>"
     grams = [marked[i : i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)]
     return [zlib.crc32(g.encode()) % BUCKETS for g in (*grams, marked)]
 
@@ -49,7 +59,7 @@ def fit(labelled: list[tuple[str, int]]) -> np.ndarray:
     """The toxic class's lead over the clean class for each bucket, and for the
     bias last: what a trained model's embeddings and softmax come to."""
     numbers: dict[str, int] = {}
-    numbers_of = [[numbers.setdefault(w, len(numbers)) for w in WORD.findall(text.lower())] or [0] for text, _ in labelled]
+    numbers_of = [[numbers.setdefault(w, len(numbers)) for w in words_of(text)] or [0] for text, _ in labelled]
     numbers = numbers or {"": 0}
     labels = np.array([label for _, label in labelled], dtype=float)
     base = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
@@ -111,7 +121,7 @@ class WordScores(dict):
         return score
 
     def score(self, text: str) -> float:
-        words = WORD.findall(text.lower())
+        words = words_of(text)
         worst = 0.0
         if words:
             scores = np.fromiter(map(self.__getitem__, words), dtype=float, count=len(words))

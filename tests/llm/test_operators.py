@@ -166,6 +166,13 @@ def test_toxicity_finds_unseen_spellings(spark):
     assert toxicity.toxicity(frame(spark, ["a"]), labels.limit(0)).first().predicted == 0
 
 
+def test_toxicity_reads_long_runs_to_their_end():
+    # made-up words; "grumbl" is the bad one
+    model = toxicity.fit([("grumbl " * 5 if i % 2 else "kalomi " * 5, i % 2) for i in range(100)])
+    scores = toxicity.WordScores(model.tobytes())
+    assert scores.score("kalomi" * 20 + "grumbl" * 20) > 0.5 > scores.score("kalomi" * 40)
+
+
 def test_embedding_groups_match_all_pairs(spark):
     random = np.random.default_rng(3)
     centres = random.normal(size=(300, 16))
