@@ -7,8 +7,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import bpe, chat, embedding_dedup, exact_dedup, packing, passage_dedup, simhash, substring_dedup, token_counts, toxicity
+from mailsift.llm import (bpe, chat, embedding_dedup, exact_dedup, hard_negatives, packing, passage_dedup, periodic_runs, simhash,
+                          substring_dedup, token_counts, toxicity, warc)
 from mailsift.llm.tables import documents, spaced_words, text_bytes, texts, tokenizer_file
+from mailsift.session import scratch_path
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 MOST_TOKENS = 512
@@ -77,3 +79,30 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without the passages that occur twice."""
     kept = passage_dedup.without_repeats(documents(spark, data_dir))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it reads back from the WARC archives it was written to."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
+    return warc.read_archives(spark, path, payloads=False).drop("url")
+
+
+def repeating_stretches(docs: DataFrame) -> DataFrame:
+    """Every document's number of runs, its longest run, and digests of all runs
+    and of the text with each run cut to one period."""
+    found = periodic_runs.periodic_runs(docs)
+    order = F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    longest = found.withColumns({"longest": F.array_max(order), "lines": F.array_join(lines, "")})
+    start, length, period = -F.col("longest.start"), F.col("longest.length"), -F.col("longest.period")
+    return longest.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).cast("bigint").alias("exponent_milli"), F.sha2(F.col("lines").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every 50th vector."""
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
