@@ -33,12 +33,14 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsift.llm.marks import Marks
 from mailsift.llm.tables import saved, text_bytes
 
 #: Magic numbers of skippable frames: one with the dictionary, and an empty one.
 DICTIONARY_FRAME, EMPTY_FRAME = 0x184D2A5D, 0x184D2A50
 SEPARATOR = struct.pack("<II", EMPTY_FRAME, 0).decode("ascii")
-#: Payload bytes meant for one archive.
+#: Payload bytes meant for one archive of shared payloads. The others make one
+#: archive for each part of the input that Spark reads in one task.
 ARCHIVE_BYTES = 32 << 20
 #: Bytes of the first records that a dictionary is built from, and its size.
 SAMPLE_BYTES, DICTIONARY_BYTES = 2 << 20, 32 << 10
@@ -48,14 +50,19 @@ HOT = 1000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """``page_id, digest, refers_to`` for every page whose payload another page
-    with a larger id holds, among payloads of at least ``least_bytes``."""
-    large = pages.where(F.col("payload_bytes") >= least_bytes)
-    groups = saved(large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1"))
-    hot = F.broadcast(groups.where(F.col("n") * HOT > pages.count()).drop("n"))
-    rest = large.join(hot, "digest", "left_anti").join(groups.drop("n"), "digest")
-    return large.join(hot, "digest").unionByName(rest).where("page_id < refers_to").select(
+def shared_payloads(pages: DataFrame, least_bytes: int) -> DataFrame:
+    """``digest, refers_to, n, total_bytes`` for every payload of at least
+    ``least_bytes`` that several pages have; the largest ``page_id`` holds it."""
+    return pages.where(F.col("payload_bytes") >= least_bytes).groupBy("digest").agg(
+        F.max("page_id").alias("refers_to"), F.count("*").alias("n"), F.sum("payload_bytes").alias("total_bytes")).where("n > 1")
+
+
+def revisits(pages: DataFrame, shared: DataFrame) -> DataFrame:
+    """``page_id, digest, refers_to`` for every page whose payload a page with a
+    larger id holds."""
+    hot = F.broadcast(shared.where(F.col("n") * HOT > pages.count()).select("digest", "refers_to"))
+    rest = pages.join(hot, "digest", "left_anti").join(shared.select("digest", "refers_to"), "digest")
+    return pages.join(hot, "digest").unionByName(rest).where("page_id < refers_to").select(
         "page_id", "digest", "refers_to").distinct()
 
 
@@ -119,8 +126,10 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000, archive
         text_bytes(F.col("html")).alias("payload"),
     ).withColumns({"digest": F.sha1("payload"), "payload_bytes": F.octet_length("payload").cast("bigint")})
     sizes = saved(rows.select("page_id", "digest", "payload_bytes"))
-    total = sizes.agg(F.sum("payload_bytes")).first()[0] or 0
-    found = revisits(sizes, least_bytes).hint("shuffle_hash")
+    shared = saved(shared_payloads(sizes, least_bytes))
+    found = revisits(sizes, shared).hint("shuffle_hash")
+    total = shared.agg(F.sum("total_bytes")).first()[0] or 0
+    may_share = Marks(shared.select(F.xxhash64("digest").alias("key")), "key").column()(F.xxhash64("digest"))
     when = (date or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,9 +146,14 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000, archive
         for some in itertools.batched(frames(records()), 64):
             yield pa.record_batch({"value": pa.array(some, pa.binary())})
 
-    (rows.repartition(max(1, -(-total // archive_bytes)), "page_id", "digest")
-     .join(found, ["page_id", "digest"], "left").mapInArrow(archive, "value binary")
-     .select(F.col("value").cast("string").alias("value")).write.option("lineSep", SEPARATOR).text(path))
+    def write(some: DataFrame) -> None:
+        records = some.mapInArrow(archive, "value binary").select(F.col("value").cast("string").alias("value"))
+        records.write.mode("append").option("lineSep", SEPARATOR).text(path)
+
+    # Most payloads occur once and go from the scan right into an archive.
+    write(rows.where(~may_share).withColumn("refers_to", F.lit(None).cast("bigint")))
+    write(rows.where(may_share).repartition(max(1, -(-total // archive_bytes)), "page_id", "digest")
+          .join(found, ["page_id", "digest"], "left"))
 
 
 def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
