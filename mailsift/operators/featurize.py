@@ -22,7 +22,8 @@ NUM_FEATURES = 4096
 
 @dataclass(frozen=True)
 class Featurizer:
-    """Settings of the text-to-vector transform; saved with every model."""
+    """Settings of the text-to-vector transform. A model store keeps them with the
+    models trained on them."""
 
     first_stop_words: tuple[str, ...]
     second_stop_words: tuple[str, ...]

@@ -124,7 +124,7 @@ class Learner:
 
 class NaiveBayesLearner(Learner):
     kind = "naive_bayes"
-    chunk = 512  # batches per pass; a pass writes chunk x classes x features parameters
+    chunk = 256  # batches per pass; a pass writes and sends around chunk x classes x features parameters
 
     def __init__(self, classes=("0", "1"), alpha: float = 1.0, num_features: int = 4096):
         self.classes = list(classes)

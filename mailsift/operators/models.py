@@ -10,12 +10,13 @@ no join against the examples.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions.vectors import array_sum, dense_by_key, sparse_dot
+from mailsift.operators.featurize import Featurizer
 from mailsift.session import literal_rows
 
 # Largest model (classes x features) that may be embedded in a query plan.
@@ -180,6 +181,7 @@ class SavedModel:
     kind: str
     classes: list[str] | None
     frame: DataFrame  # one row with a ``model`` struct
+    features: Featurizer | None = None  # what it was trained on, if the store knows
 
     @property
     def value(self) -> Column:
@@ -196,7 +198,7 @@ class SavedModel:
         (every micro-batch of a stream) reuse it without reading the store."""
         held = self.frame.cache()
         held.count()
-        return SavedModel(self.name, self.version, self.version_id, self.kind, self.classes, held)
+        return replace(self, frame=held)
 
     def predict(self, m: Column, indices: Column, values: Column) -> Column:
         """Predicted label, given the attached model column ``m``."""
@@ -207,6 +209,17 @@ class SavedModel:
         raise ValueError(f"{self.kind} models do not predict classes")
 
 
+def predict_by_name(store, model_name: str, examples: DataFrame, text_col: str = "text") -> DataFrame:
+    """``examples`` plus ``prediction``, knowing only a model's name: features are
+    built by the settings saved with it."""
+    model = load_saved(store, model_name)
+    if model.features is None:
+        raise LookupError(f"model {model_name!r} was saved without feature settings")
+    scored = model.attach(model.features.transform(examples, text_col))
+    prediction = model.predict(F.col("_model"), F.col("indices"), F.col("values"))
+    return scored.select(*examples.columns, prediction.alias("prediction"))
+
+
 def load_saved(store, model_name: str, version_row: Row | None = None) -> SavedModel:
     """The copy of ``model_name`` a reader should load, as a ``SavedModel``."""
     spark = store.spark
@@ -224,4 +237,4 @@ def load_saved(store, model_name: str, version_row: Row | None = None) -> SavedM
     else:
         raise ValueError(f"unknown model kind {row.kind!r}")
     return SavedModel(model_name, int(row.version), int(row.version_id), row.kind,
-                      list(row.classes) if row.classes is not None else None, frame)
+                      list(row.classes) if row.classes is not None else None, frame, store.features_of(row))

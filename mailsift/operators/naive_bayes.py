@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mailsift.operators.models import argmax_label, nb_scores
 from mailsift.session import literal_rows
 
 DOC_COUNT = -1  # pseudo-feature carrying one per example
@@ -148,29 +149,32 @@ def run_state(rows: DataFrame, plan: DataFrame, base_terms: DataFrame | None, ba
     return filled.select("batch", "seq", "version_id", "label", "feature", value.alias("value"))
 
 
+def models_by_batch(state: DataFrame, classes: list[str], num_features: int, alpha: float) -> DataFrame:
+    """``batch, model``: the state of ``run_state`` as one dense model per batch,
+    in the form that ``models.nb_scores`` reads."""
+    a = float(alpha)
+    is_term = F.col("feature") >= 0
+    per_class = state.groupBy("batch", "label").agg(
+        F.transform(F.array_sort(F.collect_list(F.when(is_term, F.struct("feature", "value")))), lambda e: e["value"]).alias("totals"),
+        F.sum(F.when(is_term, F.col("value"))).alias("s"), F.max(F.when(~is_term, F.col("value"))).alias("n"))
+    log_prob = F.transform("totals", lambda v: F.ln((v + F.lit(a)) / (F.col("s") + F.lit(num_features * a))))
+    position = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("label"))
+    found = per_class.select("batch", F.struct(position.alias("pos"), "label", "n", log_prob.alias("log_prob")).alias("c")).groupBy(
+        "batch").agg(F.sort_array(F.collect_list("c")).alias("cls"), F.sum("c.n").alias("n_all"))
+    entries = F.transform("cls", lambda c: F.struct(
+        c["label"].alias("label"), F.ln(F.try_divide(c["n"], F.col("n_all"))).alias("log_prior"), c["log_prob"].alias("log_prob")))
+    return found.select("batch", F.struct(F.transform("cls", lambda c: c["label"]).alias("labels"), entries.alias("classes")).alias("model"))
+
+
 def score_holdouts(rows: DataFrame, state: DataFrame, classes: list[str], num_features: int,
                    alpha: float) -> DataFrame:
-    """``batch, accuracy`` of each batch's held-out rows under the model
+    """``batch, n_correct, accuracy`` of each batch's held-out rows under the model
     after that batch (ties go to the first class; rows without terms score
-    their prior)."""
-    a = float(alpha)
-    params = state.filter(F.col("feature") >= 0)
-    totals = params.groupBy("batch", "label").agg(F.sum("value").alias("s"))
-    log_prob = params.join(totals, ["batch", "label"]).select(
-        "batch", "label", "feature", F.ln((F.col("value") + F.lit(a)) / (F.col("s") + F.lit(num_features * a))).alias("lp"))
-    counts = state.filter(F.col("feature") == DOC_COUNT).select("batch", "label", F.col("value").alias("n"))
-    priors = counts.withColumn("n_all", F.sum("n").over(Window.partitionBy("batch"))).select(
-        "batch", "label", F.ln(F.try_divide("n", "n_all")).alias("prior"))
-    held = rows.filter(F.col("is_holdout")).select("batch", "record_id", F.col("label").alias("truth"), "indices", "values")
-    terms = held.select("batch", "record_id", F.inline_outer(F.arrays_zip(F.col("indices").alias("feature"),
-                                                                           F.col("values").alias("x")))) \
-        .filter(F.col("feature").isNotNull())
-    dots = terms.join(log_prob, ["batch", "feature"]).groupBy("batch", "record_id", "label").agg(
-        F.sum(F.col("x") * F.col("lp")).alias("dot"))
-    positions = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(c).alias("label")) for i, c in enumerate(classes)])
-    per_class = held.select("batch", "record_id", "truth", F.inline(positions))
-    scores = per_class.join(priors, ["batch", "label"], "left").join(dots, ["batch", "record_id", "label"], "left") \
-        .withColumn("score", F.col("prior") + F.coalesce("dot", F.lit(0.0)))
-    preds = scores.groupBy("batch", "record_id", "truth").agg(
-        F.max_by("label", F.struct(F.col("score"), -F.col("pos"))).alias("prediction"))
-    return preds.groupBy("batch").agg(F.avg((F.col("prediction") == F.col("truth")).cast("double")).alias("accuracy"))
+    their prior). The models of a run, batches x classes x features numbers at
+    most, are sent to the rows, which keep their features."""
+    models = F.broadcast(models_by_batch(state, classes, num_features, alpha))
+    scored = rows.filter(F.col("is_holdout")).join(models, "batch")
+    prediction = argmax_label(F.col("model.labels"), nb_scores(F.col("model"), F.col("indices"), F.col("values")))
+    correct = (prediction == F.col("label")).cast("bigint")
+    return scored.select("batch", correct.alias("correct")).groupBy("batch").agg(
+        F.sum("correct").alias("n_correct"), F.avg("correct").alias("accuracy"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.operators import naive_bayes as NB
+from mailsift.operators.featurize import Featurizer
 from mailsift.operators.learners import KMeansLearner, Learner, LinearSVMLearner, MLPLearner, NaiveBayesLearner, assign
 from mailsift.operators.models import load_saved
 from mailsift.plans.common import default_featurizer, featurized_examples
@@ -21,6 +22,7 @@ from mailsift.sources.store import ModelStore, read_or_empty
 from mailsift.streaming.jobs import (KeyedMerge, Landing, StreamScoring, StreamTraining,
                                      line_stream, record_stream, run_to_end, saved_model_predictor,
                                      examples_of_lines, write_partition)
+from mailsift.streaming.pooled import PooledScoring, PooledTraining
 
 
 LINES_FILE = "mail_lines.parquet"
@@ -68,6 +70,25 @@ def nb_train_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_stream(spark, data_dir, NaiveBayesLearner(), "mail_nb_stream").results(spark)
 
 
+def nb_train_stream_batched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes trained on the training stream with one update per
+    micro-batch, however many lines it holds."""
+    job = PooledTraining(NaiveBayesLearner(), default_featurizer(spark, data_dir), scratch_path(spark, "pooled"), "mail_nb_pooled")
+    job.run(_lines(spark, data_dir, "train"))
+    return job.lines(spark)
+
+
+def train_then_score(spark: SparkSession, train_lines: DataFrame, test_lines: DataFrame, featurizer: Featurizer) -> DataFrame:
+    """Naive Bayes trained on one stream of lines until it is exhausted, then
+    reported on all records of another."""
+    root = scratch_path(spark, "text-streams")
+    training = PooledTraining(NaiveBayesLearner(), featurizer, f"{root}/training", "mail_nb_text")
+    training.run(train_lines)
+    scoring = PooledScoring(load_saved(training.store(spark), training.model_name), f"{root}/scoring")
+    scoring.run(test_lines)
+    return scoring.report(spark)
+
+
 def svm_train_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear SVM trained line by line from the training stream."""
     return _train_stream(spark, data_dir, LinearSVMLearner(), "mail_svm_stream").results(spark)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from mailsift.sources.records import encode_label
 
 ENVELOPE_TYPE = "map<string,map<string,string>>"
-STRICT = {"allowSingleQuotes": "false"}
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 RECORD_WIDTH = 3
 
 
@@ -56,10 +56,12 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     # The parsed map is its own column: it is used several times below, and
     # a column keeps Spark from parsing the JSON once per use.
     lines = lines.withColumn("_parsed", F.from_json(F.concat(F.lit("["), value_col, F.lit("]")), f"array<{ENVELOPE_TYPE}>", STRICT))
-    # The parser stops at the end of the first value and ignores what follows.
-    # What could close the brackets around the line early can't also fit braces.
+    # The parser stops at the end of the first value and ignores what follows. A
+    # line that closes the brackets around it early has a "}" and a "]" in a row,
+    # and doesn't also fit braces; few lines need this second look.
     braced = F.from_json(F.concat(F.lit('{"v":'), value_col, F.lit("}")), "v map<string,string>", STRICT)
-    whole = (F.size("_parsed") == 1) & braced["v"].isNotNull()
+    closes = F.col(value_col).rlike(r"\}[ \t\r\n]*\]")
+    whole = (F.size("_parsed") == 1) & F.when(closes, braced["v"].isNotNull()).otherwise(True)
     lines = lines.withColumn("_parsed", F.when(whole, F.get("_parsed", F.lit(0))))
     parsed = F.col("_parsed")
     records = F.transform(
@@ -84,7 +86,11 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
 def decode_envelopes(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "channel")) -> DataFrame:
     """One row per record of a valid line: ``keep..., position, outer_key,
     fields``. Bad lines and ``{}`` give no rows."""
-    parsed = parse_lines(lines)
+    return decoded_records(parse_lines(lines), keep)
+
+
+def decoded_records(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """The records of lines that ``parse_lines`` has parsed."""
     # A bad line has null records; the outer generator plus a filter on its
     # output keeps the decoding from being pushed below into the scan twice.
     return parsed.select(
@@ -126,27 +132,22 @@ def bind_records(decoded: DataFrame, keep: tuple[str, ...] = ("line_id", "positi
     )
 
 
-def ingest_rejects(lines: DataFrame) -> DataFrame:
+def ingest_rejects(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Bad lines (``position`` null, ``raw`` the line) and bad records of
     valid lines (``raw`` null)."""
-    parsed = parse_lines(lines)
-    bad_lines = parsed.filter(~F.col("valid_line")).select(
-        "line_id",
-        F.lit(None).cast("int").alias("position"),
-        F.lit("bad_line").alias("reason"),
-        F.col("value").alias("raw"),
-    )
-    bad_records = (
-        parsed.select("line_id", F.posexplode_outer("records").alias("position", "record"))
-        .filter(F.col("record").isNotNull() & ~record_is_valid(F.col("record.fields")))
-        .select(
-            "line_id",
-            F.col("position").cast("int").alias("position"),
-            F.lit("bad_record").alias("reason"),
-            F.lit(None).cast("string").alias("raw"),
-        )
-    )
-    return bad_lines.unionByName(bad_records)
+    return rejected(parse_lines(lines), keep)
+
+
+def rejected(parsed: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """The rejects of lines that ``parse_lines`` has parsed."""
+
+    def reject(position: Column, reason: str, raw: Column) -> Column:
+        return F.struct(position.cast("int").alias("position"), F.lit(reason).alias("reason"), raw.cast("string").alias("raw"))
+
+    positions = F.filter(F.transform("records", lambda r, i: F.when(~record_is_valid(r["fields"]), i)), lambda i: i.isNotNull())
+    found = F.when(F.col("valid_line"), F.transform(positions, lambda i: reject(i, "bad_record", F.lit(None)))).otherwise(
+        F.array(reject(F.lit(None), "bad_line", F.col("value"))))
+    return parsed.select(*keep, F.inline_outer(found)).filter(F.col("reason").isNotNull())
 
 
 def line_summary(lines: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
-"""The model store: versioned model copies kept as three tables.
+"""The model store: versioned model copies kept as tables.
 
 * ``model_versions``: one row per saved copy, with ``complete`` true only
   for copies that were fully written.
 * ``model_terms``: non-zero parameters ``(version_id, label, feature, value)``.
 * ``model_classes``: per-class row counts ``(version_id, label, n_rows)``.
 * ``model_arrays`` (perceptron only): ``(version_id, name, row, values)``.
+* ``model_settings``: the feature settings that versions were trained on, stop
+  lists included. Versions with the same settings share one row.
 
 Writes are append-only: a new version writes its parameters first and its
 ``model_versions`` row last, so a crash leaves parameters that no version
@@ -14,7 +16,10 @@ the newest complete copy.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
+import hashlib
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -22,14 +27,18 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from mailsift.operators.featurize import Featurizer
+
 VERSIONS_SCHEMA = (
     "version_id bigint, model_name string, kind string, version bigint, classes array<string>, "
     "num_features int, alpha double, intercept double, rows_seen bigint, last_batch_id bigint, "
-    "saved_at timestamp, complete boolean"
+    "saved_at timestamp, complete boolean, settings_id string"
 )
 TERMS_SCHEMA = "version_id bigint, label string, feature int, value double"
 CLASSES_SCHEMA = "version_id bigint, label string, n_rows bigint"
 ARRAYS_SCHEMA = "version_id bigint, name string, row int, values array<double>"
+SETTINGS_SCHEMA = ("settings_id string, first_stop_words array<string>, second_stop_words array<string>, "
+                   "num_features int, normalize boolean")
 
 
 def latest_complete(versions: DataFrame) -> DataFrame:
@@ -84,13 +93,19 @@ def audit(versions: DataFrame, terms: DataFrame, classes: DataFrame) -> DataFram
 
 @dataclass
 class ModelStore:
-    """Paths of the store tables; read-only stores may be single files."""
+    """Paths of the store tables; read-only stores may be single files.
+
+    Copies saved through a store with ``features`` carry these settings, so that a
+    scorer needs only the model's name (``features_of``).
+    """
 
     spark: SparkSession
     versions_path: str
     terms_path: str
     classes_path: str
     arrays_path: str | None = None
+    settings_path: str | None = None
+    features: Featurizer | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> ModelStore:
@@ -100,11 +115,11 @@ class ModelStore:
                    f"{d}/model_classes.parquet", None)
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str) -> ModelStore:
+    def at(cls, spark: SparkSession, root: str, features: Featurizer | None = None) -> ModelStore:
         """A writable store of Parquet folders under ``root``."""
         r = root.rstrip("/")
         return cls(spark, f"{r}/model_versions", f"{r}/model_terms", f"{r}/model_classes",
-                   f"{r}/model_arrays")
+                   f"{r}/model_arrays", f"{r}/model_settings", features)
 
     def _read(self, path: str | None, schema: str) -> DataFrame:
         if path is None:
@@ -172,12 +187,35 @@ class ModelStore:
         (``complete`` true); their parameters must already be written."""
         names = [f.strip().split()[0] for f in VERSIONS_SCHEMA.split(",")]
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [tuple({**v, "saved_at": now, "complete": True}[n] for n in names) for v in versions]
+        common = {"saved_at": now, "complete": True, "settings_id": self._saved_settings() if versions else None}
+        rows = [tuple({**v, **common}[n] for n in names) for v in versions]
         if rows:
             self.spark.createDataFrame(rows, VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(
                 self.versions_path)
         return [Row(**dict(zip(names, r))) for r in rows]
 
+    def settings(self) -> DataFrame:
+        return self._read(self.settings_path, SETTINGS_SCHEMA)
+
+    def _saved_settings(self) -> str | None:
+        """The id of this store's feature settings, written if they are new."""
+        if self.features is None:
+            return None
+        values = dataclasses.asdict(self.features)
+        settings_id = hashlib.sha256(json.dumps(values, sort_keys=True).encode()).hexdigest()
+        if self.settings().filter(F.col("settings_id") == settings_id).isEmpty():
+            row = (settings_id, list(self.features.first_stop_words), list(self.features.second_stop_words),
+                   self.features.num_features, self.features.normalize)
+            self.spark.createDataFrame([row], SETTINGS_SCHEMA).coalesce(1).write.mode("append").parquet(self.settings_path)
+        return settings_id
+
+    def features_of(self, version: Row) -> Featurizer | None:
+        """The feature settings a copy was trained on; None if none were stored."""
+        if version.settings_id is None:
+            return None
+        row = self.settings().filter(F.col("settings_id") == version.settings_id).first()
+        return Featurizer(tuple(row.first_stop_words), tuple(row.second_stop_words), row.num_features, row.normalize)
+
     def save(self, *, model_name: str, kind: str, version: int, classes: list[str] | None,
              num_features: int, alpha: float | None, intercept: float | None, rows_seen: int,
              last_batch_id: int, terms: DataFrame | None = None, class_rows: DataFrame | None = None,
@@ -209,7 +247,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet data at ``path``, or an empty frame if nothing is there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

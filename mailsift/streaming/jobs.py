@@ -28,11 +28,12 @@ from mailsift.operators.learners import Learner
 from mailsift.operators.models import SavedModel
 from mailsift.operators.split import mark_holdout
 from mailsift.session import local_rows
-from mailsift.sources.envelopes import bind_records, decode_envelopes, ingest_rejects
+from mailsift.sources.envelopes import bind_records, decoded_records, parse_lines, rejected
 from mailsift.sources.records import CLASSES
 from mailsift.sources.store import ModelStore, read_or_empty, write_metrics
 
 LINES_SCHEMA = "line_id bigint, channel string, received_at timestamp, value string"
+LINE_COLUMNS = ("line_id", "channel", "received_at")
 LINES_PER_RUN = 4096  # training lines applied (and their sizes held on the Spark driver) at once
 RECORDS_SCHEMA = ("record_id bigint, channel string, received_at timestamp, subject string, message string, "
                   "label_raw string")
@@ -56,6 +57,14 @@ def line_stream(spark: SparkSession, folder: str, channel: str | None = None, fi
     return lines.filter(F.col("channel") == channel) if channel else lines
 
 
+def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of plain text (``value``) as a stream from the files of ``folder``."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder)
+
+
 def record_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed records as a stream from the Parquet files of ``folder``."""
@@ -100,8 +109,13 @@ def examples_of_lines(lines: DataFrame, featurizer: Featurizer, classes=CLASSES)
     """Valid records with a message (and, unless ``classes`` is None, a label
     among ``classes``) with their features. Records carry no id, so
     ``record_id`` is a hash of (line, position)."""
-    decoded = decode_envelopes(lines, keep=("line_id", "channel", "received_at"))
-    recs = bind_records(decoded).filter(F.col("message").isNotNull())
+    return examples_of_parsed(parse_lines(lines), featurizer, classes)
+
+
+def examples_of_parsed(parsed: DataFrame, featurizer: Featurizer, classes=CLASSES) -> DataFrame:
+    """The same for lines that ``parse_lines`` has parsed."""
+    keep = tuple(c for c in LINE_COLUMNS if c in parsed.columns)
+    recs = bind_records(decoded_records(parsed, keep), (*keep, "position")).filter(F.col("message").isNotNull())
     if classes is not None:
         recs = recs.filter(F.col("label").isin(*classes))
     keyed = recs.withColumn("record_id", F.xxhash64("line_id", "position"))
@@ -125,10 +139,11 @@ class StreamTraining:
         """Apply every line of the micro-batch not yet in the store, in line
         order; each line is one training batch."""
         spark = batch.sparkSession
-        write_partition(ingest_rejects(batch), self.rejects_path, batch_id)
-        feats = examples_of_lines(batch, self.featurizer)
+        parsed = parse_lines(batch).persist()
+        feats = examples_of_parsed(parsed, self.featurizer)
         split = mark_holdout(feats, "record_id", "line_id", 0.2, self.seed).cache()
         try:
+            write_partition(rejected(parsed), self.rejects_path, batch_id)
             sizes = split.groupBy("line_id").agg(
                 F.count(F.when(~F.col("is_holdout"), 1)).alias("n_train"),
                 F.count(F.when(F.col("is_holdout"), 1)).alias("n_holdout"))
@@ -163,6 +178,7 @@ class StreamTraining:
                     raise RuntimeError(f"stopped after {len(chunk)} lines")
         finally:
             split.unpersist()
+            parsed.unpersist()
 
     def run(self, lines: DataFrame, checkpoint: str) -> None:
         run_to_end(lines, self.handle, checkpoint)
@@ -228,13 +244,12 @@ class Landing:
     rejects_path: str
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
+        parsed = parse_lines(batch).persist()
         try:
-            decoded = decode_envelopes(batch, keep=("line_id", "channel", "received_at"))
-            write_partition(bind_records(decoded), self.records_path, batch_id)
-            write_partition(ingest_rejects(batch), self.rejects_path, batch_id)
+            write_partition(bind_records(decoded_records(parsed, LINE_COLUMNS)), self.records_path, batch_id)
+            write_partition(rejected(parsed), self.rejects_path, batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     def run(self, lines: DataFrame, checkpoint: str) -> None:
         run_to_end(lines, self.handle, checkpoint)

@@ -111,6 +111,7 @@ def test_bind_can_fail_on_invalid_records(spark):
 # Made-up lines that only a lenient parser takes for one JSON object.
 @pytest.mark.parametrize("value", [
     '{"0": {"s": "a", "m": "b", "l": "ham"}} tail', '{"0": {"s": "a"}}{"1": {"s": "b"}}', '{"0": {"s": "a"}},{"1": {"s": "b"}}',
+    '{"0": {"s": NaN, "m": "b", "l": "ham"}}', '{"0": {"s": "a", "m": -Infinity, "l": "ham"}}', '{"0": {"s": "a"}} ]',
     "{'0': {'s': 'a'}}", '{"0": {"s": "a"}}]', '{"0": {"s": "a"}}}', '{}],[{}', '[{"0": {"s": "a"}}]', "", " ", "null"])
 def test_only_one_whole_json_object_is_a_line(spark, value):
     lines = lines_frame(spark, [value, '{"0": {"s": "a", "m": "b", "l": "ham"}}', " {} "])
