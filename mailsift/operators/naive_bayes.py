@@ -10,10 +10,13 @@ both.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailsift.operators.models import argmax_label, nb_scores
+from mailsift.operators import solvers
+from mailsift.operators.models import argmax_label, check_size, nb_scores
 from mailsift.session import literal_rows
 
 DOC_COUNT = -1  # pseudo-feature carrying one per example
@@ -178,3 +181,32 @@ def score_holdouts(rows: DataFrame, state: DataFrame, classes: list[str], num_fe
     correct = (prediction == F.col("label")).cast("bigint")
     return scored.select("batch", correct.alias("correct")).groupBy("batch").agg(
         F.sum("correct").alias("n_correct"), F.avg("correct").alias("accuracy"))
+
+
+def leave_one_out(feats: DataFrame, sums: DataFrame, classes: list[str], num_features: int, alphas: tuple[float, ...]) -> DataFrame:
+    """``feats`` plus ``predictions``, one class for each of ``alphas``: what the
+    model of all other examples would say. ``sums`` are the ``class_sums`` of the
+    same ``feats``; no model is fitted again, as each row is taken out of the sums
+    where it is scored.
+
+    A class without other examples is never predicted, and a lone example is
+    predicted to be of the first class.
+    """
+    check_size(len(classes), num_features)
+    totals, counts = np.zeros((len(classes), num_features)), np.zeros(len(classes))
+    for r in sums.collect():  # classes x features numbers at most
+        if r.feature == DOC_COUNT:
+            counts[classes.index(r.label)] = r.total
+        else:
+            totals[classes.index(r.label), r.feature] = r.total
+    shared = feats.sparkSession.sparkContext.broadcast((totals, counts))
+    solve = solvers.leave_one_out
+
+    @F.arrow_udf("array<int>")
+    def positions(indices: pa.Array, values: pa.Array, label: pa.Array) -> pa.Array:
+        return pa.array(list(solve(indices, values, label.to_numpy(), *shared.value, alphas)), pa.list_(pa.int32()))
+
+    names = F.array(*[F.lit(c) for c in classes])
+    found = positions("indices", "values", F.array_position(names, F.col("label")) - 1)
+    return feats.filter(F.col("label").isin(*classes)).withColumn("_found", found).withColumn(
+        "predictions", F.transform("_found", lambda i: F.get(names, i))).drop("_found")

@@ -8,8 +8,8 @@ the shards (parameter mixing: Zinkevich et al. 2010, McMahan et al. 2017).
 Shard membership and row order depend only on ids and the seed, never on
 partitioning, so results repeat on any cluster.
 
-This module is shipped to Python workers by value and imports only numpy and
-pandas.
+This module is shipped to Python workers by value and imports only numpy,
+pandas and pyarrow.
 """
 
 from __future__ import annotations
@@ -19,10 +19,37 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# --- Naive Bayes: each example under the model of all others --------------------
+
+
+def leave_one_out(indices: pa.Array, values: pa.Array, labels: np.ndarray, totals: np.ndarray, counts: np.ndarray,
+                  alphas: tuple[float, ...]) -> np.ndarray:
+    """Predicted class (rows x alphas) of examples that are part of the sums
+    ``totals`` (classes x features) and ``counts`` (classes): each is taken out of
+    its own class first. Scores are rounded to 10 decimals, so that ties which only
+    differ in the order of additions are ties; the first class wins them."""
+    lengths = indices.value_lengths().to_numpy(zero_copy_only=False)
+    row = np.repeat(np.arange(len(lengths)), lengths)
+    feature, value = indices.flatten().to_numpy(), values.flatten().to_numpy()
+    mass = np.bincount(row, value, minlength=len(lengths))
+    scores = np.empty((len(totals), len(lengths), len(alphas)))
+    for c, (total, count) in enumerate(zip(totals, counts)):
+        own = labels == c
+        others = np.maximum(total[feature] - own[row] * value, 0.0)
+        other_mass = np.maximum(total.sum() - own * mass, 0.0)
+        with np.errstate(divide="ignore"):
+            prior = np.log((count - own) / max(counts.sum() - 1.0, 1.0))
+        for a, alpha in enumerate(alphas):
+            terms = np.bincount(row, value * np.log(others + alpha), minlength=len(lengths))
+            scores[c, :, a] = prior + terms - mass * np.log(other_mass + alpha * len(total))
+    return np.round(scores, 10).argmax(axis=0)
+
+
 # --- Linear SVM: hinge loss, L2 penalty, rate 1 / (alpha (1000 + t)) ----------
 
 
@@ -64,6 +91,36 @@ def hinge_shard(batches: Iterator[pd.DataFrame], w: np.ndarray, b: float, t0: in
         yield pd.DataFrame({"feature": features, "value": np.concatenate([w[nz] * n, [b * n, float(n)]])})
 
 
+def one_vs_rest_pass(rows: pd.DataFrame, w: np.ndarray, b: np.ndarray, t0: int, alpha: float) -> tuple[np.ndarray, np.ndarray, int]:
+    """``hinge_sgd_pass`` for several classes at once, each against all others.
+    ``w`` is features x classes, and ``y`` the position of the row's class."""
+    v, b, scale, t = w.copy(), b.copy(), 1.0, int(t0)
+    for own, idx, val in zip(rows["y"].to_numpy(), rows["indices"], rows["values"]):
+        y = np.full(len(b), -1.0)
+        y[own] = 1.0
+        eta = 1.0 / (alpha * (1000.0 + t))
+        step = eta * y * (y * (scale * (val @ v[idx]) + b) <= 1.0)
+        scale *= 1.0 - eta * alpha
+        v[idx] += np.outer(val, step / scale)
+        b += step
+        t += 1
+        if scale < 1e-9:
+            v *= scale
+            scale = 1.0
+    return v * scale, b, t
+
+
+def one_vs_rest_shard(batches: Iterator[pd.DataFrame], w: np.ndarray, b: np.ndarray, t0: int, alpha: float) -> Iterator[pd.DataFrame]:
+    """Run one shard and emit ``feature, values`` (one number per class), weighted by
+    the shard's row count ``n``; feature -1 holds the intercepts."""
+    t = t0
+    for rows in batches:
+        w, b, t = one_vs_rest_pass(rows, w, b, t, alpha)
+    if n := t - t0:
+        used = np.flatnonzero(w.any(axis=1))
+        yield pd.DataFrame({"feature": np.r_[used, -1].astype(np.int32), "values": [*(w[used] * n), b * n], "n": float(n)})
+
+
 # --- Perceptron: 4096 -> 100 ReLU -> 1 logistic, log loss, L2, Adam -----------
 
 PARAM_NAMES = ("W1", "b1", "W2", "b2")

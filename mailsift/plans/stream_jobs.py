@@ -55,7 +55,8 @@ def merge_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _training(spark: SparkSession, data_dir: str, learner: Learner, name: str, root: str | None = None,
               fail_after_lines: int | None = None) -> StreamTraining:
     root = root or scratch_path(spark, f"{name}-stream")
-    return StreamTraining(learner, default_featurizer(spark, data_dir), ModelStore.at(spark, f"{root}/store"),
+    fz = default_featurizer(spark, data_dir)
+    return StreamTraining(learner, fz, ModelStore.at(spark, f"{root}/store", fz),
                           name, f"{root}/metrics", f"{root}/rejects", fail_after_lines=fail_after_lines)
 
 

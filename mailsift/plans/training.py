@@ -1,10 +1,9 @@
 """Batch-by-batch training over the landed training mail.
 
 Training examples are featurised once, ranked by id, cut into batches of
-``B`` with a fifth of each held out, and written once as a table partitioned
-by batch (this also cuts the lineage). Each batch then reads only its own
-partition: its training rows update the model, a complete model version is
-saved, and its held-out rows are scored against that saved version. Every
+``B`` with a fifth of each held out, and written once as a table in batch order
+(this also cuts the lineage). Each batch then reads only the files that hold it:
+its training rows update the model, a complete model version is saved, and its held-out rows are scored against that saved version. Every
 batch's metric is written with a partition overwrite, so a rerun of a batch
 replaces its row.
 """
@@ -20,7 +19,7 @@ from mailsift.operators.learners import (KMeansLearner, Learner, LinearSVMLearne
                                          NaiveBayesLearner, assign, cluster_sums, moved_centres)
 from mailsift.operators.models import load_saved
 from mailsift.operators.split import holdout_split
-from mailsift.plans.common import featurized_examples
+from mailsift.plans.common import default_featurizer, featurized_examples
 from mailsift.session import local_rows, scratch_path
 from mailsift.sources.store import ModelStore, read_metrics, write_metrics
 
@@ -71,12 +70,14 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_table(spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_BATCH, seed: int = 0,
                 holdout: float = 0.2, features: DataFrame | None = None) -> BatchTable:
     """Training examples cut into batches of ``batch_size`` with holdout flags,
-    written partitioned by batch. ``features`` may carry examples already
-    featurised (several batch sizes over one featurisation)."""
+    written in batch order: the number of files follows the data, and the files'
+    statistics lead a read of some batches to the few that hold them. ``features``
+    may carry examples already featurised (several batch sizes over one
+    featurisation)."""
     feats = features if features is not None else training_features(spark, data_dir)
     split = holdout_split(feats.select("record_id"), "record_id", batch_size, holdout, seed)
     path = scratch_path(spark, "batches")
-    feats.join(split, "record_id").write.partitionBy("batch_id").parquet(path)
+    feats.join(split, "record_id").repartitionByRange("batch_id").sortWithinPartitions("batch_id").write.parquet(path)
     sizes_path = f"{path}-sizes"
     spark.read.parquet(path).groupBy("batch_id").agg(
         F.count(F.when(~F.col("is_holdout"), 1)).alias("n_train"),
@@ -120,7 +121,7 @@ def _run(spark: SparkSession, data_dir: str, learner: Learner, label: str, batch
          root: str | None = None, batches: BatchTable | None = None) -> TrainingRun:
     root = root or scratch_path(spark, "training")
     batches = batches or batch_table(spark, data_dir, batch_size)
-    store = ModelStore.at(spark, f"{root}/store")
+    store = ModelStore.at(spark, f"{root}/store", default_featurizer(spark, data_dir))
     return run_batches(spark, learner, batches, store, f"mail_{label}_{batch_size}", f"{root}/metrics", label)
 
 

@@ -44,13 +44,15 @@ def label_mapping(records: DataFrame) -> DataFrame:
     )
 
 
-def examples(records: DataFrame) -> DataFrame:
-    """Labelled examples of both channels: ``record_id, channel, text, label``."""
-    deduped = dedupe_records(records.select("record_id", "channel", "message", "label_raw"))
+def examples(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Labelled examples of both channels: ``record_id, channel, text, label``
+    and the columns ``keep``."""
+    deduped = dedupe_records(records.select("record_id", "channel", "message", "label_raw", *keep))
     return (
         deduped.select(
             "record_id",
             "channel",
+            *keep,
             F.col("message").alias("text"),
             encode_label(F.col("label_raw")).alias("label"),
         )
