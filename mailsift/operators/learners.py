@@ -88,7 +88,7 @@ def run_shards(rows: DataFrame, shards: int, shard_pass, schema: str) -> DataFra
 def check_two(classes: list[str]) -> list[str]:
     """The classes of a learner that tells the second class from the first."""
     if len(classes) != 2:
-        raise ValueError(f"this learner tells two classes apart, not {len(classes)}")
+        raise ValueError(f"this learner tells two classes apart, not {len(classes)}; OneVsRestLearner takes any number")
     return classes
 
 

@@ -1,4 +1,4 @@
-"""Scoring with saved models: Naive Bayes, linear SVM and k-means.
+"""Scoring with saved models: Naive Bayes, linear SVMs and k-means.
 
 A model is turned into one row holding dense per-class (or per-centre)
 arrays of ``num_features`` doubles. Its size is fixed by the number of
@@ -123,6 +123,25 @@ def linear_predict(model: Column, margin: Column) -> Column:
     return F.when(margin > 0, F.get(model["labels"], 1)).otherwise(F.get(model["labels"], 0))
 
 
+ONE_VS_REST = "linear_svm_one_vs_rest"
+
+
+def one_vs_rest_frame(spark: SparkSession, weights: DataFrame, intercepts: list[float], classes: list[str],
+                      num_features: int) -> DataFrame:
+    """One row, ``model struct<labels, classes array<struct<label, intercept,
+    weights>>>``; ``weights`` has ``label, feature, value``."""
+    check_size(len(classes), num_features)
+    known = literal_rows(spark, list(zip(classes, map(float, intercepts))), "label string, intercept double")
+    rows = dense_by_key(weights, known, "label", num_features, name="weights").join(known, "label")
+    return rows.agg(F.sort_array(F.collect_list(F.struct("label", "intercept", "weights"))).alias("classes")).select(
+        F.struct(F.transform("classes", lambda c: c["label"]).alias("labels"), "classes").alias("model"))
+
+
+def one_vs_rest_margins(model: Column, indices: Column, values: Column) -> Column:
+    """Each class's margin against all others, in class order."""
+    return F.transform(model["classes"], lambda c: c["intercept"] + sparse_dot(indices, values, c["weights"]))
+
+
 # --- k-means -----------------------------------------------------------------
 
 def kmeans_model_frame(spark: SparkSession, centres: DataFrame, num_features: int,
@@ -206,6 +225,8 @@ class SavedModel:
             return argmax_label(m["labels"], nb_scores(m, indices, values))
         if self.kind == "linear_svm":
             return linear_predict(m, linear_margin(m, indices, values))
+        if self.kind == ONE_VS_REST:
+            return argmax_label(m["labels"], one_vs_rest_margins(m, indices, values))
         raise ValueError(f"{self.kind} models do not predict classes")
 
 
@@ -231,6 +252,9 @@ def load_saved(store, model_name: str, version_row: Row | None = None) -> SavedM
         frame = nb_model_frame(spark, terms, counts, list(row.classes), nf, float(row.alpha))
     elif row.kind == "linear_svm":
         frame = linear_model_frame(spark, terms, row.intercept, list(row.classes), nf)
+    elif row.kind == ONE_VS_REST:
+        intercepts = store.version_arrays(row.version_id).first()["values"]
+        frame = one_vs_rest_frame(spark, terms, intercepts, list(row.classes), nf)
     elif row.kind == "kmeans":
         labels = [int(r.label) for r in store.version_classes(row.version_id).select("label").distinct().collect()]
         frame = kmeans_model_frame(spark, terms, nf, labels or None)
