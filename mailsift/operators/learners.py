@@ -350,14 +350,69 @@ def seed_centres(feats: DataFrame, k: int, seed: int, num_features: int,
     return np.vstack(picked) if picked else np.zeros((0, num_features))
 
 
+@dataclass
+class ClusterRow:
+    """The size of a cluster and the example of it farthest from its centre."""
+
+    size: int
+    farthest: np.ndarray
+    sq_distance: float
+
+
+def clusters_of(feats: DataFrame, centres: np.ndarray) -> dict[int, ClusterRow]:
+    """The clusters that examples (``record_id, indices, values``) form around
+    ``centres``; clusters without examples are missing. One aggregation."""
+    model = SavedModel("clusters", 0, 0, "kmeans", None, centres_frame(feats.sparkSession, centres))
+    order = F.struct("sq_distance", -F.col("record_id"))
+    rows = assign(feats.select("record_id", "indices", "values"), model, ("record_id",)).groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n"), F.max_by(F.struct("indices", "values", "sq_distance"), order).alias("far")).collect()
+    found = {}
+    for r in rows:
+        vector = np.zeros(centres.shape[1])
+        vector[np.asarray(r.far.indices, dtype=np.int64)] = r.far["values"]
+        found[r.cluster] = ClusterRow(r.n, vector, r.far.sq_distance)
+    return found
+
+
+def move_to_farthest(centres: np.ndarray, starved: list[int], clusters: dict[int, ClusterRow]) -> list[int]:
+    """Put ``starved`` centres on the examples farthest from theirs, at most one from
+    each cluster; returns the centres moved."""
+    far = sorted((c for c in clusters.values() if c.sq_distance > 0), key=lambda c: -c.sq_distance)
+    moved = []
+    for centre, cluster in zip(starved, far):
+        if not any(np.array_equal(cluster.farthest, centres[i]) for i in moved):
+            centres[centre] = cluster.farthest
+            moved.append(centre)
+    return moved
+
+
+def fill_empty_clusters(feats: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """``centres`` with those that no example is nearest to moved until every cluster
+    has examples, or every different example has a centre.
+
+    A moved centre sits on an example and keeps it, so this ends after as many
+    rounds as there are centres at most.
+    """
+    centres = centres.copy()
+    while True:
+        clusters = clusters_of(feats, centres)
+        starved = [i for i in range(len(centres)) if i not in clusters]
+        if not starved or not move_to_farthest(centres, starved, clusters):
+            return centres
+
+
 class KMeansLearner(SequentialLearner):
+    """Mini-batch k-means. With ``reseed``, a centre that has absorbed nothing after a
+    batch moves to the batch's example farthest from its centre; without, it stays."""
+
     kind = "kmeans"
     metric = "neg_inertia"
     empty_score = 0.0
 
-    def __init__(self, k: int = 2, seed: int = 0, num_features: int = 4096):
+    def __init__(self, k: int = 2, seed: int = 0, num_features: int = 4096, reseed: bool = False):
         super().__init__()
         self.k = k
+        self.reseed = reseed
         self.seed = seed
         self.num_features = num_features
 
@@ -396,7 +451,10 @@ class KMeansLearner(SequentialLearner):
         n = state.counts.astype(float)
         moved = np.where((m > 0)[:, None], (n[:, None] * state.centres + s) / np.maximum(n + m, 1.0)[:, None],
                          state.centres)
-        return CentreState(moved, state.counts + m.astype(np.int64))
+        counts = state.counts + m.astype(np.int64)
+        if self.reseed and (starved := np.flatnonzero(counts == 0).tolist()):
+            counts[move_to_farthest(moved, starved, clusters_of(train, moved))] = 1
+        return CentreState(moved, counts)
 
     def parameters(self, spark, items) -> dict:
         terms, counts = [], []

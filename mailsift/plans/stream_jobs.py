@@ -19,6 +19,7 @@ from mailsift.plans.common import default_featurizer, featurized_examples
 from mailsift.plans.evaluation import cluster_name, collect_names, label_clusters
 from mailsift.session import scratch_path
 from mailsift.sources.store import ModelStore, read_or_empty
+from mailsift.streaming.holdout import HoldoutStream
 from mailsift.streaming.jobs import (KeyedMerge, Landing, StreamScoring, StreamTraining,
                                      line_stream, record_stream, run_to_end, saved_model_predictor,
                                      examples_of_lines, write_partition)
@@ -195,3 +196,11 @@ def stream_predictions(spark: SparkSession, data_dir: str, model_name: str = "ma
     run_to_end(_lines(spark, data_dir, "test"), handle, f"{root}/checkpoint")
     schema = "line_id bigint, position int, label string, prediction string, epoch bigint"
     return read_or_empty(spark, out, schema).drop("epoch")
+
+
+def leak_free_holdout_stream(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 0) -> DataFrame:
+    """The side, for training or for scoring, of every training example as it
+    arrives. Messages with the same terms are always on the same side."""
+    job = HoldoutStream(default_featurizer(spark, data_dir), scratch_path(spark, "holdout"), test_size, seed)
+    job.run(record_stream(spark, data_dir, file_glob=RECORDS_FILE, max_files_per_trigger=FILES_PER_TRIGGER))
+    return job.sides(spark)
