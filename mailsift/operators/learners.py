@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Row, SparkSession, Window
@@ -267,6 +268,19 @@ def assign(feats: DataFrame, model: SavedModel, keep: tuple[str, ...]) -> DataFr
         *keep, "indices", "values", F.col("a.cluster").alias("cluster"), F.col("a.sq_distance").alias("sq_distance"))
 
 
+def assign_to(feats: DataFrame, centres: np.ndarray, keep: tuple[str, ...]) -> DataFrame:
+    """``assign`` for centres that the Spark driver holds, in Arrow batches."""
+    shared, nearest = feats.sparkSession.sparkContext.broadcast(centres), solvers.nearest
+
+    @F.arrow_udf("struct<cluster:int,sq_distance:double>")
+    def found(indices: pa.Array, values: pa.Array) -> pa.Array:
+        cluster, distance = nearest(indices, values, shared.value)
+        return pa.StructArray.from_arrays([pa.array(cluster), pa.array(distance)], names=["cluster", "sq_distance"])
+
+    return feats.select(*keep, "indices", "values", found("indices", "values").alias("a")).select(
+        *keep, "indices", "values", F.col("a.cluster").alias("cluster"), F.col("a.sq_distance").alias("sq_distance"))
+
+
 def cluster_sums(assigned: DataFrame) -> DataFrame:
     """``cluster, feature, total`` with feature -1 the number of rows."""
     return assigned.select("cluster", F.inline_outer(NB.with_count_entry(F.col("indices"), F.col("values")))).groupBy(
@@ -312,12 +326,6 @@ def _centre_structs(centres: np.ndarray) -> list[dict]:
     return [{"cluster": i, "centre": c, "sq_norm": float(c @ c)} for i, c in enumerate(centres)]
 
 
-def centres_frame(spark: SparkSession, centres: np.ndarray) -> DataFrame:
-    """One-row k-means model from centre arrays (cluster = row index)."""
-    frame = pandas_frame(spark, pd.DataFrame({"centres": [_centre_structs(centres)]}), f"centres {CENTRES_TYPE}")
-    return frame.select(F.struct("centres").alias("model"))
-
-
 def seed_centres(feats: DataFrame, k: int, seed: int, num_features: int,
                  existing: np.ndarray | None = None) -> np.ndarray:
     """k-means++ seeding over the rows of ``feats``: each draw has probability
@@ -329,7 +337,6 @@ def seed_centres(feats: DataFrame, k: int, seed: int, num_features: int,
     ``u`` a seeded uniform of the row id (an exponential race), so only the
     drawn row reaches the Spark driver.
     """
-    spark = feats.sparkSession
     picked: list[np.ndarray] = list(existing) if existing is not None else []
     for step in range(len(picked), k):
         h = F.xxhash64(F.lit(seed), F.lit(step), F.col("record_id"))
@@ -337,8 +344,7 @@ def seed_centres(feats: DataFrame, k: int, seed: int, num_features: int,
         if not picked:
             scored, key = feats, u
         else:
-            model = SavedModel("seed", 0, 0, "kmeans", None, centres_frame(spark, np.vstack(picked)))
-            scored = assign(feats.select("record_id", "indices", "values"), model, ("record_id",))
+            scored = assign_to(feats, np.vstack(picked), ("record_id",))
             key = F.when(F.col("sq_distance") > 0, -F.ln(u) / F.col("sq_distance"))
         best = scored.select("record_id", "indices", "values", key.alias("key")).filter(F.col("key").isNotNull()).agg(
             F.min_by(F.struct("indices", "values"), F.struct("key", "record_id")).alias("b")).collect()[0].b
@@ -362,9 +368,8 @@ class ClusterRow:
 def clusters_of(feats: DataFrame, centres: np.ndarray) -> dict[int, ClusterRow]:
     """The clusters that examples (``record_id, indices, values``) form around
     ``centres``; clusters without examples are missing. One aggregation."""
-    model = SavedModel("clusters", 0, 0, "kmeans", None, centres_frame(feats.sparkSession, centres))
     order = F.struct("sq_distance", -F.col("record_id"))
-    rows = assign(feats.select("record_id", "indices", "values"), model, ("record_id",)).groupBy("cluster").agg(
+    rows = assign_to(feats, centres, ("record_id",)).groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n"), F.max_by(F.struct("indices", "values", "sq_distance"), order).alias("far")).collect()
     found = {}
     for r in rows:
@@ -431,7 +436,6 @@ class KMeansLearner(SequentialLearner):
     def advance(self, state: CentreState, train: DataFrame, n_train: int, seen: int) -> CentreState:
         """Seed missing centres from this batch (k-means++), then move every
         centre to the running mean of the points assigned to it."""
-        spark = train.sparkSession
         if len(state.centres) < self.k:
             centres = seed_centres(train.select("record_id", "indices", "values"), self.k, self.seed,
                                    self.num_features, state.centres)
@@ -439,8 +443,7 @@ class KMeansLearner(SequentialLearner):
             state = CentreState(centres, counts)
             if len(state.centres) == 0:
                 return state
-        model = SavedModel("kmeans", 0, 0, "kmeans", None, centres_frame(spark, state.centres))
-        sums = cluster_sums(assign(train.select("record_id", "indices", "values"), model, ("record_id",))).collect()
+        sums = cluster_sums(assign_to(train, state.centres, ())).collect()
         s = np.zeros_like(state.centres)
         m = np.zeros(len(state.centres))
         for r in sums:

@@ -50,6 +50,38 @@ def leave_one_out(indices: pa.Array, values: pa.Array, labels: np.ndarray, total
     return np.round(scores, 10).argmax(axis=0)
 
 
+# --- k-means: nearest centres ----------------------------------------------------
+
+PRODUCTS_AT_ONCE = 1 << 21
+
+
+def nearest(indices: pa.Array, values: pa.Array, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's nearest centre (ties to the first) and its squared distance. What
+    differs from a centre only by rounding lies on it."""
+    lengths = indices.value_lengths().to_numpy(zero_copy_only=False)
+    ends = np.cumsum(lengths)
+    feature, value = indices.flatten().to_numpy(), values.flatten().to_numpy()
+    by_feature, norms = np.ascontiguousarray(centres.T), (centres**2).sum(axis=1)
+    cluster, distance = np.zeros(len(lengths), dtype=np.int32), np.zeros(len(lengths))
+    start = 0
+    while start < len(lengths):
+        before = ends[start] - lengths[start]
+        end = max(start + 1, int(np.searchsorted(ends, before + PRODUCTS_AT_ONCE // len(centres), side="right")))
+        own, x = feature[before : ends[end - 1]], value[before : ends[end - 1]]
+        row = np.repeat(np.arange(end - start), lengths[start:end])
+        squares = np.bincount(row, x * x, minlength=end - start)[:, None] + norms
+        dots = np.zeros((end - start, len(centres)))
+        if len(own):
+            full = np.flatnonzero(lengths[start:end])
+            dots[full] = np.add.reduceat(by_feature[own] * x[:, None], (ends - lengths)[start:end][full] - before, axis=0)
+        apart = squares - 2 * dots
+        apart[apart < 1e-12 * squares] = 0.0
+        cluster[start:end] = apart.argmin(axis=1)
+        distance[start:end] = apart.min(axis=1)
+        start = end
+    return cluster, distance
+
+
 # --- Linear SVM: hinge loss, L2 penalty, rate 1 / (alpha (1000 + t)) ----------
 
 

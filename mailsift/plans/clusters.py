@@ -7,8 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.operators.learners import KMeansLearner, assign, centres_frame, fill_empty_clusters
-from mailsift.operators.models import SavedModel
+from mailsift.operators.learners import KMeansLearner, assign_to, fill_empty_clusters
 from mailsift.plans.training import DEFAULT_BATCH, batch_table, run_batches
 from mailsift.session import scratch_path
 from mailsift.sources.store import ModelStore
@@ -28,8 +27,7 @@ def kmeans_choose_k(spark: SparkSession, data_dir: str, numbers: tuple[int, ...]
         learner = KMeansLearner(k, reseed=True)
         run = run_batches(spark, learner, batches, ModelStore.at(spark, f"{root}/store"), f"kmeans_{k}", f"{root}/metrics_{k}", "kmeans")
         centres = fill_empty_clusters(mail, learner.state_of(run.store, run.store.require(run.model_name)).centres)
-        model = SavedModel(run.model_name, 0, 0, "kmeans", None, centres_frame(spark, centres))
-        counts = assign(mail, model, ("label",)).groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n"), F.sum("sq_distance").alias("d"))
+        counts = assign_to(mail, centres, ("label",)).groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n"), F.sum("sq_distance").alias("d"))
         sizes = counts.groupBy("cluster").agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.sum("d").alias("d"))
         # Fewer different examples than centres leave some clusters without any.
         smallest = F.when(F.count(F.lit(1)) == len(centres), F.min("n")).otherwise(0).cast("bigint")
