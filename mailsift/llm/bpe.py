@@ -26,7 +26,7 @@ from mailsift.llm.tables import saved, texts
 from mailsift.llm.word_ids import encode_words, id_type, load
 
 #: Bytes of text in one block; a longer text is a block of its own.
-BLOCK = 1 << 25
+BLOCK = 1 << 23
 #: The part of a block that holds its texts' word numbers.
 TEXTS = -1
 
@@ -62,6 +62,13 @@ def _numbered(doc_ids: list[int], own: list[bytes], block: int, buckets: int) ->
     })
 
 
+def gathered(ids: np.ndarray, bounds: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The ids of a text's words in turn; word ``w`` has those from ``bounds[w]`` on."""
+    sizes = bounds[text + 1] - bounds[text]
+    before = np.cumsum(sizes) - sizes
+    return ids[np.repeat(bounds[text] - before, sizes) + np.arange(sizes.sum())]
+
+
 def encode(docs: DataFrame, tokenizer: bytes) -> DataFrame:
     """``doc_id`` and ``ids``, the text's token ids as little-endian unsigned
     32-bit numbers, exactly as the tokenizer's library gives them without added
@@ -100,9 +107,11 @@ def encode(docs: DataFrame, tokenizer: bytes) -> DataFrame:
     def put_back(numbered: pa.Table, encoded: pa.Table) -> pa.Table:
         kind = id_type(load(tokenizer))
         made = {b: iter(_unpacked(x)) for b, x in zip(encoded["bucket"].to_pylist(), encoded["content"].to_pylist())}
-        dealt, *texts = (np.frombuffer(x, dtype="<u4").tolist() for x in _unpacked(numbered["content"][0].as_py()))
-        ids = [next(made[bucket]) for bucket in dealt]  # a bucket keeps its words in order
-        out = [np.frombuffer(b"".join(map(ids.__getitem__, t)), dtype=kind).astype("<u4").tobytes() for t in texts]
+        dealt, *texts = (np.frombuffer(x, dtype="<u4") for x in _unpacked(numbered["content"][0].as_py()))
+        words = [next(made[bucket]) for bucket in dealt.tolist()]  # a bucket keeps its words in order
+        ids = np.frombuffer(b"".join(words), dtype=kind).astype("<u4")
+        ends = np.cumsum([len(word) // np.dtype(kind).itemsize for word in words], dtype=np.int64)
+        out = [gathered(ids, np.r_[0, ends], text).tobytes() for text in texts]
         return pa.table({"doc_id": pa.array(numbered["doc_ids"][0].as_py(), pa.int64()), "ids": pa.array(out, pa.binary())})
 
     blocks = saved(corpus.mapInArrow(number, "block bigint, bucket int, doc_ids array<bigint>, content binary"))

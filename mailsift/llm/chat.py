@@ -44,9 +44,11 @@ def perspectives(turns: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
     begins with the system messages that came before it, which ``n_turns`` leaves out.
 
     Turns are ordered by number, then name and text. Repeated rows count once.
-    A null role is the speaker "unknown", a null text is empty. Rows without a
+    A null role is the speaker "unknown", a null text is empty. Line breaks in a
+    name are shown as spaces. Rows without a
     conversation or a turn number have no place in a dialogue and are left out;
-    a dialogue of system messages alone has no speaker and gives no rows.
+    a dialogue of system messages alone has no speaker and gives no rows, nor does
+    an empty table.
     """
     rows = turns.where("conv_id IS NOT NULL AND turn IS NOT NULL").select(
         "conv_id", "turn",
@@ -68,7 +70,8 @@ def perspectives(turns: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
 
     def rendered(turn: Column) -> Column:
         own = turn["role"] == F.col("speaker")
-        title = F.when(own, "assistant").when(turn["role"] == SYSTEM, SYSTEM).otherwise(F.concat(F.lit("user name="), turn["role"]))
+        name = F.regexp_replace(turn["role"], r"\R", " ")  # a line break would end the header
+        title = F.when(own, "assistant").when(turn["role"] == SYSTEM, SYSTEM).otherwise(F.concat(F.lit("user name="), name))
         return F.struct(
             F.concat(F.lit(BEGIN), title, F.lit("\n")).alias("head"),
             F.concat(turn["text"], F.lit(END + "\n")).alias("body"), own.alias("own"),

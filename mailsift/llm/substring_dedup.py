@@ -73,7 +73,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             totals, removed, kept = [], [], []
-            for row in batch.select(["text", "starts", "stops"]).to_pylist():
+            for at in range(len(batch)):
+                row = {name: batch[name][at].as_py() for name in ("text", "starts", "stops")}
                 words, text = row["text"].split(), row["text"]
                 if row["starts"]:
                     stays = ~covered(len(words), row, WINDOW)

@@ -12,7 +12,15 @@ from pyspark.sql.types import BinaryType
 from mailsift.session import scratch_path
 
 
+#: Bytes of a table that a task hands to Python at once. Texts grow several times
+#: when they are taken apart there, and every core of an executor holds a batch.
+BATCH_BYTES = 8 << 20
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of a data folder. Also lets this session's tasks hand smaller
+    batches to Python, which suits long texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 

@@ -18,11 +18,10 @@ any grouping, so chunks are counted in parallel and composed in order.
 
 from __future__ import annotations
 
-import gc
 import json
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.tables import texts
-from mailsift.llm.word_ids import load
+from mailsift.llm.word_ids import load, only_table
 
 #: Characters of a text that one row counts; longer texts are cut and composed.
 CHUNK = 1 << 18
@@ -202,12 +201,8 @@ def composed(words: SpacedWords, a: ChunkMap, b: ChunkMap) -> ChunkMap:
     return middle
 
 
-@lru_cache(maxsize=1)
 def spaced_words(tokenizer: bytes) -> SpacedWords:
-    """One table per process, so that later tasks find earlier tasks' words."""
-    words = SpacedWords(tokenizer)
-    gc.freeze()  # else every collection of garbage walks through the whole table
-    return words
+    return only_table(("counts", tokenizer), lambda: SpacedWords(tokenizer))
 
 
 def token_counts(docs: DataFrame, tokenizer: bytes, chunk: int = CHUNK) -> DataFrame:

@@ -11,11 +11,9 @@ passages that score highest.
 
 from __future__ import annotations
 
-import gc
 import re
 import zlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from mailsift.llm.tables import texts
+from mailsift.llm.word_ids import only_table
 
 #: Labelled texts of each class that the model is fitted on, at most.
 MOST_PER_CLASS = 4000
@@ -122,19 +121,16 @@ class WordScores(dict):
 
     def score(self, text: str) -> float:
         words = words_of(text)
-        worst = 0.0
-        if words:
-            scores = np.fromiter(map(self.__getitem__, words), dtype=float, count=len(words))
-            starts = np.arange(0, len(words), PASSAGE)
-            worst = (np.add.reduceat(scores, starts) / np.diff(np.r_[starts, len(words)])).max()
+        if not words:
+            return 0.0  # nothing in it can be toxic
+        scores = np.fromiter(map(self.__getitem__, words), dtype=float, count=len(words))
+        starts = np.arange(0, len(words), PASSAGE)
+        worst = (np.add.reduceat(scores, starts) / np.diff(np.r_[starts, len(words)])).max()
         return float(1 / (1 + np.exp(-np.clip(worst + self.buckets[-1], -30, 30))))
 
 
-@lru_cache(maxsize=1)
 def word_scores(model: bytes) -> WordScores:
-    scores = WordScores(model)
-    gc.freeze()  # else every collection of garbage walks through the whole table
-    return scores
+    return only_table(("scores", model), lambda: WordScores(model))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -177,9 +173,9 @@ def toxicity(docs: DataFrame, labels: DataFrame, most_per_class: int = MOST_PER_
     """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` for every
     document. Only the text enters the score.
 
-    Null, empty and wordless texts get the model's bias alone. With labels of one
-    class every text gets that class's share; without labels, 0. Rows without a
-    ``doc_id`` are left out.
+    Null, empty and wordless texts score 0. With labels of one class every other
+    text gets that class's share; without labels, 0. Repeated rows are scored each;
+    rows without a ``doc_id`` are left out; an empty table gives no rows.
     """
     score = scorer(docs, labels, most_per_class)
     return texts(docs).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score(F.col("text")).alias("score")).withColumn(

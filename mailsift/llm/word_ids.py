@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import gc
 import os
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Hashable, Iterable, Iterator
 
 import numpy as np
 
@@ -79,9 +78,19 @@ class WordIds(dict):
                 yield b"".join(map(self.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
+_table: dict[Hashable, dict] = {}
+
+
+def only_table(key: Hashable, make: Callable[[], dict]) -> dict:
+    """The process's table of words for ``key``, so that later tasks find earlier
+    tasks' words. Spark uses its Python processes again and again; a process lets go
+    of one operator's table when another one's is made."""
+    if key not in _table:
+        _table.clear()
+        _table[key] = make()
+        gc.freeze()  # else every collection of garbage walks through the whole table
+    return _table[key]
+
+
 def word_ids(tokenizer: bytes) -> WordIds:
-    """One table per process, so that later tasks find earlier tasks' words."""
-    words = WordIds(load(tokenizer))
-    gc.freeze()  # else every collection of garbage walks through the whole table
-    return words
+    return only_table(("ids", tokenizer), lambda: WordIds(load(tokenizer)))
