@@ -4,6 +4,11 @@ Each stage takes ``(spark, docs, data_dir)`` and works on what the stage before
 it kept; ``run`` writes every stage's result as Parquet and reads it again. All
 stages but the last return the columns of ``documents``. Rows that share a
 ``doc_id`` share its fate.
+
+Null and empty texts pass all stages as empty texts, of which one stays; very long
+texts are read whole. Rows without a ``doc_id`` can't be told apart, so no stage
+drops them but the last, which packs documents by id. An empty table gives no rows,
+and other columns, whatever their names, are kept as they are.
 """
 
 from __future__ import annotations
@@ -38,11 +43,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the long passages that earlier documents hold."""
-    kept = substring_dedup.without_repeats(docs).where("n_removed > 0").select("doc_id", F.col("text").alias("_kept"))
-    text = F.coalesce("_kept", "text")
-    return docs.join(kept, "doc_id", "left").withColumns(
-        {"text": text} | ({"n_chars": F.length(text).cast("bigint")} if "n_chars" in docs.columns else {})
-    ).select(docs.columns)
+    kept = substring_dedup.without_repeats(docs).where("n_removed > 0").select("doc_id", "text").alias("kept")
+    text = F.coalesce("kept.text", "docs.text")
+    changed = {"text": text, "n_chars": F.length(text).cast("bigint")}
+    return docs.alias("docs").join(kept, F.col("docs.doc_id") == F.col("kept.doc_id"), "left").select(
+        *(changed.get(name, F.col(f"docs.`{name}`")).alias(name) for name in docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
