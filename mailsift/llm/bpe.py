@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from mailsift.llm.tables import saved, texts
 from mailsift.llm.word_ids import encode_words, id_type, load
 
 #: Bytes of text in one block; a longer text is a block of its own.
-BLOCK = 1 << 23
+BLOCK = 1 << 24
 #: The part of a block that holds its texts' word numbers.
 TEXTS = -1
 
@@ -34,21 +35,35 @@ TEXTS = -1
 def _packed(parts: list[bytes]) -> bytes:
     """Byte strings of varied length in one, compressed."""
     sizes = np.array([len(parts), *map(len, parts)], dtype="<u4").tobytes()
-    return zlib.compress(sizes + b"".join(parts), 1)
+    return zstandard.compress(sizes + b"".join(parts))
 
 
 def _unpacked(packed: bytes) -> list[bytes]:
-    data = zlib.decompress(packed)
+    data = zstandard.decompress(packed)
     sizes = np.frombuffer(data, dtype="<u4", count=1 + int.from_bytes(data[:4], "little"))[1:]
     ends = (4 + 4 * len(sizes) + np.cumsum(sizes, dtype=np.int64)).tolist()
     return [data[a:b] for a, b in zip([4 + 4 * len(sizes), *ends], ends)]
 
 
+def _packed_numbers(lists: list[np.ndarray]) -> bytes:
+    """Lists of numbers in one, compressed. Bytes of the same weight stand together,
+    as they have more in common."""
+    numbers = np.concatenate([[len(lists)], [len(x) for x in lists], *lists]).astype("<u4")
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpacked_numbers(packed: bytes) -> list[np.ndarray]:
+    data = np.frombuffer(zstandard.decompress(packed), dtype=np.uint8)
+    numbers = np.ascontiguousarray(data.reshape(4, -1).T).view("<u4").ravel()
+    count = int(numbers[0])
+    return np.split(numbers[1 + count :], np.cumsum(numbers[1 : 1 + count], dtype=np.int64)[:-1])
+
+
 def _numbered(doc_ids: list[int], own: list[bytes], block: int, buckets: int) -> pa.RecordBatch:
     """A block's rows: its texts as word numbers, and its words by bucket."""
     numbers: defaultdict[bytes, int] = defaultdict()
     numbers.default_factory = numbers.__len__
-    coded = [np.fromiter(map(numbers.__getitem__, text.split()), dtype="<u4").tobytes() for text in own]
+    coded = [np.fromiter(map(numbers.__getitem__, text.split()), dtype="<u4") for text in own]
     words: list[list[bytes]] = [[] for _ in range(buckets)]
     dealt = [zlib.crc32(word) % buckets for word in numbers]
     for bucket, word in zip(dealt, numbers):
@@ -58,7 +73,7 @@ def _numbered(doc_ids: list[int], own: list[bytes], block: int, buckets: int) ->
         "block": pa.array([block] * (1 + len(used)), pa.int64()),
         "bucket": pa.array([TEXTS, *used], pa.int32()),
         "doc_ids": pa.array([doc_ids, *([None] * len(used))], pa.list_(pa.int64())),
-        "content": pa.array([_packed([np.array(dealt, dtype="<u4").tobytes(), *coded]), *(_packed(words[b]) for b in used)], pa.binary()),
+        "content": pa.array([_packed_numbers([np.array(dealt, dtype="<u4"), *coded]), *(_packed(words[b]) for b in used)], pa.binary()),
     })
 
 
@@ -107,7 +122,7 @@ def encode(docs: DataFrame, tokenizer: bytes) -> DataFrame:
     def put_back(numbered: pa.Table, encoded: pa.Table) -> pa.Table:
         kind = id_type(load(tokenizer))
         made = {b: iter(_unpacked(x)) for b, x in zip(encoded["bucket"].to_pylist(), encoded["content"].to_pylist())}
-        dealt, *texts = (np.frombuffer(x, dtype="<u4") for x in _unpacked(numbered["content"][0].as_py()))
+        dealt, *texts = _unpacked_numbers(numbered["content"][0].as_py())
         words = [next(made[bucket]) for bucket in dealt.tolist()]  # a bucket keeps its words in order
         ids = np.frombuffer(b"".join(words), dtype=kind).astype("<u4")
         ends = np.cumsum([len(word) // np.dtype(kind).itemsize for word in words], dtype=np.int64)
