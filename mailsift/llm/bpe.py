@@ -27,7 +27,7 @@ from mailsift.llm.tables import saved, texts
 from mailsift.llm.word_ids import encode_words, id_type, load
 
 #: Bytes of text in one block; a longer text is a block of its own.
-BLOCK = 1 << 24
+BLOCK = 1 << 23
 #: The part of a block that holds its texts' word numbers.
 TEXTS = -1
 
