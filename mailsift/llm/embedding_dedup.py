@@ -4,8 +4,10 @@ Vectors are dealt to the shards of their nearest centres, several each, so
 shards overlap. Every shard links its vectors to near ones, pruned so that links
 lead in different directions, and the union of all shards' lists is the graph.
 Each vector is then searched for once, in its nearest shard and what that shard
-links to: greedily from the medoid and from the vector's own links, and on
-through everything found within range. Only pairs with a verified cosine join.
+links to within twice the range: greedily from the medoid and from the vector's
+own links, and on through everything found within range. Two vectors in range of
+a third are never more than twice the range apart, so longer links out of a shard
+lead nowhere. Only pairs with a verified cosine join.
 
 The search tells which vectors belong together; their links are then counted by
 comparing all vectors of a group, a large group as pairs of blocks in a task each,
@@ -22,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,8 +45,12 @@ PART, SPREAD, BLOCK = 256, 8, 8192
 AUDITED, CHECKED, MOST_ROUNDS, LEAST_RECALL = 1024, 256, 16, 0.98
 
 
-def unit(vectors: list) -> np.ndarray:
-    found = np.array(vectors, dtype=np.float64)
+def unit(vectors: list | pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length, scaled to length 1, as the rows of a matrix."""
+    if isinstance(vectors, list):
+        found = np.array(vectors, dtype=np.float64)
+    else:
+        found = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
     return found / np.linalg.norm(found / np.abs(found).max(1, keepdims=True), axis=1, keepdims=True) / np.abs(found).max(1, keepdims=True)
 
 
@@ -146,6 +153,8 @@ def _searched(nodes: DataFrame, centres: list, least: float, overlap: int) -> Da
     """Links ``(a, b)`` that join all vectors found near each other."""
     by_length = {n: ([i for i, c in enumerate(centres) if len(c) == n], unit([c for c in centres if len(c) == n]))
                  for n in set(map(len, centres))}
+    # the cosine of twice the angle, with room for rounding
+    twice = 2 * least**2 - 1 - 1e-9 if least > 0 else -2
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,9 +167,12 @@ def _searched(nodes: DataFrame, centres: list, least: float, overlap: int) -> Da
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by("node")
         ids = table["node"].to_numpy()
-        links, joined = pruned_links(unit(table["embedding"].to_pylist()), least)
+        vectors = unit(table["embedding"])
+        links, joined = pruned_links(vectors, least)
         ends, starts = np.concatenate(links), np.repeat(np.arange(len(ids)), list(map(len, links)))
+        short = np.einsum("ij,ij->i", vectors[starts], vectors[ends]) >= twice
         return pa.table({"node": ids[np.r_[starts, ends, joined[0]]], "link": ids[np.r_[ends, starts, joined[1]]],
+                         "short": np.r_[short, short, np.ones(joined.shape[1], dtype=bool)],
                          "near": np.arange(2 * len(ends) + joined.shape[1]) >= 2 * len(ends)})
 
     def find(table: pa.Table) -> pa.Table:
@@ -175,17 +187,19 @@ def _searched(nodes: DataFrame, centres: list, least: float, overlap: int) -> Da
             links.append(at[ids[at] == own])
         queries = np.flatnonzero(table["home"].to_numpy())
         joined = [np.empty((2, 0), dtype=np.int64)]
-        for query, found in search(unit(table["embedding"].to_pylist()), links, queries, least):
+        for query, found in search(unit(table["embedding"]), links, queries, least):
             joined.append(np.array(forest(query, found)))
         a, b = np.concatenate(joined, axis=1)
         return pa.table({"a": ids[a], "b": ids[b]})
 
     dealt = saved(nodes.mapInArrow(deal, "node bigint, embedding array<double>, shards array<int>"))
     members = dealt.select("node", "embedding", F.posexplode("shards").alias("rank", "shard"))
-    linked = saved(members.groupBy("shard").applyInArrow(link, "node bigint, link bigint, near boolean"))
-    graph = saved(linked.where("NOT near").groupBy("node").agg(F.collect_set("link").alias("links")))
-    here = members.join(graph, "node", "left").select("shard", "node", "embedding", "links", (F.col("rank") == 0).alias("home"))
-    beyond = here.select("shard", F.explode("links").alias("node")).distinct().join(
+    linked = saved(members.groupBy("shard").applyInArrow(link, "node bigint, link bigint, short boolean, near boolean"))
+    graph = saved(linked.where("NOT near").groupBy("node").agg(
+        F.collect_set("link").alias("links"), F.collect_set(F.when(F.col("short"), F.col("link"))).alias("short")))
+    linking = members.join(graph, "node", "left")
+    here = linking.select("shard", "node", "embedding", "links", (F.col("rank") == 0).alias("home"))
+    beyond = linking.select("shard", F.explode("short").alias("node")).distinct().join(
         dealt.join(graph, "node").select("node", "embedding", "links"), "node"
     ).select("shard", "node", "embedding", "links", F.lit(False).alias("home"))
     found = here.union(beyond).groupBy("shard").applyInArrow(find, "a bigint, b bigint")
@@ -197,7 +211,7 @@ def _counted(grouped: DataFrame, least: float) -> DataFrame:
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         first, second = key[-2].as_py(), key[-1].as_py()
-        vectors, root, own = unit(table["embedding"].to_pylist()), table["root"].to_numpy(), table["own"].to_numpy()
+        vectors, root, own = unit(table["embedding"]), table["root"].to_numpy(), table["own"].to_numpy()
         copies, n_links = table["copies"].to_numpy().astype(float), np.zeros(len(own))
         rows, others = np.flatnonzero(own == first), np.flatnonzero(own == second)
         for at in range(0, len(rows), TOGETHER):
@@ -251,11 +265,11 @@ def _compared(rows: DataFrame, sample: list, least: float) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths = np.array([len(v) for v in batch["embedding"]])
+            lengths = pc.list_value_length(batch["embedding"]).to_numpy(zero_copy_only=False)
             for n in set(lengths.tolist()) & set(by_length):
                 ids, roots, wanted = by_length[n]
                 own = batch.take(pa.array(np.flatnonzero(lengths == n)))
-                near = unit(own["embedding"].to_pylist()) @ wanted.T >= least
+                near = unit(own["embedding"]) @ wanted.T >= least
                 near &= own["node"].to_numpy()[:, None] != ids
                 found = near & (own["root"].to_numpy()[:, None] == roots)
                 yield pa.record_batch({"node": pa.array(ids), "found": pa.array(found.sum(0)), "total": pa.array(near.sum(0))})
