@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailsift.session import stored
+
 REPORT_COLUMNS = ["row", "precision", "recall", "f1", "support"]
 
 
@@ -100,3 +102,44 @@ def accuracy(scored: DataFrame, label: str = "label", prediction: str = "predict
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(F.col(label) == F.col(prediction), 1)).alias("n_correct"),
     ).withColumn("accuracy", F.try_divide(F.col("n_correct").cast("double"), F.col("n_rows").cast("double")))
+
+
+def flagged_from(scored: DataFrame, positive: str) -> DataFrame:
+    """``score, negatives, positives``: for every distinct ``score``, the rows of each
+    kind that score at least as much. ``scored`` has ``label`` and ``score``.
+
+    Equal scores are counted together first. The running sums are then taken within
+    ranges of scores, on top of the sums of all higher ranges, so no task sees all
+    scores.
+    """
+    is_positive = F.col("label") == positive
+    counts = scored.groupBy("score").agg(
+        F.count(F.when(~is_positive, 1)).alias("negatives"), F.count(F.when(is_positive, 1)).alias("positives"))
+    ranges = stored(counts.repartitionByRange(F.desc("score")).withColumn("range", F.spark_partition_id()), "scores")
+    above = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    within = Window.partitionBy("range").orderBy(F.desc("score"))
+    kinds = ("negatives", "positives")
+    higher = ranges.groupBy("range").agg(*[F.sum(k).alias(k) for k in kinds]).select(
+        "range", *[F.coalesce(F.sum(k).over(above), F.lit(0)).alias(f"{k}_above") for k in kinds])
+    return ranges.join(F.broadcast(higher), "range").select(
+        "score", *[(F.sum(k).over(within) + F.col(f"{k}_above")).alias(k) for k in kinds])
+
+
+def thresholds(flagged: DataFrame, per_1000: tuple[int, ...]) -> DataFrame:
+    """For each of ``per_1000``, the lowest score of ``flagged_from`` at which at most
+    that many of 1000 negatives are flagged, with what it flags: ``per_1000,
+    threshold, negatives, positives, precision, recall``. The threshold is null, and
+    nothing flagged, where even the highest score flags too many. No scores give no
+    rows."""
+    most = flagged.agg(F.max("negatives").alias("negatives"), F.max("positives").alias("positives")).first()
+    found = []
+    for limit in per_1000:
+        # Counts only grow as the threshold falls.
+        allowed = 1000 * F.col("negatives") <= F.lit(limit * (most.negatives or 0))
+        found.append(F.struct(
+            F.lit(limit).alias("per_1000"), F.min(F.when(allowed, F.col("score"))).alias("threshold"),
+            *[F.coalesce(F.max(F.when(allowed, F.col(k))), F.lit(0)).alias(k) for k in ("negatives", "positives")]))
+    rows = flagged.agg(F.count(F.lit(1)).alias("n"), F.array(*found).alias("found")).filter(F.col("n") > 0)
+    return rows.select(F.inline("found")).select(
+        "*", _ratio(F.col("positives"), F.col("positives") + F.col("negatives")).alias("precision"),
+        _ratio(F.col("positives"), F.lit(most.positives or 0)).alias("recall"))
