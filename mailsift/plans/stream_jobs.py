@@ -24,6 +24,7 @@ from mailsift.streaming.jobs import (KeyedMerge, Landing, StreamScoring, StreamT
                                      line_stream, record_stream, run_to_end, saved_model_predictor,
                                      examples_of_lines, write_partition)
 from mailsift.streaming.pooled import PooledScoring, PooledTraining
+from mailsift.streaming.quality import DailyQuality
 
 
 LINES_FILE = "mail_lines.parquet"
@@ -198,6 +199,15 @@ def stream_predictions(spark: SparkSession, data_dir: str, model_name: str = "ma
     return read_or_empty(spark, out, schema).drop("epoch")
 
 
+def live_quality_by_day(spark: SparkSession, data_dir: str, model_name: str = "mail_nb") -> DataFrame:
+    """How much of each day's test mail a saved Naive Bayes model flags, and how
+    often it is right, kept up to date while mail arrives."""
+    model = load_saved(ModelStore.from_tables(spark, data_dir), model_name)
+    job = DailyQuality(model, default_featurizer(spark, data_dir), scratch_path(spark, "quality"))
+    job.run(record_stream(spark, data_dir, file_glob=RECORDS_FILE, max_files_per_trigger=FILES_PER_TRIGGER))
+    return job.figures(spark)
+
+
 def leak_free_holdout_stream(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 0) -> DataFrame:
     """The side, for training or for scoring, of every training example as it
     arrives. Messages with the same terms are always on the same side."""

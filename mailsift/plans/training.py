@@ -11,16 +11,18 @@ replaces its row.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.operators.learners import (KMeansLearner, Learner, LinearSVMLearner, MLPLearner,
                                          NaiveBayesLearner, assign, cluster_sums, moved_centres)
+from mailsift.operators.metrics import classification_report, confusion
 from mailsift.operators.models import load_saved
 from mailsift.operators.split import holdout_split
 from mailsift.plans.common import default_featurizer, featurized_examples
-from mailsift.session import local_rows, scratch_path
+from mailsift.session import literal_rows, local_rows, scratch_path, stored
 from mailsift.sources.store import ModelStore, read_metrics, write_metrics
 
 DEFAULT_BATCH = 500
@@ -176,8 +178,9 @@ def write_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 LEARNING_CURVE_SIZES = (500, 1000, 2000, 5000)
 
 
-def learning_curves(spark: SparkSession, data_dir: str, batch_sizes: tuple[int, ...] = LEARNING_CURVE_SIZES) -> DataFrame:
-    """Holdout accuracy summarised per learner and batch size."""
+def trained_at_sizes(spark: SparkSession, data_dir: str, batch_sizes: tuple[int, ...]) -> str:
+    """Train every classifier once for each batch size. The returned folder has the
+    models ``<label>_<size>`` in ``store``, and the metrics in ``metrics_<size>``."""
     root = scratch_path(spark, "curves")
     # Featurise once; every batch size is cut from the same written table.
     features_path = f"{root}/features"
@@ -189,6 +192,12 @@ def learning_curves(spark: SparkSession, data_dir: str, batch_sizes: tuple[int,
                                (MLPLearner(), "perceptron")):
             run_batches(spark, learner, batches, ModelStore.at(spark, f"{root}/store"),
                         f"{label}_{size}", f"{root}/metrics_{size}", label)
+    return root
+
+
+def learning_curves(spark: SparkSession, data_dir: str, batch_sizes: tuple[int, ...] = LEARNING_CURVE_SIZES) -> DataFrame:
+    """Holdout accuracy summarised per learner and batch size."""
+    root = trained_at_sizes(spark, data_dir, batch_sizes)
     parts = [read_metrics(spark, f"{root}/metrics_{size}").withColumn("batch_size", F.lit(size))
              for size in batch_sizes]
     metrics = parts[0]
@@ -205,6 +214,43 @@ def learning_curves(spark: SparkSession, data_dir: str, batch_sizes: tuple[int,
              "min_accuracy", "mean_accuracy")
 
 
+def final_reports_by_batch_size(spark: SparkSession, data_dir: str,
+                                batch_sizes: tuple[int, ...] = LEARNING_CURVE_SIZES) -> DataFrame:
+    """The classification report, on all test mail, of the model that each classifier
+    ends with at each batch size. Models are read back from their store."""
+    store = ModelStore.at(spark, f"{trained_at_sizes(spark, data_dir, batch_sizes)}/store")
+    test = stored(featurized_examples(spark, data_dir, channel="test").select("record_id", "label", "indices", "values"), "test-features")
+    counts = literal_rows(spark, [], "model string, batch_size int, label string, prediction string, n bigint")
+    for size in batch_sizes:
+        for label in ("naive_bayes", "linear_svm", "perceptron"):
+            version = store.latest_copy(f"{label}_{size}")
+            if version is None:
+                continue  # no training mail
+            if label == "perceptron":
+                learner = MLPLearner()
+                predicted = learner.predict(spark, learner.state_of(store, version), test, ("label",))
+            else:
+                model = load_saved(store, version.model_name, version)
+                prediction = model.predict(F.col("_model"), F.col("indices"), F.col("values"))
+                predicted = model.attach(test).select("label", prediction.alias("prediction"))
+            counts = counts.unionByName(confusion(predicted).select(
+                F.lit(label).alias("model"), F.lit(size).alias("batch_size"), "label", "prediction", "n"))
+    by = ("model", "batch_size")
+    return classification_report(stored(counts, "confusion"), by=by)
+
+
+def svm_shard_comparison(spark: SparkSession, data_dir: str, shards: tuple[int, ...] = (1, 2, 4),
+                         batch_size: int = DEFAULT_BATCH) -> DataFrame:
+    """Holdout accuracy of the linear SVM when each batch is dealt to several shards
+    whose models are averaged, and what that loses against the first of ``shards``."""
+    batches = batch_table(spark, data_dir, batch_size)
+    runs = [_report(spark, _run(spark, data_dir, LinearSVMLearner(shards=n), "linear_svm", batch_size, batches=batches), "accuracy")
+            .withColumn("shards", F.lit(n)) for n in shards]
+    whole = runs[0].select("batch_id", F.col("accuracy").alias("whole"))
+    return reduce(DataFrame.unionByName, runs).join(whole, "batch_id").select(
+        "shards", "batch_id", "n_train", "n_holdout", "accuracy", (F.col("whole") - F.col("accuracy")).alias("accuracy_loss"))
+
+
 def svm_sync_from_zero(spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_BATCH) -> DataFrame:
     """Linear SVM from zero weights by one synchronous hinge-loss step per
     batch of ``B`` training examples (no holdout): final weights, feature -1

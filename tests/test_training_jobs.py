@@ -121,3 +121,34 @@ def test_starved_centres_move_to_the_farthest_examples(spark):
     learner = KMeansLearner(3, num_features=4, reseed=True)
     state = learner.advance(type(learner.initial_state(None, 0))(np.full((3, 4), 50.0), np.zeros(3, dtype=np.int64)), feats, 12, 0)
     assert (state.counts > 0).sum() >= 2
+
+
+def test_final_reports_are_of_the_last_models(spark, small, mail):
+    test = mail[mail.channel == "test"]
+    got = training.final_reports_by_batch_size(spark, small, (40, 100)).toPandas().set_index(["model", "batch_size", "row"])
+    assert {k[:2] for k in got.index} == {(m, b) for m in ("naive_bayes", "linear_svm", "perceptron") for b in (40, 100)}
+    for model, size in {k[:2] for k in got.index}:
+        own = got.loc[model, size]
+        assert own.loc["accuracy", "f1"] == pytest.approx(own.loc["weighted avg", "recall"])
+        assert own.loc["accuracy", "support"] == len(test)
+    for size in (40, 100):
+        rows = training.batch_table(spark, small, size).table(spark).select("record_id", "is_holdout").toPandas().merge(mail, on="record_id")
+        right = (nb_predict(rows[~rows.is_holdout], test) == test.label).mean()
+        assert got.loc[("naive_bayes", size, "accuracy"), "f1"] == pytest.approx(right)
+
+
+def test_cost_of_averaging_shards(spark, small):
+    got = training.svm_shard_comparison(spark, small, (1, 3), 40).toPandas().set_index(["shards", "batch_id"]).sort_index()
+    one, three = got.loc[1], got.loc[3]
+    alone = training.svm_train_table(spark, small, 40).toPandas().set_index("batch_id").sort_index()
+    assert (one.accuracy_loss == 0).all() and one.accuracy.equals(alone.accuracy)
+    assert (one[["n_train", "n_holdout"]] == three[["n_train", "n_holdout"]]).all(axis=None)
+    assert np.allclose(three.accuracy_loss, one.accuracy - three.accuracy)
+
+
+def test_learning_curves_sum_up_table_training(spark, small):
+    curve = {r.model: r for r in training.learning_curves(spark, small, (40,)).collect()}
+    batches = training.nb_train_table(spark, small, 40).orderBy("batch_id").toPandas().accuracy
+    got = curve["naive_bayes"]
+    assert got.n_batches == len(batches) and len(curve) == 3
+    assert got[3:] == pytest.approx((batches.iloc[0], batches.iloc[-1], batches.min(), batches.mean()))
