@@ -30,33 +30,53 @@ from mailsift.llm.word_ids import encode_words, id_type, load
 BLOCK = 1 << 23
 #: The part of a block that holds its texts' word numbers.
 TEXTS = -1
+#: How hard blocks are compressed.
+LEVEL = 9
 
 
-def _packed(parts: list[bytes]) -> bytes:
-    """Byte strings of varied length in one, compressed."""
-    sizes = np.array([len(parts), *map(len, parts)], dtype="<u4").tobytes()
-    return zstandard.compress(sizes + b"".join(parts))
+def _planes(data: bytes | np.ndarray, width: int) -> bytes:
+    """Numbers of ``width`` bytes, with bytes of the same weight together, as they
+    have more in common."""
+    return np.frombuffer(data, dtype=np.uint8).reshape(-1, width).T.tobytes()
 
 
-def _unpacked(packed: bytes) -> list[bytes]:
+def _joined(planes: bytes, width: int) -> bytes:
+    return np.frombuffer(planes, dtype=np.uint8).reshape(width, -1).T.tobytes()
+
+
+def _packed(parts: list[bytes], width: int = 1) -> bytes:
+    """Byte strings of varied length in one, compressed. They hold numbers of
+    ``width`` bytes."""
+    sizes = np.fromiter(map(len, parts), dtype="<u4", count=len(parts)).tobytes()
+    return zstandard.compress(len(parts).to_bytes(4, "little") + _planes(sizes, 4) + _planes(b"".join(parts), width), LEVEL)
+
+
+def _unpacked(packed: bytes, width: int = 1) -> list[bytes]:
     data = zstandard.decompress(packed)
-    sizes = np.frombuffer(data, dtype="<u4", count=1 + int.from_bytes(data[:4], "little"))[1:]
-    ends = (4 + 4 * len(sizes) + np.cumsum(sizes, dtype=np.int64)).tolist()
-    return [data[a:b] for a, b in zip([4 + 4 * len(sizes), *ends], ends)]
+    start = 4 + 4 * int.from_bytes(data[:4], "little")
+    ends = np.cumsum(np.frombuffer(_joined(data[4:start], 4), dtype="<u4"), dtype=np.int64).tolist()
+    content = _joined(data[start:], width)
+    return [content[a:b] for a, b in zip([0, *ends], ends)]
 
 
 def _packed_numbers(lists: list[np.ndarray]) -> bytes:
-    """Lists of numbers in one, compressed. Bytes of the same weight stand together,
-    as they have more in common."""
-    numbers = np.concatenate([[len(lists)], [len(x) for x in lists], *lists]).astype("<u4")
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes())
+    """Lists of numbers in one, compressed. The lowest bytes are ordered by the rest
+    of their numbers: words that are new to a block then follow each other."""
+    numbers = np.concatenate(lists).astype("<u4")
+    rest = numbers >> 8
+    lowest = numbers.astype(np.uint8)[np.argsort(rest, kind="stable")]
+    sizes = np.array([len(lists), *map(len, lists)], dtype="<u4")
+    return zstandard.compress(sizes.tobytes() + _planes(rest.tobytes(), 4) + lowest.tobytes(), LEVEL)
 
 
 def _unpacked_numbers(packed: bytes) -> list[np.ndarray]:
-    data = np.frombuffer(zstandard.decompress(packed), dtype=np.uint8)
-    numbers = np.ascontiguousarray(data.reshape(4, -1).T).view("<u4").ravel()
-    count = int(numbers[0])
-    return np.split(numbers[1 + count :], np.cumsum(numbers[1 : 1 + count], dtype=np.int64)[:-1])
+    data = zstandard.decompress(packed)
+    sizes = np.frombuffer(data, dtype="<u4", count=1 + int.from_bytes(data[:4], "little"))[1:]
+    start, total = 4 + 4 * len(sizes), int(sizes.sum(dtype=np.int64))
+    rest = np.frombuffer(_joined(data[start : start + 4 * total], 4), dtype="<u4")
+    numbers = rest << 8
+    numbers[np.argsort(rest, kind="stable")] |= np.frombuffer(data, dtype=np.uint8, offset=start + 4 * total)
+    return np.split(numbers, np.cumsum(sizes, dtype=np.int64)[:-1])
 
 
 def _numbered(doc_ids: list[int], own: list[bytes], block: int, buckets: int) -> pa.RecordBatch:
@@ -114,14 +134,15 @@ def encode(docs: DataFrame, tokenizer: bytes) -> DataFrame:
         lists = [_unpacked(x.as_py()) for x in table["content"]]
         words = list(set().union(*lists))
         made = load(tokenizer)
+        width = np.dtype(id_type(made)).itemsize
         ids = dict(zip(words, encode_words(made, words)))
         return table.select(["block", "bucket"]).append_column(
-            "content", pa.array([_packed([ids[w] for w in own]) for own in lists], pa.binary())
+            "content", pa.array([_packed([ids[w] for w in own], width) for own in lists], pa.binary())
         )
 
     def put_back(numbered: pa.Table, encoded: pa.Table) -> pa.Table:
         kind = id_type(load(tokenizer))
-        made = {b: iter(_unpacked(x)) for b, x in zip(encoded["bucket"].to_pylist(), encoded["content"].to_pylist())}
+        made = {b: iter(_unpacked(x, np.dtype(kind).itemsize)) for b, x in zip(encoded["bucket"].to_pylist(), encoded["content"].to_pylist())}
         dealt, *texts = _unpacked_numbers(numbered["content"][0].as_py())
         words = [next(made[bucket]) for bucket in dealt.tolist()]  # a bucket keeps its words in order
         ids = np.frombuffer(b"".join(words), dtype=kind).astype("<u4")
