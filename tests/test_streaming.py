@@ -12,7 +12,7 @@ from mailsift.plans import ingest_jobs, stream_jobs, text_jobs
 from mailsift.plans.common import default_featurizer
 from mailsift.session import scratch_path
 from mailsift.streaming.jobs import (LINES_SCHEMA, RECORDS_SCHEMA, KeyedMerge, examples_of_lines, line_stream,
-                                     record_stream, start_stream)
+                                     record_stream, run_to_end, start_stream)
 
 
 def rows(df, *cols):
@@ -148,3 +148,18 @@ def test_svm_stream_restart_matches_an_uninterrupted_run(spark, sf001):
     got = {r.line_id: r.accuracy for r in second.results(spark).collect()}
     want = {r.line_id: r.accuracy for r in whole.results(spark).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_streams_read_tables_kept_as_a_file_or_a_folder(spark, sf001, as_folder):
+    folder = sf001
+    if as_folder:
+        folder = scratch_path(spark, "tables")
+        for table in ("mail_lines", "stop_words"):
+            spark.read.parquet(f"{sf001}/{table}.parquet").repartition(2).write.parquet(f"{folder}/{table}.parquet")
+    lines = spark.read.parquet(f"{sf001}/mail_lines.parquet").filter("channel = 'train'")
+    seen = []
+    run_to_end(line_stream(spark, folder, "train", file_glob="mail_lines.parquet"),
+               lambda batch, _: seen.extend(r.line_id for r in batch.collect()), scratch_path(spark, "ckpt"))
+    assert sorted(seen) == sorted(r.line_id for r in lines.collect())
+    assert stream_jobs.resume_training_after_restart(spark, folder).count() == 2 * 4096
