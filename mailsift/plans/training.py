@@ -257,12 +257,8 @@ def svm_sync_from_zero(spark: SparkSession, data_dir: str, batch_size: int = DEF
     the intercept."""
     batches = batch_table(spark, data_dir, batch_size, holdout=0.0)
     learner = LinearSVMLearner(mode="sync")
-    state = learner.initial_state()
-    t = 0
-    for window in batches.size_windows(spark):
-        for batch_id, n_train, _ in window:
-            state = learner.sync_step(state, batches.rows(spark, batch_id), n_train, t)
-            t += n_train
+    state = learner.train(batches.table(spark).withColumnRenamed("batch_id", "batch"),
+                          ((b, n, h, b + 1) for window in batches.size_windows(spark) for b, n, h in window))
     return learner.weights_frame(spark, state)
 
 
