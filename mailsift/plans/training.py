@@ -30,6 +30,7 @@ TABLE_SHARDS = 8  # tasks that share a whole table's examples in one pass; use m
 
 
 SIZE_WINDOW = 10_000  # batch sizes held on the Spark driver at once
+FILE_ROWS = 50_000  # examples in one file of a batch table
 
 
 @dataclass
@@ -73,13 +74,18 @@ def batch_table(spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_BA
                 holdout: float = 0.2, features: DataFrame | None = None) -> BatchTable:
     """Training examples cut into batches of ``batch_size`` with holdout flags,
     written in batch order: the number of files follows the data, and the files'
-    statistics lead a read of some batches to the few that hold them. ``features``
+    statistics lead a read of some batches to the few that hold them. Texts are
+    featurised once; ids and batches are taken from the stored features. ``features``
     may carry examples already featurised (several batch sizes over one
     featurisation)."""
-    feats = features if features is not None else training_features(spark, data_dir)
-    split = holdout_split(feats.select("record_id"), "record_id", batch_size, holdout, seed)
+    feats = features if features is not None else stored(training_features(spark, data_dir), "features")
+    split = stored(holdout_split(feats.select("record_id"), "record_id", batch_size, holdout, seed), "split")
+    size = split.agg(F.count(F.lit(1)).alias("rows"), (F.coalesce(F.max("batch_id"), F.lit(0)) + 1).alias("batches")).first()
+    files = -(-max(1, size.rows) // FILE_ROWS)
     path = scratch_path(spark, "batches")
-    feats.join(split, "record_id").repartitionByRange("batch_id").sortWithinPartitions("batch_id").write.parquet(path)
+    file = F.floor(F.col("batch_id") * F.lit(files) / F.lit(size.batches)).cast("int")
+    # Rows meet in the tasks; ids never pass through the Spark driver.
+    feats.join(split.hint("merge"), "record_id").repartitionById(files, file).sortWithinPartitions("batch_id").write.parquet(path)
     sizes_path = f"{path}-sizes"
     spark.read.parquet(path).groupBy("batch_id").agg(
         F.count(F.when(~F.col("is_holdout"), 1)).alias("n_train"),

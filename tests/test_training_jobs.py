@@ -54,6 +54,18 @@ def test_batch_files_follow_the_data(spark, small):
     assert len(spark.read.parquet(training.batch_table(spark, small, 5).path).inputFiles()) <= 2
 
 
+def test_texts_are_featurised_once(spark, small, monkeypatch):
+    seen, features = spark.sparkContext.accumulator(0), training.training_features
+
+    def counted(parts):
+        for part in parts:
+            seen.add(part.num_rows)
+            yield part
+
+    monkeypatch.setattr(training, "training_features", lambda *a: features(*a).mapInArrow(counted, features(*a).schema))
+    assert training.batch_table(spark, small, 30).table(spark).count() == seen.value > 0
+
+
 def test_quality_slice_and_cluster_names(spark, sf001):
     examples = mail_features(sf001)
     train, test = examples[examples.channel == "train"], examples[examples.channel == "test"]
