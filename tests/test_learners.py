@@ -282,3 +282,13 @@ def test_mini_batches_do_not_depend_on_how_rows_arrive():
 def test_two_class_learners_refuse_a_third_class(learner):
     with pytest.raises(ValueError, match="two classes"):
         learner(classes=("0", "1", "2"))
+
+
+def test_sparse_gradients_are_the_dense_ones():
+    rng = np.random.default_rng(5)
+    p = solvers.glorot_init(30, 4, 2)
+    indices = [rng.choice(20, n, replace=False) for n in (3, 0, 7, 1)]
+    values, y = [rng.random(len(i)) for i in indices], np.array([1.0, 0.0, 0.0, 1.0])
+    _, dense = solvers.mlp_gradients(p, solvers._dense_rows(indices, values, 30), y, 1e-2)
+    sparse = solvers.sparse_gradients(p, indices, values, y, 1e-2)
+    assert all(np.allclose(sparse[k], dense[k], rtol=0, atol=1e-15) for k in dense)
