@@ -57,25 +57,12 @@ def accuracy_of(scored: DataFrame) -> float | None:
 
 def pandas_frame(spark: SparkSession, pdf: pd.DataFrame, schema: str) -> DataFrame:
     """A DataFrame from model-sized pandas data, sent to the JVM as Arrow."""
-    key = "spark.sql.execution.arrow.pyspark.enabled"
-    old = spark.conf.get(key, "false")
-    spark.conf.set(key, "true")
-    try:
-        return spark.createDataFrame(pdf, schema)
-    finally:
-        spark.conf.set(key, old)
+    return spark.createDataFrame(pa.Table.from_pandas(pdf, preserve_index=False), schema)
 
 
 def pandas_of(df: DataFrame) -> pd.DataFrame:
     """Model-sized Spark data as pandas, transferred as Arrow."""
-    spark = df.sparkSession
-    key = "spark.sql.execution.arrow.pyspark.enabled"
-    old = spark.conf.get(key, "false")
-    spark.conf.set(key, "true")
-    try:
-        return df.toPandas()
-    finally:
-        spark.conf.set(key, old)
+    return df.toArrow().to_pandas()
 
 
 def run_shards(rows: DataFrame, shards: int, shard_pass, schema: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Laws and values of the training jobs, with small batches of a small folder."""
 
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -66,6 +67,22 @@ def test_texts_are_featurised_once(spark, small, monkeypatch):
     assert training.batch_table(spark, small, 30).table(spark).count() == seen.value > 0
 
 
+def waits_for_others(monkeypatch, module, n):
+    """Lets training in ``module`` begin only once ``n`` trainings have been started."""
+    together, run = threading.Barrier(n, timeout=90), module.run_batches
+
+    def begin(*args):
+        together.wait()
+        return run(*args)
+
+    monkeypatch.setattr(module, "run_batches", begin)
+
+
+def test_cluster_numbers_are_tried_side_by_side(spark, small, monkeypatch):
+    waits_for_others(monkeypatch, clusters, 2)
+    assert {r.k for r in clusters.kmeans_choose_k(spark, small, (2, 3), 100).collect()} == {2, 3}
+
+
 def test_quality_slice_and_cluster_names(spark, sf001):
     examples = mail_features(sf001)
     train, test = examples[examples.channel == "train"], examples[examples.channel == "test"]
