@@ -11,7 +11,7 @@ replaces its row.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from mailsift.operators.metrics import classification_report, confusion
 from mailsift.operators.models import load_saved
 from mailsift.operators.split import holdout_split
 from mailsift.plans.common import default_featurizer, featurized_examples
-from mailsift.session import literal_rows, local_rows, scratch_path, stored
+from mailsift.session import literal_rows, local_rows, scratch_path, side_by_side, stored
 from mailsift.sources.store import ModelStore, read_metrics, write_metrics
 
 DEFAULT_BATCH = 500
@@ -250,8 +250,10 @@ def svm_shard_comparison(spark: SparkSession, data_dir: str, shards: tuple[int,
     """Holdout accuracy of the linear SVM when each batch is dealt to several shards
     whose models are averaged, and what that loses against the first of ``shards``."""
     batches = batch_table(spark, data_dir, batch_size)
-    runs = [_report(spark, _run(spark, data_dir, LinearSVMLearner(shards=n), "linear_svm", batch_size, batches=batches), "accuracy")
-            .withColumn("shards", F.lit(n)) for n in shards]
+    batches.table(spark)
+    trained = side_by_side([partial(_run, spark, data_dir, LinearSVMLearner(shards=n), "linear_svm", batch_size, batches=batches)
+                            for n in shards])
+    runs = [_report(spark, run, "accuracy").withColumn("shards", F.lit(n)) for n, run in zip(shards, trained)]
     whole = runs[0].select("batch_id", F.col("accuracy").alias("whole"))
     return reduce(DataFrame.unionByName, runs).join(whole, "batch_id").select(
         "shards", "batch_id", "n_train", "n_holdout", "accuracy", (F.col("whole") - F.col("accuracy")).alias("accuracy_loss"))

@@ -83,6 +83,11 @@ def test_cluster_numbers_are_tried_side_by_side(spark, small, monkeypatch):
     assert {r.k for r in clusters.kmeans_choose_k(spark, small, (2, 3), 100).collect()} == {2, 3}
 
 
+def test_shard_numbers_are_tried_side_by_side(spark, small, monkeypatch):
+    waits_for_others(monkeypatch, training, 2)
+    assert {r.shards for r in training.svm_shard_comparison(spark, small, (1, 2), 100).collect()} == {1, 2}
+
+
 def test_quality_slice_and_cluster_names(spark, sf001):
     examples = mail_features(sf001)
     train, test = examples[examples.channel == "train"], examples[examples.channel == "test"]
