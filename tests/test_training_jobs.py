@@ -88,6 +88,12 @@ def test_shard_numbers_are_tried_side_by_side(spark, small, monkeypatch):
     assert {r.shards for r in training.svm_shard_comparison(spark, small, (1, 2), 100).collect()} == {1, 2}
 
 
+def test_metrics_of_learners_trained_side_by_side(spark, small, monkeypatch):
+    waits_for_others(monkeypatch, training, 5)
+    got = training.write_batch_metrics(spark, small).toPandas()
+    assert set(got.model) == {"naive_bayes", "linear_svm", "perceptron", "kmeans"} and not got.duplicated(["model", "batch_id", "metric"]).any()
+
+
 def test_quality_slice_and_cluster_names(spark, sf001):
     examples = mail_features(sf001)
     train, test = examples[examples.channel == "train"], examples[examples.channel == "test"]
