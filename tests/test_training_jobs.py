@@ -94,6 +94,11 @@ def test_metrics_of_learners_trained_side_by_side(spark, small, monkeypatch):
     assert set(got.model) == {"naive_bayes", "linear_svm", "perceptron", "kmeans"} and not got.duplicated(["model", "batch_id", "metric"]).any()
 
 
+def test_batch_sizes_are_tried_side_by_side(spark, small, monkeypatch):
+    waits_for_others(monkeypatch, training, 3)
+    assert {r.model for r in training.learning_curves(spark, small, (100,)).collect()} == {"naive_bayes", "linear_svm", "perceptron"}
+
+
 def test_quality_slice_and_cluster_names(spark, sf001):
     examples = mail_features(sf001)
     train, test = examples[examples.channel == "train"], examples[examples.channel == "test"]
