@@ -20,6 +20,7 @@ training both call it, so they run the same mathematics.
 from __future__ import annotations
 
 import itertools
+import threading
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -55,14 +56,32 @@ def accuracy_of(scored: DataFrame) -> float | None:
     return None if row.n == 0 else row.k / row.n
 
 
+ARROW_SETTING = threading.Lock()  # trainings side by side share the session's settings
+
+
 def pandas_frame(spark: SparkSession, pdf: pd.DataFrame, schema: str) -> DataFrame:
     """A DataFrame from model-sized pandas data, sent to the JVM as Arrow."""
-    return spark.createDataFrame(pa.Table.from_pandas(pdf, preserve_index=False), schema)
+    key = "spark.sql.execution.arrow.pyspark.enabled"
+    with ARROW_SETTING:
+        old = spark.conf.get(key, "false")
+        spark.conf.set(key, "true")
+        try:
+            return spark.createDataFrame(pdf, schema)
+        finally:
+            spark.conf.set(key, old)
 
 
 def pandas_of(df: DataFrame) -> pd.DataFrame:
     """Model-sized Spark data as pandas, transferred as Arrow."""
-    return df.toArrow().to_pandas()
+    spark = df.sparkSession
+    key = "spark.sql.execution.arrow.pyspark.enabled"
+    with ARROW_SETTING:
+        old = spark.conf.get(key, "false")
+        spark.conf.set(key, "true")
+        try:
+            return df.toPandas()
+        finally:
+            spark.conf.set(key, old)
 
 
 def run_shards(rows: DataFrame, shards: int, shard_pass, schema: str) -> DataFrame:
