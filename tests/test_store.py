@@ -68,3 +68,14 @@ def test_metrics_rewrite_replaces_batch(spark):
     write_metrics(spark.createDataFrame([("nb", 1, "accuracy", 0.9)], rows), path)
     got = sorted((r.model, r.batch_id, r.value) for r in read_metrics(spark, path).collect())
     assert got == [("nb", 0, 0.5), ("nb", 1, 0.9)]
+
+
+def test_arrays_are_kept_as_bytes_and_read_back(spark):
+    store = ModelStore.at(spark, scratch_path(spark, "arrays-test"))
+    rows = [(1, "W1", 2, [0.1, -2.5, 1e-300, 4.0]), (1, "b1", 1, []), (2, "W1", 2, [3.0]), (2, "b1", 1, None)]
+    schema = "version_id bigint, name string, row int, values array<double>"
+    store.write_parameters(arrays=spark.createDataFrame(rows, schema))
+    assert dict(spark.read.parquet(store.arrays_path).dtypes)["packed"] == "binary"
+    # A store may hold blocks that were written as arrays.
+    spark.createDataFrame([(3, "t", 1, [7.0])], schema).write.mode("append").parquet(store.arrays_path)
+    assert sorted(tuple(r) for r in store.arrays().collect()) == [*rows, (3, "t", 1, [7.0])]
