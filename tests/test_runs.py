@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.dense import VALUES_AT_ONCE, scatter_in_pieces
 from mailsift.operators import naive_bayes as NB
+from mailsift.operators import solvers
 from mailsift.operators.learners import KMeansLearner, LinearSVMLearner, MLPLearner
 from mailsift.plans import verdicts
 from mailsift.session import scratch_path
@@ -61,3 +62,17 @@ def test_dense_rows_leave_in_small_pieces():
 def test_terms_of_a_message_are_ordered_within_its_row(spark, sf001, capsys):
     verdicts.explain_spam_verdicts(spark, sf001).explain()
     assert "Window" not in capsys.readouterr().out
+
+
+def test_perceptron_learns_in_place_but_leaves_its_start_alone():
+    start = solvers.glorot_init(16, 4, 1)
+    zeros = [{k: np.zeros_like(a) for k, a in start.items()} for _ in range(2)]
+    rows = pa.table({"shard": [0, 0], "y": [0, 1], "indices": pa.array([[1], [2, 3]], pa.list_(pa.int32())),
+                     "values": [[1.0], [0.5, 0.5]]})
+    expected = solvers.adam_pass(rows.to_pandas(), start, *zeros, 0, 16, 1e-4)
+    run = solvers.AdamRun((start, *zeros, 0.0), 16, 1e-4)
+    weights = run.state[0]["W1"]
+    run.learn(rows, 2, 0)
+    assert run.state[0]["W1"] is weights and run.state[3] == 1
+    assert all(np.array_equal(run.state[i][k], expected[i][k]) for i in range(3) for k in start)
+    assert all(np.array_equal(a, solvers.glorot_init(16, 4, 1)[k]) for k, a in start.items()) and not zeros[0]["W1"].any()
