@@ -13,7 +13,7 @@ from mailsift.operators.models import predict_by_name
 from mailsift.operators.one_vs_rest import OneVsRestLearner
 from mailsift.plans import clusters, evaluation, fitting, languages, training
 from mailsift.plans.common import default_featurizer
-from mailsift.session import scratch_path
+from mailsift.session import scratch_path, side_by_side
 from mailsift.sources.store import ModelStore
 
 
@@ -168,10 +168,12 @@ def test_starved_centres_move_to_the_farthest_examples(spark):
     assert (state.counts > 0).sum() >= 2
 
 
-def test_final_reports_are_of_the_last_models(spark, small, mail):
-    test = mail[mail.channel == "test"]
+def test_final_reports_are_of_the_last_models(spark, small, mail, monkeypatch):
+    test, together = mail[mail.channel == "test"], []
+    monkeypatch.setattr(training, "side_by_side", lambda tasks: together.append(len(tasks)) or side_by_side(tasks))
     got = training.final_reports_by_batch_size(spark, small, (40, 100)).toPandas().set_index(["model", "batch_size", "row"])
     assert {k[:2] for k in got.index} == {(m, b) for m in ("naive_bayes", "linear_svm", "perceptron") for b in (40, 100)}
+    assert together == [2, 6, 6]  # cutting into batches, training, loading the final models
     for model, size in {k[:2] for k in got.index}:
         own = got.loc[model, size]
         assert own.loc["accuracy", "f1"] == pytest.approx(own.loc["weighted avg", "recall"])
