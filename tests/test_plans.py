@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from mailsift.operators import naive_bayes as NB
 from mailsift.plans import evaluation, fitting, text_jobs
 
 
@@ -45,3 +46,15 @@ def test_featurising_does_not_shuffle_beyond_deduplication(spark, sf001):
     plan = physical_plan(text_jobs.l1_normalize(spark, sf001))
     # One exchange: the de-duplication by record_id.
     assert len(re.findall(r"^\(\d+\) Exchange", plan, flags=re.M)) == 1
+
+
+def test_naive_bayes_runs_broadcast_neither_sums_nor_the_previous_copy(spark):
+    rows = spark.createDataFrame([(b, str(b % 2), [b, 5], [0.5, 0.5], False) for b in range(4)],
+                                 "batch bigint, label string, indices array<int>, values array<float>, is_holdout boolean")
+    plan = spark.createDataFrame([(b, b, 10 + b) for b in range(4)], "batch bigint, seq int, version_id bigint")
+    terms = spark.createDataFrame([("0", 5, 2.0)], "label string, feature int, value double")
+    counts = spark.createDataFrame([("0", 3)], "label string, n_rows bigint")
+    state = NB.run_state(rows, plan, terms, counts, ["0", "1"], 8)
+    last = {(r.label, r.feature): r.value for r in state.collect() if r.batch == 3}
+    assert (last["0", 5], last["0", NB.DOC_COUNT], last["1", 5]) == (3.0, 5.0, 1.0)
+    assert "Broadcast" not in physical_plan(state)
