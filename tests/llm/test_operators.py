@@ -4,6 +4,7 @@ held-out labels, on small made-up tables with odd rows."""
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -173,6 +174,19 @@ def test_toxicity_reads_long_runs_to_their_end():
     assert scores.score("kalomi" * 20 + "grumbl" * 20) > 0.5 > scores.score("kalomi" * 40)
 
 
+def test_toxicity_is_fitted_on_compact_numbers(monkeypatch):
+    monkeypatch.setattr(toxicity, "BUCKETS", 1 << 12)
+    monkeypatch.setattr(toxicity, "STEPS", 1)
+    random.seed(5)
+    texts = [" ".join("".join(random.choices("abcdefghij", k=9)) for _ in range(60)) for _ in range(200)]  # made-up words
+    held = sum(len(toxicity.subwords(w)) for text in texts for w in text.split())
+    tracemalloc.start()
+    toxicity.fit([(text, i % 2) for i, text in enumerate(texts)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * held
+
+
 def test_embedding_groups_match_all_pairs(spark):
     random = np.random.default_rng(3)
     centres = random.normal(size=(300, 16))
